@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, over the same tables."""
+
+ORACLE_SQL: dict[str, str] = {}
