@@ -77,22 +77,6 @@ def parse_user_ref(ref: Column) -> Column:
     )
 
 
-def json_integer(json_text: Column) -> Column:
-    """BIGINT from the JSON text of a value: a JSON integer or a string of digits.
-
-    ``json_text`` is the value re-serialised by ``to_json``, so a JSON string
-    keeps its quotes and can be told apart from a number.  Anything else
-    (fractions that are not whole, words, signs inside strings, overflow)
-    gives null.
-    """
-    as_number = F.when(json_text.rlike(r"^-?[0-9]+$"), json_text.try_cast("bigint"))
-    as_string = F.when(
-        json_text.rlike(r'^"[0-9]+"$'),
-        F.regexp_extract(json_text, r'^"([0-9]+)"$', 1).try_cast("bigint"),
-    )
-    return F.coalesce(as_number, as_string)
-
-
 def created_time(text: Column) -> Column:
     """UTC timestamp of a text written yyyy-MM-ddTHH:mm:ssZ, or null."""
     return F.when(

@@ -36,31 +36,45 @@ def _edges_as(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return edges.select(F.col("src").alias(src), F.col("dst").alias(dst))
 
 
-def _with_degrees(pairs: DataFrame, deg: DataFrame, p: str, q: str) -> DataFrame:
-    """Attach both parties' degrees; parties without friends drop out."""
-    return (
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the copy.
+
+    Used between verification stages: each stage's input is read several
+    times, the copy survives executor loss, and the plans adaptive execution
+    re-optimises after every stage stay small.
+    """
+    return df.checkpoint(eager=True)
+
+
+def _oriented(pairs: DataFrame, deg: DataFrame, p: str, q: str) -> DataFrame:
+    """Pairs with ``_s`` (the party with fewer friends, ties to ``p``) and
+    ``_t`` (the other); parties without friends drop out."""
+    with_deg = (
         pairs.join(deg.select(F.col("user").alias(p), F.col("deg").alias("_dp")), p)
         .join(deg.select(F.col("user").alias(q), F.col("deg").alias("_dq")), q)
     )
+    first = F.col("_dp") <= F.col("_dq")
+    return with_deg.select(
+        *[c for c in pairs.columns],
+        F.when(first, F.col(p)).otherwise(F.col(q)).alias("_s"),
+        F.when(first, F.col(q)).otherwise(F.col(p)).alias("_t"),
+    )
+
+
+def _sharing(oriented: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct ``keys`` of oriented pairs whose parties share a friend:
+    expand ``_s`` to its friends ``_m`` and keep those with an edge to ``_t``."""
+    candidates = oriented.select(*keys, "_s", "_t").join(_edges_as(edges, "_s", "_m"), "_s")
+    return candidates.join(_edges_as(edges, "_m", "_t"), ["_m", "_t"], "left_semi").select(*keys).distinct()
 
 
 def shared_friend_pairs(pairs: DataFrame, edges: DataFrame, deg: DataFrame, p: str, q: str) -> DataFrame:
     """Distinct ``(p, q)`` rows of ``pairs`` whose parties share a friend.
 
-    Expands the party with fewer friends (ties to ``p``) and checks the edge
-    from each of its friends to the other party.
+    Expands the party with fewer friends and checks the edge from each of
+    its friends to the other party.
     """
-    oriented = _with_degrees(pairs.select(p, q), deg, p, q).select(
-        p, q,
-        F.when(F.col("_dp") <= F.col("_dq"), F.col(p)).otherwise(F.col(q)).alias("_s"),
-        F.when(F.col("_dp") <= F.col("_dq"), F.col(q)).otherwise(F.col(p)).alias("_t"),
-    )
-    candidates = oriented.join(_edges_as(edges, "_s", "_m"), "_s")
-    return (
-        candidates.join(_edges_as(edges, "_m", "_t"), ["_m", "_t"], "left_semi")
-        .select(p, q)
-        .distinct()
-    )
+    return _sharing(_oriented(pairs.select(p, q), deg, p, q), edges, [p, q])
 
 
 def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -71,27 +85,25 @@ def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS
     """
     if not 1 <= max_hops <= MAX_HOPS:
         raise ValueError(f"max_hops must be 1 to {MAX_HOPS}, got {max_hops}")
-    edges = edges.select("src", "dst")
-    pairs = pairs.select("u", "v").distinct()
+    edges = materialize(edges.select("src", "dst"))
+    pairs = materialize(pairs.select("u", "v").distinct())
 
     hop1 = pairs.join(_edges_as(edges, "u", "v"), ["u", "v"], "left_semi")
     found = hop1.withColumn("hops", F.lit(1))
     if max_hops == 1:
         return found
 
-    deg = degrees(edges)
-    rest = pairs.join(hop1, ["u", "v"], "left_anti")
-    hop2 = shared_friend_pairs(rest, edges, deg, "u", "v")
+    deg = materialize(degrees(edges))
+    rest = materialize(_oriented(pairs.join(hop1, ["u", "v"], "left_anti"), deg, "u", "v"))
+    hop2 = _sharing(rest, edges, ["u", "v"])
     found = found.unionByName(hop2.withColumn("hops", F.lit(2)))
     if max_hops == 2:
         return found
 
-    rest = _with_degrees(rest.join(hop2, ["u", "v"], "left_anti"), deg, "u", "v").select(
-        "u", "v",
-        F.when(F.col("_dp") <= F.col("_dq"), F.col("u")).otherwise(F.col("v")).alias("_x"),
-        F.when(F.col("_dp") <= F.col("_dq"), F.col("v")).otherwise(F.col("u")).alias("_y"),
+    rest = materialize(rest.join(hop2, ["u", "v"], "left_anti"))
+    via = rest.select("u", "v", F.col("_s").alias("_x"), F.col("_t").alias("_y")).join(
+        _edges_as(edges, "_x", "_a"), "_x"
     )
-    via = rest.join(_edges_as(edges, "_x", "_a"), "_x")
     reachable = shared_friend_pairs(via.select("_a", "_y").distinct(), edges, deg, "_a", "_y")
     hop3 = via.join(reachable, ["_a", "_y"], "left_semi").select("u", "v").distinct()
     return found.unionByName(hop3.withColumn("hops", F.lit(3)))
@@ -121,14 +133,9 @@ def common_friend_counts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("src", "dst")
     pairs = pairs.select("u", "v").distinct()
-    deg = degrees(edges)
-    oriented = _with_degrees(pairs, deg, "u", "v").select(
-        "u", "v",
-        F.when(F.col("_dp") <= F.col("_dq"), F.col("u")).otherwise(F.col("v")).alias("_s"),
-        F.when(F.col("_dp") <= F.col("_dq"), F.col("v")).otherwise(F.col("u")).alias("_t"),
-    )
     shared = (
-        oriented.join(_edges_as(edges, "_s", "_m"), "_s")
+        _oriented(pairs, degrees(edges), "u", "v")
+        .join(_edges_as(edges, "_s", "_m"), "_s")
         .join(_edges_as(edges, "_m", "_t"), ["_m", "_t"], "left_semi")
         .groupBy("u", "v").agg(F.count(F.lit(1)).alias("common"))
     )

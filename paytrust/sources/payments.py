@@ -34,19 +34,33 @@ PAYMENT_COLUMNS = [
 
 
 def _get(doc: str, path: str, type_name: str = "variant") -> Column:
-    return F.expr(f"try_variant_get({doc}, '{path}', '{type_name}')")
-
-
-def _json_of(doc: str, path: str) -> Column:
-    return F.to_json(_get(doc, path))
+    return F.try_variant_get(F.col(doc), path, type_name)
 
 
 def _present(doc: str, path: str) -> Column:
     return _get(doc, path).isNotNull()
 
 
+def _integer_id(doc: str, path: str) -> Column:
+    """BIGINT of a JSON integer or of a string of ASCII digits, else null.
+
+    The value is read as text: a JSON number gives its digits and a JSON
+    string its contents.  Only a leading minus needs the value's type, since
+    a negative JSON number is an integer but a string with a sign is not;
+    that rare branch alone asks for the type.
+    """
+    text = _get(doc, path, "string")
+    value = text.try_cast("bigint")
+    return (
+        F.when(text.rlike(r"^[0-9]+$"), value)
+        .when(text.rlike(r"^-[0-9]+$") & (F.schema_of_variant(_get(doc, path)) != F.lit("STRING")), value)
+    )
+
+
 def _is_true(doc: str, path: str) -> Column:
-    return F.coalesce(_json_of(doc, path) == F.lit("true"), F.lit(False))
+    """The value is JSON ``true`` (not a string that casts to true)."""
+    flag = F.coalesce(_get(doc, path, "boolean"), F.lit(False))
+    return flag & (F.schema_of_variant(_get(doc, path)) == F.lit("BOOLEAN"))
 
 
 def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
@@ -57,7 +71,11 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
     need the two ids and business flags hold) and ``business`` (a party is a
     business).
     """
-    docs = df.withColumn("_doc", F.try_parse_json(text))
+    # The parsed document comes out of a one-element generator: filters on
+    # the fields below are then evaluated on the parsed value, and the
+    # optimizer cannot push them under the parse, which would repeat the
+    # parse once per field.
+    docs = spread(df).select("*", F.explode(F.array(F.try_parse_json(text))).alias("_doc"))
     docs = docs.select(
         "*",
         _get("_doc", "$.actor").alias("_actor"),
@@ -65,11 +83,11 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
     )
     fields = docs.select(
         *[c for c in df.columns],
-        C.json_integer(_json_of("_doc", "$.payment_id")).alias("payment_id"),
-        C.json_integer(_json_of("_actor", "$.id")).alias("from_id"),
+        _integer_id("_doc", "$.payment_id").alias("payment_id"),
+        _integer_id("_actor", "$.id").alias("from_id"),
         _get("_actor", "$.username", "string").alias("from_username"),
         _get("_actor", "$.picture", "string").alias("from_picture"),
-        C.json_integer(_json_of("_target", "$.id")).alias("to_id"),
+        _integer_id("_target", "$.id").alias("to_id"),
         _get("_target", "$.username", "string").alias("to_username"),
         _get("_target", "$.picture", "string").alias("to_picture"),
         C.created_time(_get("_doc", "$.created_time", "string")).alias("created_time"),
@@ -97,6 +115,19 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
     ).drop("_keys_ok", "_flags_ok")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions.
+
+    Parsing JSON is CPU-bound; a table stored as a few large row groups
+    would otherwise parse on a few tasks.  Large inputs already scan into
+    many partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def utf8_text(value: Column) -> Column:
     """The bytes of a topic record as text, or null when not valid UTF-8."""
     as_text = value.cast("string")
