@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytrust.operators.graph import degrees
+from paytrust.session import materialize
 
 MAX_HOPS = 3
 
@@ -36,16 +37,6 @@ def _edges_as(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return edges.select(F.col("src").alias(src), F.col("dst").alias(dst))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the copy.
-
-    Used between verification stages: each stage's input is read several
-    times, the copy survives executor loss, and the plans adaptive execution
-    re-optimises after every stage stay small.
-    """
-    return df.checkpoint(eager=True)
-
-
 def _oriented(pairs: DataFrame, deg: DataFrame, p: str, q: str) -> DataFrame:
     """Pairs with ``_s`` (the party with fewer friends, ties to ``p``) and
     ``_t`` (the other); parties without friends drop out."""

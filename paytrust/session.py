@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "paytrust"
 
@@ -48,3 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/{APP_FOLDER}/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the copy.
+
+    Used between stages whose input is read several times: the copy survives
+    executor loss, and the plans adaptive execution re-optimises after every
+    stage stay small.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
