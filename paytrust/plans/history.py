@@ -178,3 +178,17 @@ def full_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = L.live_verdicts(spark, tables_dir, edges=G.stored_graph(store.friends()))
     store.append_ledger(H.ledger_rows(live))
     return store.ledger()
+
+
+# DuckDB SQL over the same tables, stating what the graph jobs return.
+STORED_GRAPH_SQL = """
+SELECT id1 AS src, id2 AS dst FROM friend_store
+UNION
+SELECT id2 AS src, id1 AS dst FROM friend_store
+"""
+
+NEIGHBOURS_SQL = f"""
+WITH g AS ({STORED_GRAPH_SQL})
+SELECT src AS user_id, list(dst ORDER BY dst) AS friends, CAST(count(*) AS INTEGER) AS n_friends
+FROM g GROUP BY src
+"""

@@ -143,3 +143,93 @@ def fraud_pages(spark: SparkSession, tables_dir: str, minutes: int = M.WINDOW_MI
     counts = M.party_counts_until(unverified, _requests_at(spark, tables_dir, PAGE_FRAUD), ["request_id"], minutes)
     top = M.top_parties(counts, ["request_id", "role"], k)
     return top.select("request_id", "role", F.col("rank").cast("int").alias("rank"), "user_id", "n")
+
+
+# DuckDB SQL over the same tables, stating what the view jobs return.
+_NAMES_SQL = "SELECT user_id, min(full_name) AS name FROM user_store GROUP BY user_id"
+
+NAMED_FRIENDS_SQL = f"""
+WITH g AS ({HP.STORED_GRAPH_SQL}), n AS ({_NAMES_SQL})
+SELECT g.src AS user_id, g.dst AS friend_id, n.name AS friend_name
+FROM g JOIN n ON n.user_id = g.dst
+"""
+
+FIRST_FRIENDS_SQL = f"""
+WITH nf AS ({NAMED_FRIENDS_SQL}),
+r AS (SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY friend_id) AS rank, friend_id, friend_name
+      FROM nf)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, friend_id, friend_name FROM r WHERE rank <= 7
+"""
+
+CONNECTIONS_PAGE_SQL = f"""
+WITH ff AS ({FIRST_FRIENDS_SQL}),
+lists AS (SELECT user_id AS friend_id, string_agg(friend_name, ', ' ORDER BY rank) AS fof FROM ff GROUP BY user_id)
+SELECT ff.user_id, ff.rank, ff.friend_id, ff.friend_name, coalesce(l.fof, '') AS fof_names
+FROM ff LEFT JOIN lists l ON l.friend_id = ff.friend_id
+"""
+
+CONNECTIONS_FULL_SQL = f"""
+WITH nf AS ({NAMED_FRIENDS_SQL}),
+ranked AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY friend_id) AS INTEGER) AS rank,
+                  friend_id, friend_name FROM nf),
+lists AS (SELECT user_id AS friend_id, string_agg(friend_name, ', ' ORDER BY friend_id) AS fof FROM nf GROUP BY user_id)
+SELECT r.user_id, r.rank, r.friend_id, r.friend_name, coalesce(l.fof, '') AS fof_names
+FROM ranked r LEFT JOIN lists l ON l.friend_id = r.friend_id
+"""
+
+_REQUESTED_USERS_SQL = """
+SELECT request_id,
+       CASE WHEN regexp_full_match(trim(user_ref, ' ' || chr(9)), '[0-9]{{1,19}}')
+            THEN TRY_CAST(trim(user_ref, ' ' || chr(9)) AS BIGINT) END AS user_id
+FROM (SELECT DISTINCT ON (request_id) request_id, user_ref FROM lookup_requests WHERE page IN ({pages}))
+"""
+
+USER_DISPLAY_NAME_SQL = f"""
+WITH p AS ({_REQUESTED_USERS_SQL.format(pages="'transactions', 'connections'")}), n AS ({_NAMES_SQL})
+SELECT p.request_id, p.user_id, coalesce(n.name, 'user') AS display_name
+FROM p LEFT JOIN n ON n.user_id = p.user_id
+"""
+
+USER_PAYMENTS_SQL = """
+SELECT from_id AS user_id, payment_id,
+       CASE WHEN from_id = to_id THEN 'self' ELSE 'sent' END AS role, created_time
+FROM ledger_store
+UNION ALL
+SELECT to_id AS user_id, payment_id, 'received' AS role, created_time FROM ledger_store WHERE to_id <> from_id
+"""
+
+_STATEMENT_ROWS_SQL = """
+WITH u AS (SELECT from_id AS user_id, * FROM ledger_store
+           UNION ALL SELECT to_id AS user_id, * FROM ledger_store WHERE to_id <> from_id)
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY created_time DESC, payment_id DESC) AS INTEGER) AS rank,
+       payment_id, created_time, from_username, to_username, message, amount,
+       CASE WHEN verified THEN 'Verified' ELSE 'Not verified' END AS status
+FROM u
+"""
+
+PAYMENT_HISTORY_SQL = _STATEMENT_ROWS_SQL
+
+RECENT_PAYMENTS_SQL = f"SELECT * FROM ({_STATEMENT_ROWS_SQL}) WHERE rank <= 20"
+
+TRANSACTIONS_PAGES_SQL = f"""
+WITH p AS ({_REQUESTED_USERS_SQL.format(pages="'transactions'")}), n AS ({_NAMES_SQL}),
+s AS ({RECENT_PAYMENTS_SQL})
+SELECT p.request_id, p.user_id, coalesce(n.name, 'user') AS display_name, s.rank, s.payment_id, s.created_time,
+       s.from_username, s.to_username, s.message, s.amount, s.status
+FROM p JOIN s ON s.user_id = p.user_id LEFT JOIN n ON n.user_id = p.user_id
+"""
+
+ORACLE_SQL = {
+    "stored_graph": HP.STORED_GRAPH_SQL,
+    "neighbours": HP.NEIGHBOURS_SQL,
+    "named_friends": NAMED_FRIENDS_SQL,
+    "first_friends": FIRST_FRIENDS_SQL,
+    "connections_page": CONNECTIONS_PAGE_SQL,
+    "connections_full": CONNECTIONS_FULL_SQL,
+    "user_display_name": USER_DISPLAY_NAME_SQL,
+    "user_payments": USER_PAYMENTS_SQL,
+    "recent_payments": RECENT_PAYMENTS_SQL,
+    "payment_history": PAYMENT_HISTORY_SQL,
+    "transactions_pages": TRANSACTIONS_PAGES_SQL,
+}
