@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paytrust.operators import graph as G
 from paytrust.operators import history as H
 from paytrust.plans import live as L
-from paytrust.session import new_workspace
+from paytrust.session import materialize, new_workspace
 from paytrust.sources import payments as P
 from paytrust.sources import tables as TB
 from paytrust.sources.store import PaymentStore
@@ -25,8 +25,12 @@ def history_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kept_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid, non-business 2016 payments, one per payment_id."""
-    return H.kept_payments(P.parse_history(history_lines(spark, tables_dir)))
+    """Valid, non-business 2016 payments, one per payment_id.
+
+    Checkpointed, because every job reads them more than once and parsing
+    JSON is the costliest step.
+    """
+    return materialize(H.kept_payments(P.parse_history(history_lines(spark, tables_dir))))
 
 
 # --- parsing and quarantine ---------------------------------------------
@@ -122,7 +126,7 @@ def load_history(store: PaymentStore, lines: DataFrame) -> DataFrame:
     the load; users and friendships follow.  Every append skips keys already
     stored, so a second load of the same lines appends nothing.
     """
-    kept = H.kept_payments(P.parse_history(lines)).checkpoint()
+    kept = materialize(H.kept_payments(P.parse_history(lines)))
     flagged = H.flag_against_store(kept, G.stored_graph(store.friends()))
     store.append_ledger(H.ledger_rows(flagged))
     store.append_users(G.new_users(G.build_users(kept), store.users()))

@@ -18,6 +18,7 @@ from paytrust.operators import graph as G
 from paytrust.operators import history as H
 from paytrust.operators import metrics as M
 from paytrust.operators import verify as V
+from paytrust.session import materialize
 from paytrust.sources import payments as P
 from paytrust.sources import tables as TB
 
@@ -28,8 +29,12 @@ DETAIL_COLUMNS = ["payment_id", "from_id", "from_username", "to_id", "to_usernam
 # --- building blocks -----------------------------------------------------
 
 def live_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per live payment_id, from its first delivery."""
-    return H.first_deliveries(P.parse_live(TB.live_feed(spark, tables_dir)))
+    """One row per live payment_id, from its first delivery.
+
+    Checkpointed, because verification reads the payments twice (for the
+    distinct pairs and to attach the verdicts) and parsing is costly.
+    """
+    return materialize(H.first_deliveries(P.parse_live(TB.live_feed(spark, tables_dir))))
 
 
 def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,11 +74,18 @@ class PaymentStore:
         )
 
     def append_ledger(self, rows: DataFrame) -> None:
-        """Append ledger rows whose payment_id the ledger does not hold yet."""
+        """Append ledger rows whose payment_id the ledger does not hold yet.
+
+        Rows are range-partitioned on created_time before the write, so each
+        task writes a contiguous stretch of time (a few day folders) instead
+        of every task writing a file into every day, and a busy day is split
+        over several tasks.
+        """
         fresh = rows.select(*TB.LEDGER_COLUMNS).join(
             self.ledger().select("payment_id"), "payment_id", "left_anti"
         )
         (
-            fresh.withColumn("day", C.epoch_day(F.col("created_time")))
+            fresh.repartitionByRange("created_time")
+            .withColumn("day", C.epoch_day(F.col("created_time")))
             .write.mode("append").partitionBy("day").parquet(self._path("ledger"))
         )
