@@ -178,7 +178,13 @@ class LiveFlow:
             records.unpersist()
 
     def _process(self, records: DataFrame, batch_id: int) -> None:
-        earlier = self.table("verdicts", before=batch_id)
+        ids = records.select("payment_id").distinct()
+        # Earlier verdicts of this batch's payments only: the batch's ids are
+        # the small side of a semi-join, so the growing verdict table is
+        # scanned and probed but never shuffled.
+        earlier = self.table("verdicts", before=batch_id).select("payment_id", "verified").join(
+            ids, "payment_id", "left_semi"
+        )
         first = H.first_deliveries(records.drop("value"))
         new = first.join(earlier.select("payment_id"), "payment_id", "left_anti")
         verdicts = V.verify_payments(new, self.edges).persist(StorageLevel.MEMORY_AND_DISK)
@@ -190,7 +196,8 @@ class LiveFlow:
             ), batch_id)
             ledger = H.ledger_rows(verdicts)
             if self.stored_ids is not None:
-                ledger = ledger.join(self.stored_ids, "payment_id", "left_anti")
+                stored = self.stored_ids.join(verdicts.select("payment_id"), "payment_id", "left_semi")
+                ledger = ledger.join(stored, "payment_id", "left_anti")
             self._write("ledger", ledger, batch_id)
             known = earlier.select("payment_id", "verified").unionByName(verdicts.select("payment_id", "verified"))
             self._write("routed", records.join(known, "payment_id").select(
