@@ -45,6 +45,15 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.rejected_lines(history_lines(spark, tables_dir))
 
 
+def history_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected 2016 history lines per month folder and first failed rule,
+    to watch input quality load by load."""
+    rejected = P.rejected_lines(history_lines(spark, tables_dir), with_reason=True)
+    return rejected.groupBy(
+        F.substring_index("source_file", "/", 1).alias("folder"), F.col("reject_reason").alias("reason")
+    ).agg(F.count(F.lit(1)).alias("lines"))
+
+
 # --- graph and users -----------------------------------------------------
 
 def stored_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

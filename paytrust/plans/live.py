@@ -123,6 +123,19 @@ def route_by_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def verdict_mix_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live payments per UTC day of payment time by how they were decided:
+    a direct friendship, a mutual friend, a three-friendship walk, or none."""
+    verdicts = live_verdicts(spark, tables_dir)
+    return verdicts.groupBy(C.epoch_day(F.col("created_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("hops") == 1).alias("direct"),
+        F.count_if(F.col("hops") == 2).alias("mutual"),
+        F.count_if(F.col("hops") == 3).alias("three_hop"),
+        F.count_if(~F.col("verified")).alias("unverified"),
+    )
+
+
 # --- metrics -------------------------------------------------------------
 
 def per_second_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

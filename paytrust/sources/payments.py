@@ -83,6 +83,7 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
     )
     fields = docs.select(
         *[c for c in df.columns],
+        "_doc", "_target",
         _integer_id("_doc", "$.payment_id").alias("payment_id"),
         _integer_id("_actor", "$.id").alias("from_id"),
         _get("_actor", "$.username", "string").alias("from_username"),
@@ -105,14 +106,33 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
         (_present("_actor", "$.is_business") & _present("_target", "$.is_business")).alias("_flags_ok"),
     )
     ids_ok = F.col("from_id").isNotNull() & F.col("to_id").isNotNull()
+    parse_ok = F.coalesce(
+        ids_ok & F.col("payment_id").isNotNull() & F.col("created_time").isNotNull() & F.col("_keys_ok"),
+        F.lit(False),
+    )
     return fields.select(
         "*",
-        F.coalesce(
-            ids_ok & F.col("payment_id").isNotNull() & F.col("created_time").isNotNull() & F.col("_keys_ok"),
-            F.lit(False),
-        ).alias("parse_ok"),
+        parse_ok.alias("parse_ok"),
         F.coalesce(ids_ok & F.col("_flags_ok"), F.lit(False)).alias("parties_ok"),
-    ).drop("_keys_ok", "_flags_ok")
+        F.when(~parse_ok, _reject_reason()).alias("reject_reason"),
+    ).drop("_keys_ok", "_flags_ok", "_doc", "_target")
+
+
+# Why a record is rejected, checked in this order.
+REJECT_REASONS = ["not_json", "not_object", "no_payee", "bad_payment_id", "bad_user_id", "bad_time", "missing_key"]
+
+
+def _reject_reason():
+    """The first failed rule of a rejected record (evaluated only for those)."""
+    return (
+        F.when(F.col("_doc").isNull(), F.lit("not_json"))
+        .when(~F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit("not_object"))
+        .when(F.col("_target").isNull(), F.lit("no_payee"))
+        .when(F.col("payment_id").isNull(), F.lit("bad_payment_id"))
+        .when(F.col("from_id").isNull() | F.col("to_id").isNull(), F.lit("bad_user_id"))
+        .when(F.col("created_time").isNull(), F.lit("bad_time"))
+        .otherwise(F.lit("missing_key"))
+    )
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -162,10 +182,11 @@ def parse_history(lines: DataFrame, clean: bool = True) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, with_reason: bool = False) -> DataFrame:
     """History lines that cannot be parsed into a payment (quarantine)."""
     parsed = with_parsed_fields(lines, F.col("value"))
-    return parsed.where(~F.col("parse_ok")).select("source_file", "line_no", "value")
+    extra = ["reject_reason"] if with_reason else []
+    return parsed.where(~F.col("parse_ok")).select("source_file", "line_no", "value", *extra)
 
 
 # --- live topic records --------------------------------------------------

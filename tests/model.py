@@ -293,3 +293,30 @@ def window_counts(unverified, as_of, minutes=6):
 def top(counts: dict, k=20):
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
     return [(i + 1, uid, n) for i, (uid, n) in enumerate(ranked)]
+
+
+def reject_reason(text):
+    """First failed rule of a record that is not a payment, else None."""
+    try:
+        doc = json.loads(text) if text is not None else None
+    except (ValueError, RecursionError):
+        return "not_json"
+    if text is None:
+        return "not_json"
+    if not isinstance(doc, dict):
+        return "not_object"
+    txs = doc.get("transactions")
+    target = txs[0].get("target") if isinstance(txs, list) and txs and isinstance(txs[0], dict) else None
+    if target is None:
+        return "no_payee"
+    if json_int(doc.get("payment_id")) is None:
+        return "bad_payment_id"
+    actor = doc.get("actor")
+    fid = json_int(actor.get("id")) if isinstance(actor, dict) else None
+    tid = json_int(target.get("id")) if isinstance(target, dict) else None
+    if fid is None or tid is None:
+        return "bad_user_id"
+    if parse_time(doc.get("created_time")) is None:
+        return "bad_time"
+    status, _ = parse_record(text)
+    return "missing_key" if status == "bad" else None

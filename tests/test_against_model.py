@@ -319,3 +319,24 @@ def test_statistics_and_fraud_pages(spark, tables, live_verdicts):
             for rank, uid, n in model.top(counts[role]):
                 fraud[(r["request_id"], role, rank, uid, n)] += 1
     assert bag(VP.fraud_pages(spark, tables)) == fraud
+
+
+def test_verdict_mix_per_day(spark, tables, live_verdicts):
+    days = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in live_verdicts:
+        d = days[r["created_time"].date()]
+        d[0] += 1
+        if r["hops"] in (1, 2, 3):
+            d[r["hops"]] += 1
+        else:
+            d[4] += 1
+    assert bag(LP.verdict_mix_per_day(spark, tables)) == Counter((day, *v) for day, v in days.items())
+
+
+def test_history_quarantine_summary(spark, tables):
+    _, _, rejected = model.history(tables)
+    expected = Counter()
+    for r in rejected:
+        expected[(r["source_file"].split("/")[0], model.reject_reason(r["value"]))] += 1
+    got = Counter({(r["folder"], r["reason"]): r["lines"] for r in HP.history_quarantine_summary(spark, tables).collect()})
+    assert got == expected
