@@ -68,15 +68,19 @@ def shared_friend_pairs(pairs: DataFrame, edges: DataFrame, deg: DataFrame, p: s
     return _sharing(_oriented(pairs.select(p, q), deg, p, q), edges, [p, q])
 
 
-def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS,
+                    deg: DataFrame | None = None) -> DataFrame:
     """``(u, v, hops)`` for every distinct pair ``(u, v)`` joined within ``max_hops``.
 
     ``pairs`` has columns ``u`` and ``v``; ``edges`` is symmetric with
-    columns ``src`` and ``dst``.  Pairs that no walk joins are left out.
+    columns ``src`` and ``dst``; ``deg`` may hold its precomputed
+    ``degrees`` (a fixed graph verified batch after batch computes them
+    once).  Pairs that no walk joins are left out.  The pairs and the pairs
+    left after each step are checkpointed, since each is read several times.
     """
     if not 1 <= max_hops <= MAX_HOPS:
         raise ValueError(f"max_hops must be 1 to {MAX_HOPS}, got {max_hops}")
-    edges = materialize(edges.select("src", "dst"))
+    edges = edges.select("src", "dst")
     pairs = materialize(pairs.select("u", "v").distinct())
 
     hop1 = pairs.join(_edges_as(edges, "u", "v"), ["u", "v"], "left_semi")
@@ -84,7 +88,8 @@ def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS
     if max_hops == 1:
         return found
 
-    deg = materialize(degrees(edges))
+    if deg is None:
+        deg = materialize(degrees(edges))
     rest = materialize(_oriented(pairs.join(hop1, ["u", "v"], "left_anti"), deg, "u", "v"))
     hop2 = _sharing(rest, edges, ["u", "v"])
     found = found.unionByName(hop2.withColumn("hops", F.lit(2)))
@@ -100,14 +105,15 @@ def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS
     return found.unionByName(hop3.withColumn("hops", F.lit(3)))
 
 
-def verify_payments(payments: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def verify_payments(payments: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS,
+                    deg: DataFrame | None = None) -> DataFrame:
     """Add ``hops`` (1 to ``max_hops`` or null) and ``verified`` to each payment.
 
     One output row per input row: the verdicts are computed once per distinct
     ``(from_id, to_id)`` pair and left-joined back.
     """
     pairs = payments.select(F.col("from_id").alias("u"), F.col("to_id").alias("v"))
-    hops = connection_hops(pairs, edges, max_hops).select(
+    hops = connection_hops(pairs, edges, max_hops, deg).select(
         F.col("u").alias("from_id"), F.col("v").alias("to_id"), F.col("hops").cast("int").alias("hops")
     )
     return payments.join(hops, ["from_id", "to_id"], "left").withColumn(

@@ -8,7 +8,7 @@ production, or replayed files) and hands each micro-batch to
 2. keeps the first delivery of each payment_id in the batch and drops
    payment_ids an earlier batch already verified;
 3. verifies the new payments against a fixed friendship graph, written once
-   before the stream starts;
+   with its degrees before the stream starts;
 4. writes, under ``batch_id=<n>`` folders of the flow's root: the verdicts,
    the delivery counts, the ledger rows not yet stored, the routed records
    and the metric partials (per second and per minute, by payment time and
@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from paytrust.functions import columns as C
 from paytrust.operators import history as H
+from paytrust.operators.graph import degrees
 from paytrust.operators import metrics as M
 from paytrust.operators import verify as V
 from paytrust.sources import payments as P
@@ -148,6 +149,8 @@ class LiveFlow:
         self.root = root.rstrip("/")
         edges.select("src", "dst").write.mode("overwrite").parquet(self._path("graph"))
         self.edges = spark.read.parquet(self._path("graph"))
+        degrees(self.edges).write.mode("overwrite").parquet(self._path("degrees"))
+        self.degrees = spark.read.parquet(self._path("degrees"))
         self.stored_ids = None if stored_ledger is None else stored_ledger.select("payment_id")
         for name, schema in TABLES.items():
             empty = spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
@@ -187,7 +190,7 @@ class LiveFlow:
         )
         first = H.first_deliveries(records.drop("value"))
         new = first.join(earlier.select("payment_id"), "payment_id", "left_anti")
-        verdicts = V.verify_payments(new, self.edges).persist(StorageLevel.MEMORY_AND_DISK)
+        verdicts = V.verify_payments(new, self.edges, deg=self.degrees).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._write("verdicts", verdicts.select(*VERDICTS.fieldNames()), batch_id)
             self._write("deliveries", records.groupBy("payment_id").agg(
