@@ -14,7 +14,8 @@ def builder(master: str | None = None, app_name: str = APP_FOLDER) -> SparkSessi
     """A session builder with the settings the jobs assume.
 
     UTC session time, adaptive execution with skew-join splitting and
-    partition coalescing, and no web UI.
+    partition coalescing, checkpoint files removed once unreferenced, and no
+    web UI.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +25,7 @@ def builder(master: str | None = None, app_name: str = APP_FOLDER) -> SparkSessi
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
 

@@ -141,11 +141,15 @@ class LiveFlow:
     """State and outputs of one live verification flow rooted at ``root``.
 
     ``edges`` is the fixed graph (symmetric ``src, dst``); ``stored_ledger``
-    holds the payment ids already in the ledger.
+    holds the payment ids already in the ledger.  With ``route_servers`` each
+    batch's routed records are also published to the Kafka topics 'True' and
+    'False' (at least once: a replayed batch publishes again).
     """
 
-    def __init__(self, spark: SparkSession, root: str, edges: DataFrame, stored_ledger: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, edges: DataFrame, stored_ledger: DataFrame | None = None,
+                 route_servers: str | None = None):
         self.spark = spark
+        self.route_servers = route_servers
         self.root = root.rstrip("/")
         edges.select("src", "dst").write.mode("overwrite").parquet(self._path("graph"))
         self.edges = spark.read.parquet(self._path("graph"))
@@ -206,6 +210,9 @@ class LiveFlow:
             self._write("routed", records.join(known, "payment_id").select(
                 "feed_partition", "feed_offset", C.verdict_topic(F.col("verified")).alias("topic"), "value"
             ), batch_id)
+            if self.route_servers:
+                routed = self.table("routed").where(F.col(BATCH_COLUMN) == batch_id)
+                routed_to_kafka(routed, self.route_servers)
             unverified = verdicts.where(~F.col("verified"))
             self._write("per_second", M.per_second_counts(verdicts), batch_id)
             self._write("per_minute", M.per_minute_party_counts(unverified), batch_id)
