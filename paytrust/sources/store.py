@@ -29,10 +29,6 @@ class PaymentStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
-        for name, schema in (("users", TB.USER_STORE), ("friends", TB.FRIEND_STORE)):
-            spark.createDataFrame([], schema).write.mode("append").parquet(self._path(name))
-        empty_ledger = spark.createDataFrame([], TB.LEDGER).withColumn("day", F.lit(None).cast("date"))
-        empty_ledger.write.mode("append").partitionBy("day").parquet(self._path("ledger"))
 
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -49,16 +45,16 @@ class PaymentStore:
     # --- reads ---------------------------------------------------------
 
     def users(self) -> DataFrame:
-        appended = self.spark.read.schema(TB.USER_STORE).parquet(self._path("users"))
+        appended = TB.read_or_empty(self.spark, TB.USER_STORE, self._path("users"))
         return self._with_seed(appended, "user_store")
 
     def friends(self) -> DataFrame:
-        appended = self.spark.read.schema(TB.FRIEND_STORE).parquet(self._path("friends"))
+        appended = TB.read_or_empty(self.spark, TB.FRIEND_STORE, self._path("friends"))
         return self._with_seed(appended, "friend_store")
 
     def ledger(self) -> DataFrame:
         schema = T.StructType(TB.LEDGER.fields + [T.StructField("day", T.DateType())])
-        appended = self.spark.read.schema(schema).parquet(self._path("ledger")).select(*TB.LEDGER_COLUMNS)
+        appended = TB.read_or_empty(self.spark, schema, self._path("ledger")).select(*TB.LEDGER_COLUMNS)
         return self._with_seed(appended, "ledger_store")
 
     # --- appends -------------------------------------------------------

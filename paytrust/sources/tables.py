@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -107,3 +108,14 @@ def friend_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lookup_requests")
+
+
+def read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """Parquet files under ``path``, or an empty table when nothing has been
+    written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -156,9 +156,6 @@ class LiveFlow:
         degrees(self.edges).write.mode("overwrite").parquet(self._path("degrees"))
         self.degrees = spark.read.parquet(self._path("degrees"))
         self.stored_ids = None if stored_ledger is None else stored_ledger.select("payment_id")
-        for name, schema in TABLES.items():
-            empty = spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
-            empty.write.mode("append").partitionBy(BATCH_COLUMN).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -166,7 +163,7 @@ class LiveFlow:
     def table(self, name: str, before: int | None = None) -> DataFrame:
         """All batches of output ``name`` (or those before batch ``before``)."""
         schema = T.StructType(TABLES[name].fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        df = self.spark.read.schema(schema).parquet(self._path(name))
+        df = TB.read_or_empty(self.spark, schema, self._path(name))
         if before is not None:
             df = df.where(F.col(BATCH_COLUMN) < before)
         return df
