@@ -20,6 +20,11 @@ Each step removes the pairs an earlier step resolved.  Every operator is an
 equi-join, aggregate or projection that Spark can spill; adaptive execution
 picks broadcast or sort-merge joins from measured sizes and splits skewed
 join partitions.  No degree is capped, since that would change verdicts.
+
+The edge table must hold each edge once.  Membership tests against it are
+then written as inner joins (each probe matches at most one edge), which,
+unlike semi-joins, may build their hash table on either side: a small
+micro-batch of pairs is broadcast and the large graph is only scanned.
 """
 
 from __future__ import annotations
@@ -56,7 +61,7 @@ def _sharing(oriented: DataFrame, edges: DataFrame, keys: list[str]) -> DataFram
     """Distinct ``keys`` of oriented pairs whose parties share a friend:
     expand ``_s`` to its friends ``_m`` and keep those with an edge to ``_t``."""
     candidates = oriented.select(*keys, "_s", "_t").join(_edges_as(edges, "_s", "_m"), "_s")
-    return candidates.join(_edges_as(edges, "_m", "_t"), ["_m", "_t"], "left_semi").select(*keys).distinct()
+    return candidates.join(_edges_as(edges, "_m", "_t"), ["_m", "_t"]).select(*keys).distinct()
 
 
 def shared_friend_pairs(pairs: DataFrame, edges: DataFrame, deg: DataFrame, p: str, q: str) -> DataFrame:
@@ -83,7 +88,7 @@ def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS
     edges = edges.select("src", "dst")
     pairs = materialize(pairs.select("u", "v").distinct())
 
-    hop1 = pairs.join(_edges_as(edges, "u", "v"), ["u", "v"], "left_semi")
+    hop1 = pairs.join(_edges_as(edges, "u", "v"), ["u", "v"]).distinct()
     found = hop1.withColumn("hops", F.lit(1))
     if max_hops == 1:
         return found
@@ -101,7 +106,7 @@ def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS
         _edges_as(edges, "_x", "_a"), "_x"
     )
     reachable = shared_friend_pairs(via.select("_a", "_y").distinct(), edges, deg, "_a", "_y")
-    hop3 = via.join(reachable, ["_a", "_y"], "left_semi").select("u", "v").distinct()
+    hop3 = via.join(reachable, ["_a", "_y"]).select("u", "v").distinct()
     return found.unionByName(hop3.withColumn("hops", F.lit(3)))
 
 
@@ -133,7 +138,7 @@ def common_friend_counts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     shared = (
         _oriented(pairs, degrees(edges), "u", "v")
         .join(_edges_as(edges, "_s", "_m"), "_s")
-        .join(_edges_as(edges, "_m", "_t"), ["_m", "_t"], "left_semi")
+        .join(_edges_as(edges, "_m", "_t"), ["_m", "_t"])
         .groupBy("u", "v").agg(F.count(F.lit(1)).alias("common"))
     )
     return pairs.join(shared, ["u", "v"], "left").select(
