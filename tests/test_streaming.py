@@ -119,3 +119,22 @@ def test_stream_jobs_equal_batch_jobs(spark, tables):
     )
     assert bag(ledger.where(~F.col("verified")).drop("verified")) == expected_unverified
     assert sum(expected_unverified.values()) <= sum(unverified.values())
+
+
+def test_stream_on_odd_tables(spark, data_root):
+    from collections import Counter, defaultdict
+
+    from tests import model
+    from tests.test_against_model import norm
+
+    tables = f"{data_root}/odd"
+    assert bag(SJ.stream_verify(spark, tables)) == bag(LP.verify_payments(spark, tables))
+    parsed, _, _ = model.live(tables)
+    by_id = defaultdict(list)
+    for r in parsed:
+        by_id[r["payment_id"]].append(r)
+    expected = Counter()
+    for pid, items in by_id.items():
+        first = min(items, key=lambda r: (r["ingest_time"], r["feed_partition"], r["feed_offset"]))
+        expected[(pid, first["feed_partition"], first["feed_offset"], norm(first["ingest_time"]), len(items))] += 1
+    assert bag(SJ.stream_dedup(spark, tables)) == expected
