@@ -21,6 +21,7 @@ from paytrust.sources.store import PaymentStore
 
 
 def history_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history lines of the 2016 files; other folders are left out."""
     return P.history_lines(TB.payment_log(spark, tables_dir))
 
 

@@ -38,6 +38,7 @@ def live_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored friendships as a clean, symmetric edge table."""
     return G.stored_graph(TB.friend_store(spark, tables_dir))
 
 

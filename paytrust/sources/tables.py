@@ -87,26 +87,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def payment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw history lines: ``(source_file, line_no, value)``."""
     return read_table(spark, tables_dir, "payment_log")
 
 
 def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the live topic, with partition, offset and arrival time."""
     return read_table(spark, tables_dir, "live_feed")
 
 
 def ledger_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored ledger, one row per payment_id."""
     return read_table(spark, tables_dir, "ledger_store")
 
 
 def user_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored users: ``(user_id, full_name)``, possibly repeated per user."""
     return read_table(spark, tables_dir, "user_store")
 
 
 def friend_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored friendships ``(id1, id2)``, meant to hold both directions."""
     return read_table(spark, tables_dir, "friend_store")
 
 
 def lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged page requests to the user and analyst views."""
     return read_table(spark, tables_dir, "lookup_requests")
 
 
