@@ -58,7 +58,6 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = builder(args.master).getOrCreate()
     JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
-    spark.stop()
 
 
 if __name__ == "__main__":
