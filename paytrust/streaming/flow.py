@@ -181,14 +181,26 @@ class LiveFlow:
         finally:
             records.unpersist()
 
+    def _in_batch_range(self, df: DataFrame, lo, hi) -> DataFrame:
+        """Rows of ``df`` whose payment_id lies in the batch's id range.
+
+        The range filter reaches the Parquet scan, whose row-group
+        statistics skip files of other ids (ids grow over time); the
+        semi-join that follows keeps the result exact.
+        """
+        if lo is None:
+            return df.where(F.lit(False))
+        return df.where(F.col("payment_id").between(lo, hi))
+
     def _process(self, records: DataFrame, batch_id: int) -> None:
         ids = records.select("payment_id").distinct()
+        lo, hi = records.agg(F.min("payment_id"), F.max("payment_id")).first()
         # Earlier verdicts of this batch's payments only: the batch's ids are
         # the small side of a semi-join, so the growing verdict table is
         # scanned and probed but never shuffled.
-        earlier = self.table("verdicts", before=batch_id).select("payment_id", "verified").join(
-            ids, "payment_id", "left_semi"
-        )
+        earlier = self._in_batch_range(self.table("verdicts", before=batch_id), lo, hi).select(
+            "payment_id", "verified"
+        ).join(ids, "payment_id", "left_semi")
         first = H.first_deliveries(records.drop("value"))
         new = first.join(earlier.select("payment_id"), "payment_id", "left_anti")
         verdicts = V.verify_payments(new, self.edges, deg=self.degrees).persist(StorageLevel.MEMORY_AND_DISK)
@@ -200,7 +212,9 @@ class LiveFlow:
             ), batch_id)
             ledger = H.ledger_rows(verdicts)
             if self.stored_ids is not None:
-                stored = self.stored_ids.join(verdicts.select("payment_id"), "payment_id", "left_semi")
+                stored = self._in_batch_range(self.stored_ids, lo, hi).join(
+                    verdicts.select("payment_id"), "payment_id", "left_semi"
+                )
                 ledger = ledger.join(stored, "payment_id", "left_anti")
             self._write("ledger", ledger, batch_id)
             known = earlier.select("payment_id", "verified").unionByName(verdicts.select("payment_id", "verified"))
