@@ -45,10 +45,13 @@ def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_verdicts(spark: SparkSession, tables_dir: str, max_hops: int = V.MAX_HOPS,
                   edges: DataFrame | None = None) -> DataFrame:
     """Live payments with ``hops`` and ``verified`` against ``edges``
-    (default: the stored graph)."""
+    (default: the stored graph).
+
+    Checkpointed: the metric and page jobs read the verdicts more than once.
+    """
     if edges is None:
         edges = stored_edges(spark, tables_dir)
-    return V.verify_payments(live_payments(spark, tables_dir), edges, max_hops)
+    return materialize(V.verify_payments(live_payments(spark, tables_dir), edges, max_hops))
 
 
 # --- parsing and quarantine ---------------------------------------------
