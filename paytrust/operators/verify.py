@@ -80,8 +80,10 @@ def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS
     ``pairs`` has columns ``u`` and ``v``; ``edges`` is symmetric with
     columns ``src`` and ``dst``; ``deg`` may hold its precomputed
     ``degrees`` (a fixed graph verified batch after batch computes them
-    once).  Pairs that no walk joins are left out.  The pairs and the pairs
-    left after each step are checkpointed, since each is read several times.
+    once).  Pairs that no walk joins are left out.  The distinct pairs are
+    checkpointed: every step reads them, and the copy keeps the plans that
+    adaptive execution re-optimises small.  ``edges`` should be a stored or
+    checkpointed table for the same reason.
     """
     if not 1 <= max_hops <= MAX_HOPS:
         raise ValueError(f"max_hops must be 1 to {MAX_HOPS}, got {max_hops}")
@@ -94,14 +96,14 @@ def connection_hops(pairs: DataFrame, edges: DataFrame, max_hops: int = MAX_HOPS
         return found
 
     if deg is None:
-        deg = materialize(degrees(edges))
-    rest = materialize(_oriented(pairs.join(hop1, ["u", "v"], "left_anti"), deg, "u", "v"))
+        deg = degrees(edges)
+    rest = _oriented(pairs.join(hop1, ["u", "v"], "left_anti"), deg, "u", "v")
     hop2 = _sharing(rest, edges, ["u", "v"])
     found = found.unionByName(hop2.withColumn("hops", F.lit(2)))
     if max_hops == 2:
         return found
 
-    rest = materialize(rest.join(hop2, ["u", "v"], "left_anti"))
+    rest = rest.join(hop2, ["u", "v"], "left_anti")
     via = rest.select("u", "v", F.col("_s").alias("_x"), F.col("_t").alias("_y")).join(
         _edges_as(edges, "_x", "_a"), "_x"
     )

@@ -172,8 +172,9 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- history, then live --------------------------------------------------
 
 def grown_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored graph plus the friendships of the 2016 history."""
-    return G.union_graphs(stored_graph(spark, tables_dir), build_edges(spark, tables_dir))
+    """The stored graph plus the friendships of the 2016 history, checkpointed
+    once because every verification stage reads it."""
+    return materialize(G.union_graphs(stored_graph(spark, tables_dir), build_edges(spark, tables_dir)))
 
 
 def history_then_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def full_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     their message as sent; stored and history rows win on payment_id.
     """
     store, _ = _history_load(spark, tables_dir, seeded=True, job="full")
-    live = L.live_verdicts(spark, tables_dir, edges=G.stored_graph(store.friends()))
+    live = L.live_verdicts(spark, tables_dir, edges=materialize(G.stored_graph(store.friends())))
     store.append_ledger(H.ledger_rows(live))
     return store.ledger()
 

@@ -38,8 +38,9 @@ def live_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored friendships as a clean, symmetric edge table."""
-    return G.stored_graph(TB.friend_store(spark, tables_dir))
+    """The stored friendships as a clean, symmetric edge table, checkpointed
+    once because every verification stage reads it."""
+    return materialize(G.stored_graph(TB.friend_store(spark, tables_dir)))
 
 
 def live_verdicts(spark: SparkSession, tables_dir: str, max_hops: int = V.MAX_HOPS,
