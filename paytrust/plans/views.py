@@ -220,6 +220,14 @@ SELECT p.request_id, p.user_id, coalesce(n.name, 'user') AS display_name, s.rank
 FROM p JOIN s ON s.user_id = p.user_id LEFT JOIN n ON n.user_id = p.user_id
 """
 
+CONNECTIONS_PAGES_SQL = f"""
+WITH p AS ({_REQUESTED_USERS_SQL.format(pages="'connections'")}), n AS ({_NAMES_SQL}),
+c AS ({CONNECTIONS_PAGE_SQL})
+SELECT p.request_id, p.user_id, coalesce(n.name, 'user') AS display_name, c.rank, c.friend_id, c.friend_name,
+       c.fof_names
+FROM p JOIN c ON c.user_id = p.user_id LEFT JOIN n ON n.user_id = p.user_id
+"""
+
 ORACLE_SQL = {
     "stored_graph": HP.STORED_GRAPH_SQL,
     "neighbours": HP.NEIGHBOURS_SQL,
@@ -232,4 +240,5 @@ ORACLE_SQL = {
     "recent_payments": RECENT_PAYMENTS_SQL,
     "payment_history": PAYMENT_HISTORY_SQL,
     "transactions_pages": TRANSACTIONS_PAGES_SQL,
+    "connections_pages": CONNECTIONS_PAGES_SQL,
 }

@@ -24,6 +24,7 @@ JOBS = {
     "recent_payments": VP.recent_payments,
     "payment_history": VP.payment_history,
     "transactions_pages": VP.transactions_pages,
+    "connections_pages": VP.connections_pages,
 }
 
 
