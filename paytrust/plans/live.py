@@ -206,3 +206,77 @@ def top_unverified_receivers(spark: SparkSession, tables_dir: str, k: int = M.TO
     """The payees with the most unverified payments in the window."""
     top = M.top_parties(unverified_by_receiver(spark, tables_dir), [], k)
     return top.select(F.col("rank").cast("int").alias("rank"), "user_id", "n")
+
+
+# DuckDB SQL over the same tables, stating what the live jobs return.
+_ID_SQL = """CASE
+      WHEN json_type(t, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(t, '{path}') AS BIGINT)
+      WHEN json_type(t, '{path}') = 'VARCHAR' AND regexp_full_match(json_extract_string(t, '{path}'), '[0-9]+')
+      THEN TRY_CAST(json_extract_string(t, '{path}') AS BIGINT) END"""
+
+_TRUE_SQL = "(json_type(t, '{path}') = 'BOOLEAN' AND json_extract_string(t, '{path}') = 'true')"
+
+PARSE_LIVE_SQL = f"""
+WITH r AS (SELECT feed_partition, feed_offset, ingest_time, try(decode(value)) AS t FROM live_feed),
+o AS (SELECT * FROM r WHERE json_valid(t) AND json_type(t) = 'OBJECT'),
+f AS (
+  SELECT feed_partition, feed_offset, ingest_time, t,
+         {_ID_SQL.format(path='$.payment_id')} AS payment_id,
+         {_ID_SQL.format(path='$.actor.id')} AS from_id,
+         {_ID_SQL.format(path='$.transactions[0].target.id')} AS to_id,
+         CASE WHEN json_type(t, '$.created_time') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(t, '$.created_time'),
+                                         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+              THEN try_strptime(json_extract_string(t, '$.created_time'), '%Y-%m-%dT%H:%M:%SZ') END AS ct,
+         json_exists(t, '$.message') AND json_exists(t, '$.actor.username') AND json_exists(t, '$.actor.picture')
+           AND json_exists(t, '$.actor.is_business') AND json_exists(t, '$.transactions[0].target.username')
+           AND json_exists(t, '$.transactions[0].target.picture')
+           AND json_exists(t, '$.transactions[0].target.is_business') AS keys_ok,
+         {_TRUE_SQL.format(path='$.actor.is_business')}
+           OR {_TRUE_SQL.format(path='$.transactions[0].target.is_business')} AS business
+  FROM o)
+SELECT feed_partition, feed_offset, ingest_time, payment_id,
+       from_id, json_extract_string(t, '$.actor.username') AS from_username,
+       json_extract_string(t, '$.actor.picture') AS from_picture,
+       to_id, json_extract_string(t, '$.transactions[0].target.username') AS to_username,
+       json_extract_string(t, '$.transactions[0].target.picture') AS to_picture,
+       ct AT TIME ZONE 'UTC' AS created_time,
+       json_extract_string(t, '$.message') AS message,
+       CAST(5 + (((payment_id % 71) + 71) % 71) * 37 % 71 AS INTEGER) AS amount
+FROM f
+WHERE payment_id IS NOT NULL AND from_id IS NOT NULL AND to_id IS NOT NULL AND ct IS NOT NULL
+  AND keys_ok AND NOT business
+"""
+
+_LIVE_PAYMENTS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY ingest_time, feed_partition, feed_offset) AS rn
+  FROM ({PARSE_LIVE_SQL})) WHERE rn = 1
+"""
+
+_VERDICTS_SQL = f"""
+WITH p AS ({_LIVE_PAYMENTS_SQL}),
+g AS (SELECT id1 AS src, id2 AS dst FROM friend_store UNION SELECT id2, id1 FROM friend_store),
+q AS (SELECT DISTINCT from_id AS u, to_id AS v FROM p),
+h AS (
+  SELECT u, v, CASE
+    WHEN EXISTS (SELECT 1 FROM g WHERE g.src = q.u AND g.dst = q.v) THEN 1
+    WHEN EXISTS (SELECT 1 FROM g x JOIN g y ON y.src = x.dst WHERE x.src = q.u AND y.dst = q.v) THEN 2
+    WHEN EXISTS (SELECT 1 FROM g x JOIN g y ON y.src = x.dst JOIN g z ON z.src = y.dst
+                 WHERE x.src = q.u AND z.dst = q.v) THEN 3 END AS hops
+  FROM q)
+SELECT p.*, CAST(h.hops AS INTEGER) AS hops, h.hops IS NOT NULL AS verified
+FROM p JOIN h ON h.u = p.from_id AND h.v = p.to_id
+"""
+
+VERIFY_PAYMENTS_SQL = f"SELECT payment_id, from_id, to_id, hops, verified FROM ({_VERDICTS_SQL})"
+
+PER_SECOND_COUNTS_SQL = f"""
+SELECT date_trunc('second', created_time) AS bucket, count(*) AS total, count(*) FILTER (WHERE verified) AS verified
+FROM ({_VERDICTS_SQL}) GROUP BY 1
+"""
+
+UNVERIFIED_PAYMENTS_SQL = f"""
+SELECT payment_id, from_id, from_username, to_id, to_username, created_time, message, amount
+FROM ({_VERDICTS_SQL}) WHERE NOT verified
+"""

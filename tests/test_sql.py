@@ -8,10 +8,11 @@ import duckdb
 import pytest
 
 from paytrust.plans import history as HP
+from paytrust.plans import live as LP
 from paytrust.plans import views as VP
 from tests.test_against_model import bag, norm
 
-TABLES = ["friend_store", "user_store", "ledger_store", "lookup_requests"]
+TABLES = ["friend_store", "user_store", "ledger_store", "lookup_requests", "live_feed"]
 JOBS = {
     "stored_graph": HP.stored_graph,
     "neighbours": HP.neighbours,
@@ -43,3 +44,19 @@ def test_job_equals_sql(spark, data_root, scale, name):
     tables = f"{data_root}/{scale}"
     expected = duck(tables, VP.ORACLE_SQL[name])
     assert bag(JOBS[name](spark, tables)) == expected
+
+
+LIVE_JOBS = {
+    "parse_live": (LP.parse_live, LP.PARSE_LIVE_SQL),
+    "verify_payments": (LP.verify_payments, LP.VERIFY_PAYMENTS_SQL),
+    "per_second_counts": (LP.per_second_counts, LP.PER_SECOND_COUNTS_SQL),
+    "unverified_payments": (LP.unverified_payments, LP.UNVERIFIED_PAYMENTS_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(LIVE_JOBS))
+def test_live_job_equals_sql(spark, data_root, scale, name):
+    tables = f"{data_root}/{scale}"
+    job, sql = LIVE_JOBS[name]
+    assert bag(job(spark, tables)) == duck(tables, sql)
