@@ -280,3 +280,77 @@ UNVERIFIED_PAYMENTS_SQL = f"""
 SELECT payment_id, from_id, from_username, to_id, to_username, created_time, message, amount
 FROM ({_VERDICTS_SQL}) WHERE NOT verified
 """
+
+_GRAPH_SQL = "SELECT id1 AS src, id2 AS dst FROM friend_store UNION SELECT id2, id1 FROM friend_store"
+
+DIRECT_CONNECTION_SQL = f"""
+WITH p AS ({_LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL})
+SELECT payment_id, EXISTS (SELECT 1 FROM g WHERE g.src = p.from_id AND g.dst = p.to_id) AS direct FROM p
+"""
+
+MUTUAL_FRIEND_SQL = f"""
+SELECT payment_id, CASE WHEN hops <= 2 THEN hops END AS hops, coalesce(hops <= 2, false) AS verified
+FROM ({_VERDICTS_SQL})
+"""
+
+THREE_HOP_CONNECTION_SQL = f"SELECT payment_id, from_id, to_id FROM ({_VERDICTS_SQL}) WHERE hops = 3"
+
+BOTH_HAVE_FRIENDS_SQL = f"""
+WITH p AS ({_LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL})
+SELECT payment_id, EXISTS (SELECT 1 FROM g WHERE g.src = p.from_id) AS from_has_friends,
+       EXISTS (SELECT 1 FROM g WHERE g.src = p.to_id) AS to_has_friends
+FROM p
+"""
+
+NEIGHBOUR_OVERLAP_SQL = f"""
+WITH p AS ({_LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL}),
+q AS (SELECT DISTINCT from_id, to_id FROM p)
+SELECT from_id, to_id,
+       (SELECT count(*) FROM g x JOIN g y ON x.dst = y.dst WHERE x.src = q.from_id AND y.src = q.to_id) AS common
+FROM q
+"""
+
+THROUGHPUT_INGEST_TIME_SQL = f"""
+SELECT date_trunc('second', ingest_time) AS bucket, count(*) AS total, count(*) FILTER (WHERE verified) AS verified
+FROM ({_VERDICTS_SQL}) GROUP BY 1
+"""
+
+THROUGHPUT_SERIES_SQL = f"""
+WITH v AS ({_VERDICTS_SQL}),
+c AS (SELECT date_trunc('second', created_time) AS bucket, count(*) AS total,
+             count(*) FILTER (WHERE verified) AS verified FROM v GROUP BY 1),
+b AS (SELECT CAST(i + 1 AS INTEGER) AS rank,
+             date_trunc('second', (SELECT max(created_time) FROM v)) - to_seconds(20 - i) AS bucket
+      FROM range(0, 21) r(i))
+SELECT b.rank, b.bucket, epoch_ms(b.bucket) AS epoch_ms, coalesce(c.total, 0) AS total,
+       coalesce(c.verified, 0) AS verified
+FROM b LEFT JOIN c ON c.bucket = b.bucket
+"""
+
+_WINDOW_SQL = f"""
+WITH v AS ({_VERDICTS_SQL}), a AS (SELECT max(created_time) AS as_of FROM v)
+SELECT v.* FROM v, a
+WHERE NOT v.verified AND v.created_time >= date_trunc('minute', a.as_of) - INTERVAL 5 MINUTE
+  AND v.created_time <= a.as_of
+"""
+
+UNVERIFIED_BY_SENDER_SQL = f"SELECT from_id AS user_id, count(*) AS n FROM ({_WINDOW_SQL}) GROUP BY 1"
+
+UNVERIFIED_BY_RECEIVER_SQL = f"SELECT to_id AS user_id, count(*) AS n FROM ({_WINDOW_SQL}) GROUP BY 1"
+
+TOP_UNVERIFIED_SENDERS_SQL = f"""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY n DESC, user_id) AS INTEGER) AS rank, user_id, n
+               FROM ({UNVERIFIED_BY_SENDER_SQL})) WHERE rank <= 20
+"""
+
+TOP_UNVERIFIED_RECEIVERS_SQL = f"""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY n DESC, user_id) AS INTEGER) AS rank, user_id, n
+               FROM ({UNVERIFIED_BY_RECEIVER_SQL})) WHERE rank <= 20
+"""
+
+ROUTE_BY_VERDICT_SQL = f"""
+WITH v AS ({_VERDICTS_SQL}), d AS ({PARSE_LIVE_SQL})
+SELECT d.feed_partition, d.feed_offset, CASE WHEN v.verified THEN 'True' ELSE 'False' END AS topic, f.value
+FROM d JOIN v ON v.payment_id = d.payment_id
+JOIN live_feed f ON f.feed_partition = d.feed_partition AND f.feed_offset = d.feed_offset
+"""

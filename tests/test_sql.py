@@ -51,6 +51,18 @@ LIVE_JOBS = {
     "verify_payments": (LP.verify_payments, LP.VERIFY_PAYMENTS_SQL),
     "per_second_counts": (LP.per_second_counts, LP.PER_SECOND_COUNTS_SQL),
     "unverified_payments": (LP.unverified_payments, LP.UNVERIFIED_PAYMENTS_SQL),
+    "direct_connection": (LP.direct_connection, LP.DIRECT_CONNECTION_SQL),
+    "mutual_friend": (LP.mutual_friend, LP.MUTUAL_FRIEND_SQL),
+    "three_hop_connection": (LP.three_hop_connection, LP.THREE_HOP_CONNECTION_SQL),
+    "both_have_friends": (LP.both_have_friends, LP.BOTH_HAVE_FRIENDS_SQL),
+    "neighbour_overlap": (LP.neighbour_overlap, LP.NEIGHBOUR_OVERLAP_SQL),
+    "throughput_ingest_time": (LP.throughput_ingest_time, LP.THROUGHPUT_INGEST_TIME_SQL),
+    "throughput_series": (LP.throughput_series, LP.THROUGHPUT_SERIES_SQL),
+    "unverified_by_sender": (LP.unverified_by_sender, LP.UNVERIFIED_BY_SENDER_SQL),
+    "unverified_by_receiver": (LP.unverified_by_receiver, LP.UNVERIFIED_BY_RECEIVER_SQL),
+    "top_unverified_senders": (LP.top_unverified_senders, LP.TOP_UNVERIFIED_SENDERS_SQL),
+    "top_unverified_receivers": (LP.top_unverified_receivers, LP.TOP_UNVERIFIED_RECEIVERS_SQL),
+    "route_by_verdict": (LP.route_by_verdict, LP.ROUTE_BY_VERDICT_SQL),
 }
 
 
