@@ -216,25 +216,30 @@ _ID_SQL = """CASE
 
 _TRUE_SQL = "(json_type(t, '{path}') = 'BOOLEAN' AND json_extract_string(t, '{path}') = 'true')"
 
-PARSE_LIVE_SQL = f"""
+_FEED_FIELDS_SQL = f"""
 WITH r AS (SELECT feed_partition, feed_offset, ingest_time, try(decode(value)) AS t FROM live_feed),
-o AS (SELECT * FROM r WHERE json_valid(t) AND json_type(t) = 'OBJECT'),
-f AS (
-  SELECT feed_partition, feed_offset, ingest_time, t,
-         {_ID_SQL.format(path='$.payment_id')} AS payment_id,
-         {_ID_SQL.format(path='$.actor.id')} AS from_id,
-         {_ID_SQL.format(path='$.transactions[0].target.id')} AS to_id,
-         CASE WHEN json_type(t, '$.created_time') = 'VARCHAR'
-                   AND regexp_full_match(json_extract_string(t, '$.created_time'),
-                                         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
-              THEN try_strptime(json_extract_string(t, '$.created_time'), '%Y-%m-%dT%H:%M:%SZ') END AS ct,
-         json_exists(t, '$.message') AND json_exists(t, '$.actor.username') AND json_exists(t, '$.actor.picture')
-           AND json_exists(t, '$.actor.is_business') AND json_exists(t, '$.transactions[0].target.username')
-           AND json_exists(t, '$.transactions[0].target.picture')
-           AND json_exists(t, '$.transactions[0].target.is_business') AS keys_ok,
-         {_TRUE_SQL.format(path='$.actor.is_business')}
-           OR {_TRUE_SQL.format(path='$.transactions[0].target.is_business')} AS business
-  FROM o)
+o AS (SELECT * FROM r WHERE json_valid(t) AND json_type(t) = 'OBJECT')
+SELECT feed_partition, feed_offset, ingest_time, t,
+       {_ID_SQL.format(path='$.payment_id')} AS payment_id,
+       {_ID_SQL.format(path='$.actor.id')} AS from_id,
+       {_ID_SQL.format(path='$.transactions[0].target.id')} AS to_id,
+       CASE WHEN json_type(t, '$.created_time') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(t, '$.created_time'),
+                                       '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+            THEN try_strptime(json_extract_string(t, '$.created_time'), '%Y-%m-%dT%H:%M:%SZ') END AS ct,
+       json_exists(t, '$.message') AND json_exists(t, '$.actor.username') AND json_exists(t, '$.actor.picture')
+         AND json_exists(t, '$.actor.is_business') AND json_exists(t, '$.transactions[0].target.username')
+         AND json_exists(t, '$.transactions[0].target.picture')
+         AND json_exists(t, '$.transactions[0].target.is_business') AS keys_ok,
+       json_exists(t, '$.actor.is_business') AND json_exists(t, '$.transactions[0].target.is_business') AS flags_ok,
+       {_TRUE_SQL.format(path='$.actor.is_business')}
+         OR {_TRUE_SQL.format(path='$.transactions[0].target.is_business')} AS business
+FROM o
+"""
+
+_VALID_SQL = "payment_id IS NOT NULL AND from_id IS NOT NULL AND to_id IS NOT NULL AND ct IS NOT NULL AND keys_ok"
+
+PARSE_LIVE_SQL = f"""
 SELECT feed_partition, feed_offset, ingest_time, payment_id,
        from_id, json_extract_string(t, '$.actor.username') AS from_username,
        json_extract_string(t, '$.actor.picture') AS from_picture,
@@ -243,19 +248,29 @@ SELECT feed_partition, feed_offset, ingest_time, payment_id,
        ct AT TIME ZONE 'UTC' AS created_time,
        json_extract_string(t, '$.message') AS message,
        CAST(5 + (((payment_id % 71) + 71) % 71) * 37 % 71 AS INTEGER) AS amount
-FROM f
-WHERE payment_id IS NOT NULL AND from_id IS NOT NULL AND to_id IS NOT NULL AND ct IS NOT NULL
-  AND keys_ok AND NOT business
+FROM ({_FEED_FIELDS_SQL})
+WHERE {_VALID_SQL} AND NOT business
+"""
+
+PARSE_PARTIES_SQL = f"""
+SELECT feed_partition, feed_offset, from_id, to_id FROM ({_FEED_FIELDS_SQL})
+WHERE from_id IS NOT NULL AND to_id IS NOT NULL AND flags_ok AND NOT business
+"""
+
+REJECTED_FEED_RECORDS_SQL = f"""
+SELECT feed_partition, feed_offset, value FROM live_feed
+WHERE (feed_partition, feed_offset) NOT IN (
+  SELECT (feed_partition, feed_offset) FROM ({_FEED_FIELDS_SQL}) WHERE {_VALID_SQL})
 """
 
-_LIVE_PAYMENTS_SQL = f"""
+LIVE_PAYMENTS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY ingest_time, feed_partition, feed_offset) AS rn
   FROM ({PARSE_LIVE_SQL})) WHERE rn = 1
 """
 
-_VERDICTS_SQL = f"""
-WITH p AS ({_LIVE_PAYMENTS_SQL}),
+LIVE_VERDICTS_SQL = f"""
+WITH p AS ({LIVE_PAYMENTS_SQL}),
 g AS (SELECT id1 AS src, id2 AS dst FROM friend_store UNION SELECT id2, id1 FROM friend_store),
 q AS (SELECT DISTINCT from_id AS u, to_id AS v FROM p),
 h AS (
@@ -269,41 +284,41 @@ SELECT p.*, CAST(h.hops AS INTEGER) AS hops, h.hops IS NOT NULL AS verified
 FROM p JOIN h ON h.u = p.from_id AND h.v = p.to_id
 """
 
-VERIFY_PAYMENTS_SQL = f"SELECT payment_id, from_id, to_id, hops, verified FROM ({_VERDICTS_SQL})"
+VERIFY_PAYMENTS_SQL = f"SELECT payment_id, from_id, to_id, hops, verified FROM ({LIVE_VERDICTS_SQL})"
 
 PER_SECOND_COUNTS_SQL = f"""
 SELECT date_trunc('second', created_time) AS bucket, count(*) AS total, count(*) FILTER (WHERE verified) AS verified
-FROM ({_VERDICTS_SQL}) GROUP BY 1
+FROM ({LIVE_VERDICTS_SQL}) GROUP BY 1
 """
 
 UNVERIFIED_PAYMENTS_SQL = f"""
 SELECT payment_id, from_id, from_username, to_id, to_username, created_time, message, amount
-FROM ({_VERDICTS_SQL}) WHERE NOT verified
+FROM ({LIVE_VERDICTS_SQL}) WHERE NOT verified
 """
 
 _GRAPH_SQL = "SELECT id1 AS src, id2 AS dst FROM friend_store UNION SELECT id2, id1 FROM friend_store"
 
 DIRECT_CONNECTION_SQL = f"""
-WITH p AS ({_LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL})
+WITH p AS ({LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL})
 SELECT payment_id, EXISTS (SELECT 1 FROM g WHERE g.src = p.from_id AND g.dst = p.to_id) AS direct FROM p
 """
 
 MUTUAL_FRIEND_SQL = f"""
 SELECT payment_id, CASE WHEN hops <= 2 THEN hops END AS hops, coalesce(hops <= 2, false) AS verified
-FROM ({_VERDICTS_SQL})
+FROM ({LIVE_VERDICTS_SQL})
 """
 
-THREE_HOP_CONNECTION_SQL = f"SELECT payment_id, from_id, to_id FROM ({_VERDICTS_SQL}) WHERE hops = 3"
+THREE_HOP_CONNECTION_SQL = f"SELECT payment_id, from_id, to_id FROM ({LIVE_VERDICTS_SQL}) WHERE hops = 3"
 
 BOTH_HAVE_FRIENDS_SQL = f"""
-WITH p AS ({_LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL})
+WITH p AS ({LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL})
 SELECT payment_id, EXISTS (SELECT 1 FROM g WHERE g.src = p.from_id) AS from_has_friends,
        EXISTS (SELECT 1 FROM g WHERE g.src = p.to_id) AS to_has_friends
 FROM p
 """
 
 NEIGHBOUR_OVERLAP_SQL = f"""
-WITH p AS ({_LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL}),
+WITH p AS ({LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL}),
 q AS (SELECT DISTINCT from_id, to_id FROM p)
 SELECT from_id, to_id,
        (SELECT count(*) FROM g x JOIN g y ON x.dst = y.dst WHERE x.src = q.from_id AND y.src = q.to_id) AS common
@@ -312,11 +327,11 @@ FROM q
 
 THROUGHPUT_INGEST_TIME_SQL = f"""
 SELECT date_trunc('second', ingest_time) AS bucket, count(*) AS total, count(*) FILTER (WHERE verified) AS verified
-FROM ({_VERDICTS_SQL}) GROUP BY 1
+FROM ({LIVE_VERDICTS_SQL}) GROUP BY 1
 """
 
 THROUGHPUT_SERIES_SQL = f"""
-WITH v AS ({_VERDICTS_SQL}),
+WITH v AS ({LIVE_VERDICTS_SQL}),
 c AS (SELECT date_trunc('second', created_time) AS bucket, count(*) AS total,
              count(*) FILTER (WHERE verified) AS verified FROM v GROUP BY 1),
 b AS (SELECT CAST(i + 1 AS INTEGER) AS rank,
@@ -328,7 +343,7 @@ FROM b LEFT JOIN c ON c.bucket = b.bucket
 """
 
 _WINDOW_SQL = f"""
-WITH v AS ({_VERDICTS_SQL}), a AS (SELECT max(created_time) AS as_of FROM v)
+WITH v AS ({LIVE_VERDICTS_SQL}), a AS (SELECT max(created_time) AS as_of FROM v)
 SELECT v.* FROM v, a
 WHERE NOT v.verified AND v.created_time >= date_trunc('minute', a.as_of) - INTERVAL 5 MINUTE
   AND v.created_time <= a.as_of
@@ -349,7 +364,7 @@ SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY n DESC, user_id) AS INTEG
 """
 
 ROUTE_BY_VERDICT_SQL = f"""
-WITH v AS ({_VERDICTS_SQL}), d AS ({PARSE_LIVE_SQL})
+WITH v AS ({LIVE_VERDICTS_SQL}), d AS ({PARSE_LIVE_SQL})
 SELECT d.feed_partition, d.feed_offset, CASE WHEN v.verified THEN 'True' ELSE 'False' END AS topic, f.value
 FROM d JOIN v ON v.payment_id = d.payment_id
 JOIN live_feed f ON f.feed_partition = d.feed_partition AND f.feed_offset = d.feed_offset

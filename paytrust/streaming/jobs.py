@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paytrust.operators import graph as G
 from paytrust.operators import metrics as M
+from paytrust.plans import live as LP
 from paytrust.session import new_workspace
 from paytrust.sources import tables as TB
 from paytrust.streaming.flow import LiveFlow, feed_files
@@ -143,3 +144,53 @@ def live_suspects_monitor(spark: SparkSession, tables_dir: str, minutes: int = M
     )
     top = M.top_parties(counts, ["role"], k)
     return top.select("role", F.col("rank").cast("int").alias("rank"), "user_id", "n")
+
+
+# DuckDB SQL over the same tables, stating the final results of the streaming
+# jobs, which equal those of the batch jobs over the whole topic.
+STREAM_VERIFY_SQL = LP.VERIFY_PAYMENTS_SQL
+
+STREAM_THROUGHPUT_SQL = f"""
+SELECT bucket AS window_start, bucket + INTERVAL 1 SECOND AS window_end, total, verified
+FROM ({LP.PER_SECOND_COUNTS_SQL})
+"""
+
+METRICS_SINK_SQL = f"""
+WITH v AS ({LP.LIVE_VERDICTS_SQL})
+SELECT date_trunc('minute', created_time) AS minute, 'sender' AS role, from_id AS user_id, count(*) AS n
+FROM v WHERE NOT verified GROUP BY 1, 3
+UNION ALL
+SELECT date_trunc('minute', created_time) AS minute, 'receiver' AS role, to_id AS user_id, count(*) AS n
+FROM v WHERE NOT verified GROUP BY 1, 3
+"""
+
+STREAM_SENDER_MINUTES_SQL = f"SELECT minute, user_id, n FROM ({METRICS_SINK_SQL}) WHERE role = 'sender'"
+
+STREAM_RECEIVER_MINUTES_SQL = f"SELECT minute, user_id, n FROM ({METRICS_SINK_SQL}) WHERE role = 'receiver'"
+
+STREAM_SUSPECTS_SQL = f"""
+WITH m AS ({METRICS_SINK_SQL}),
+w AS (SELECT minute - to_minutes(i) AS window_start, role, user_id, n FROM m, range(0, 6) r(i)),
+s AS (SELECT window_start, role, user_id, CAST(sum(n) AS BIGINT) AS n FROM w GROUP BY 1, 2, 3),
+k AS (SELECT *, row_number() OVER (PARTITION BY window_start, role ORDER BY n DESC, user_id) AS rank FROM s)
+SELECT window_start, window_start + INTERVAL 6 MINUTE AS window_end, role, CAST(rank AS INTEGER) AS rank, user_id, n
+FROM k WHERE rank <= 20
+"""
+
+STREAM_DEDUP_SQL = f"""
+SELECT payment_id, feed_partition, feed_offset, ingest_time, deliveries FROM (
+  SELECT payment_id, feed_partition, feed_offset, ingest_time,
+         count(*) OVER (PARTITION BY payment_id) AS deliveries,
+         row_number() OVER (PARTITION BY payment_id ORDER BY ingest_time, feed_partition, feed_offset) AS rn
+  FROM ({LP.PARSE_LIVE_SQL})) WHERE rn = 1
+"""
+
+LIVE_LEDGER_STREAM_SQL = f"""
+SELECT payment_id, from_id, from_username, to_id, to_username, created_time, message, amount, verified
+FROM ({LP.LIVE_VERDICTS_SQL}) v
+WHERE NOT EXISTS (SELECT 1 FROM ledger_store s WHERE s.payment_id = v.payment_id)
+"""
+
+LEDGER_APPEND_VERIFIED_SQL = f"SELECT * FROM ({LIVE_LEDGER_STREAM_SQL}) WHERE verified"
+
+LEDGER_APPEND_UNVERIFIED_SQL = f"SELECT * FROM ({LIVE_LEDGER_STREAM_SQL}) WHERE NOT verified"

@@ -10,6 +10,7 @@ import pytest
 from paytrust.plans import history as HP
 from paytrust.plans import live as LP
 from paytrust.plans import views as VP
+from paytrust.streaming import jobs as SJ
 from tests.test_against_model import bag, norm
 
 TABLES = ["friend_store", "user_store", "ledger_store", "lookup_requests", "live_feed"]
@@ -63,6 +64,8 @@ LIVE_JOBS = {
     "top_unverified_senders": (LP.top_unverified_senders, LP.TOP_UNVERIFIED_SENDERS_SQL),
     "top_unverified_receivers": (LP.top_unverified_receivers, LP.TOP_UNVERIFIED_RECEIVERS_SQL),
     "route_by_verdict": (LP.route_by_verdict, LP.ROUTE_BY_VERDICT_SQL),
+    "parse_parties": (LP.parse_parties, LP.PARSE_PARTIES_SQL),
+    "rejected_feed_records": (LP.rejected_feed_records, LP.REJECTED_FEED_RECORDS_SQL),
 }
 
 
@@ -72,3 +75,25 @@ def test_live_job_equals_sql(spark, data_root, scale, name):
     tables = f"{data_root}/{scale}"
     job, sql = LIVE_JOBS[name]
     assert bag(job(spark, tables)) == duck(tables, sql)
+
+
+STREAM_JOBS = {
+    "stream_verify": (SJ.stream_verify, SJ.STREAM_VERIFY_SQL),
+    "stream_throughput": (SJ.stream_throughput, SJ.STREAM_THROUGHPUT_SQL),
+    "metrics_sink": (SJ.metrics_sink, SJ.METRICS_SINK_SQL),
+    "stream_sender_minutes": (SJ.stream_sender_minutes, SJ.STREAM_SENDER_MINUTES_SQL),
+    "stream_receiver_minutes": (SJ.stream_receiver_minutes, SJ.STREAM_RECEIVER_MINUTES_SQL),
+    "stream_suspects": (SJ.stream_suspects, SJ.STREAM_SUSPECTS_SQL),
+    "stream_dedup": (SJ.stream_dedup, SJ.STREAM_DEDUP_SQL),
+    "live_ledger_stream": (SJ.live_ledger_stream, SJ.LIVE_LEDGER_STREAM_SQL),
+    "ledger_append_verified": (SJ.ledger_append_verified, SJ.LEDGER_APPEND_VERIFIED_SQL),
+    "ledger_append_unverified": (SJ.ledger_append_unverified, SJ.LEDGER_APPEND_UNVERIFIED_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STREAM_JOBS))
+def test_stream_job_equals_sql(spark, data_root, scale, name):
+    tables = f"{data_root}/{scale}"
+    job, sql = STREAM_JOBS[name]
+    assert bag(job(spark, tables)) == duck(tables, sql)
