@@ -207,3 +207,89 @@ WITH g AS ({STORED_GRAPH_SQL})
 SELECT src AS user_id, list(dst ORDER BY dst) AS friends, CAST(count(*) AS INTEGER) AS n_friends
 FROM g GROUP BY src
 """
+
+_HISTORY_FIELDS_SQL = L.record_fields_sql(
+    "SELECT source_file, line_no, value AS t FROM payment_log WHERE source_file LIKE '2016%'",
+    "source_file, line_no",
+)
+
+PARSE_HISTORY_SQL = f"""
+SELECT source_file, line_no, payment_id,
+       from_id, json_extract_string(t, '$.actor.username') AS from_username,
+       json_extract_string(t, '$.actor.picture') AS from_picture,
+       to_id, json_extract_string(t, '$.transactions[0].target.username') AS to_username,
+       json_extract_string(t, '$.transactions[0].target.picture') AS to_picture,
+       ct AT TIME ZONE 'UTC' AS created_time,
+       substring(regexp_replace(json_extract_string(t, '$.message'), '[^\\x00-\\x7F]', '', 'g'), 1, 250) AS message,
+       CAST(5 + (((payment_id % 71) + 71) % 71) * 37 % 71 AS INTEGER) AS amount
+FROM ({_HISTORY_FIELDS_SQL})
+WHERE {L.VALID_RECORD_SQL} AND NOT business
+"""
+
+REJECTED_LINES_SQL = f"""
+SELECT source_file, line_no, value FROM payment_log
+WHERE source_file LIKE '2016%' AND (source_file, line_no) NOT IN (
+  SELECT (source_file, line_no) FROM ({_HISTORY_FIELDS_SQL}) WHERE {L.VALID_RECORD_SQL})
+"""
+
+_KEPT_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY created_time, source_file, line_no) AS rn
+  FROM ({PARSE_HISTORY_SQL})) WHERE rn = 1
+"""
+
+_FLAGGED_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY least(from_id, to_id), greatest(from_id, to_id)
+                             ORDER BY created_time, payment_id) > 1 AS repeat
+FROM ({_KEPT_SQL})
+"""
+
+FLAG_HISTORY_SQL = f"SELECT payment_id, from_id, to_id, created_time, repeat AS verified FROM ({_FLAGGED_SQL})"
+
+BUILD_EDGES_SQL = f"""
+WITH k AS ({_KEPT_SQL})
+SELECT from_id AS src, to_id AS dst FROM k UNION SELECT to_id AS src, from_id AS dst FROM k
+"""
+
+BUILD_USERS_SQL = f"""
+WITH k AS ({_KEPT_SQL}),
+s AS (SELECT from_id AS user_id, from_username AS name, created_time, payment_id, 0 AS side FROM k
+      UNION ALL SELECT to_id, to_username, created_time, payment_id, 1 FROM k)
+SELECT user_id, name FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_time, payment_id, side) AS rn FROM s)
+WHERE rn = 1
+"""
+
+NEW_USERS_SQL = f"""
+SELECT * FROM ({BUILD_USERS_SQL}) b WHERE NOT EXISTS (SELECT 1 FROM user_store u WHERE u.user_id = b.user_id)
+"""
+
+NEW_EDGES_SQL = f"""
+SELECT * FROM ({BUILD_EDGES_SQL}) e
+WHERE NOT EXISTS (SELECT 1 FROM friend_store f WHERE f.id1 = e.src AND f.id2 = e.dst)
+"""
+
+_LEDGER_COLUMNS_SQL = "payment_id, from_id, from_username, to_id, to_username, created_time, message, amount, verified"
+
+BACKFILL_HISTORY_SQL = f"SELECT {_LEDGER_COLUMNS_SQL} FROM (SELECT *, repeat AS verified FROM ({_FLAGGED_SQL}))"
+
+LEDGER_INSERT_IGNORE_SQL = f"""
+WITH g AS ({STORED_GRAPH_SQL})
+SELECT {_LEDGER_COLUMNS_SQL} FROM (
+  SELECT f.*, f.repeat OR EXISTS (SELECT 1 FROM g WHERE g.src = f.from_id AND g.dst = f.to_id) AS verified
+  FROM ({_FLAGGED_SQL}) f) x
+WHERE NOT EXISTS (SELECT 1 FROM ledger_store s WHERE s.payment_id = x.payment_id)
+"""
+
+INCREMENTAL_HISTORY_LOAD_SQL = f"""
+SELECT {_LEDGER_COLUMNS_SQL} FROM ledger_store
+UNION ALL
+SELECT * FROM ({LEDGER_INSERT_IGNORE_SQL})
+"""
+
+LOAD_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM payment_log WHERE source_file LIKE '2016%') AS lines_read,
+       (SELECT count(*) FROM ({PARSE_HISTORY_SQL})) AS valid_rows,
+       (SELECT count(*) FROM ({_FLAGGED_SQL})) AS ledger_rows,
+       (SELECT count(*) FROM ({_FLAGGED_SQL}) WHERE repeat) AS verified_rows
+"""

@@ -216,10 +216,13 @@ _ID_SQL = """CASE
 
 _TRUE_SQL = "(json_type(t, '{path}') = 'BOOLEAN' AND json_extract_string(t, '{path}') = 'true')"
 
-_FEED_FIELDS_SQL = f"""
-WITH r AS (SELECT feed_partition, feed_offset, ingest_time, try(decode(value)) AS t FROM live_feed),
+def record_fields_sql(source: str, keys: str) -> str:
+    """DuckDB SQL extracting the payment fields and validity flags of the
+    records ``t`` of ``source``, keeping the columns ``keys``."""
+    return f"""
+WITH r AS ({source}),
 o AS (SELECT * FROM r WHERE json_valid(t) AND json_type(t) = 'OBJECT')
-SELECT feed_partition, feed_offset, ingest_time, t,
+SELECT {keys}, t,
        {_ID_SQL.format(path='$.payment_id')} AS payment_id,
        {_ID_SQL.format(path='$.actor.id')} AS from_id,
        {_ID_SQL.format(path='$.transactions[0].target.id')} AS to_id,
@@ -237,7 +240,13 @@ SELECT feed_partition, feed_offset, ingest_time, t,
 FROM o
 """
 
-_VALID_SQL = "payment_id IS NOT NULL AND from_id IS NOT NULL AND to_id IS NOT NULL AND ct IS NOT NULL AND keys_ok"
+
+_FEED_FIELDS_SQL = record_fields_sql(
+    "SELECT feed_partition, feed_offset, ingest_time, try(decode(value)) AS t FROM live_feed",
+    "feed_partition, feed_offset, ingest_time",
+)
+
+VALID_RECORD_SQL = "payment_id IS NOT NULL AND from_id IS NOT NULL AND to_id IS NOT NULL AND ct IS NOT NULL AND keys_ok"
 
 PARSE_LIVE_SQL = f"""
 SELECT feed_partition, feed_offset, ingest_time, payment_id,
@@ -249,7 +258,7 @@ SELECT feed_partition, feed_offset, ingest_time, payment_id,
        json_extract_string(t, '$.message') AS message,
        CAST(5 + (((payment_id % 71) + 71) % 71) * 37 % 71 AS INTEGER) AS amount
 FROM ({_FEED_FIELDS_SQL})
-WHERE {_VALID_SQL} AND NOT business
+WHERE {VALID_RECORD_SQL} AND NOT business
 """
 
 PARSE_PARTIES_SQL = f"""
@@ -260,7 +269,7 @@ WHERE from_id IS NOT NULL AND to_id IS NOT NULL AND flags_ok AND NOT business
 REJECTED_FEED_RECORDS_SQL = f"""
 SELECT feed_partition, feed_offset, value FROM live_feed
 WHERE (feed_partition, feed_offset) NOT IN (
-  SELECT (feed_partition, feed_offset) FROM ({_FEED_FIELDS_SQL}) WHERE {_VALID_SQL})
+  SELECT (feed_partition, feed_offset) FROM ({_FEED_FIELDS_SQL}) WHERE {VALID_RECORD_SQL})
 """
 
 LIVE_PAYMENTS_SQL = f"""

@@ -13,7 +13,7 @@ from paytrust.plans import views as VP
 from paytrust.streaming import jobs as SJ
 from tests.test_against_model import bag, norm
 
-TABLES = ["friend_store", "user_store", "ledger_store", "lookup_requests", "live_feed"]
+TABLES = ["friend_store", "user_store", "ledger_store", "lookup_requests", "live_feed", "payment_log"]
 JOBS = {
     "stored_graph": HP.stored_graph,
     "neighbours": HP.neighbours,
@@ -97,3 +97,26 @@ def test_stream_job_equals_sql(spark, data_root, scale, name):
     tables = f"{data_root}/{scale}"
     job, sql = STREAM_JOBS[name]
     assert bag(job(spark, tables)) == duck(tables, sql)
+
+
+HISTORY_JOBS = {
+    "parse_history": (HP.parse_history, HP.PARSE_HISTORY_SQL),
+    "rejected_lines": (HP.rejected_lines, HP.REJECTED_LINES_SQL),
+    "flag_history": (HP.flag_history, HP.FLAG_HISTORY_SQL),
+    "build_edges": (HP.build_edges, HP.BUILD_EDGES_SQL),
+    "build_users": (HP.build_users, HP.BUILD_USERS_SQL),
+    "new_users": (HP.new_users, HP.NEW_USERS_SQL),
+    "new_edges": (HP.new_edges, HP.NEW_EDGES_SQL),
+    "backfill_history": (HP.backfill_history, HP.BACKFILL_HISTORY_SQL),
+    "ledger_insert_ignore": (HP.ledger_insert_ignore, HP.LEDGER_INSERT_IGNORE_SQL),
+    "incremental_history_load": (HP.incremental_history_load, HP.INCREMENTAL_HISTORY_LOAD_SQL),
+    "load_summary": (HP.load_summary, HP.LOAD_SUMMARY_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(HISTORY_JOBS))
+def test_history_job_equals_sql(spark, data_root, scale, name):
+    tables = f"{data_root}/{scale}"
+    job, sql = HISTORY_JOBS[name]
+    assert bag(job(spark, tables)) == duck(tables, sql)
