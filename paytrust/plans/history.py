@@ -293,3 +293,17 @@ SELECT (SELECT count(*) FROM payment_log WHERE source_file LIKE '2016%') AS line
        (SELECT count(*) FROM ({_FLAGGED_SQL})) AS ledger_rows,
        (SELECT count(*) FROM ({_FLAGGED_SQL}) WHERE repeat) AS verified_rows
 """
+
+_GROWN_VERDICTS_SQL = L.live_verdicts_sql(
+    f"SELECT * FROM ({STORED_GRAPH_SQL}) UNION SELECT * FROM ({BUILD_EDGES_SQL})"
+)
+
+HISTORY_THEN_LIVE_SQL = f"SELECT payment_id, from_id, to_id, hops, verified FROM ({_GROWN_VERDICTS_SQL})"
+
+FULL_LEDGER_SQL = f"""
+WITH i AS ({INCREMENTAL_HISTORY_LOAD_SQL})
+SELECT * FROM i
+UNION ALL
+SELECT {_LEDGER_COLUMNS_SQL} FROM ({_GROWN_VERDICTS_SQL}) v
+WHERE NOT EXISTS (SELECT 1 FROM i WHERE i.payment_id = v.payment_id)
+"""

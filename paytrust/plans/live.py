@@ -278,9 +278,12 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({PARSE_LIVE_SQL})) WHERE rn = 1
 """
 
-LIVE_VERDICTS_SQL = f"""
+def live_verdicts_sql(graph_sql: str) -> str:
+    """DuckDB SQL of the live payments with hops and verdicts against the
+    symmetric edge table ``graph_sql`` (columns src, dst)."""
+    return f"""
 WITH p AS ({LIVE_PAYMENTS_SQL}),
-g AS (SELECT id1 AS src, id2 AS dst FROM friend_store UNION SELECT id2, id1 FROM friend_store),
+g AS ({graph_sql}),
 q AS (SELECT DISTINCT from_id AS u, to_id AS v FROM p),
 h AS (
   SELECT u, v, CASE
@@ -293,6 +296,11 @@ SELECT p.*, CAST(h.hops AS INTEGER) AS hops, h.hops IS NOT NULL AS verified
 FROM p JOIN h ON h.u = p.from_id AND h.v = p.to_id
 """
 
+
+STORED_EDGES_SQL = "SELECT id1 AS src, id2 AS dst FROM friend_store UNION SELECT id2, id1 FROM friend_store"
+
+LIVE_VERDICTS_SQL = live_verdicts_sql(STORED_EDGES_SQL)
+
 VERIFY_PAYMENTS_SQL = f"SELECT payment_id, from_id, to_id, hops, verified FROM ({LIVE_VERDICTS_SQL})"
 
 PER_SECOND_COUNTS_SQL = f"""
@@ -305,7 +313,7 @@ SELECT payment_id, from_id, from_username, to_id, to_username, created_time, mes
 FROM ({LIVE_VERDICTS_SQL}) WHERE NOT verified
 """
 
-_GRAPH_SQL = "SELECT id1 AS src, id2 AS dst FROM friend_store UNION SELECT id2, id1 FROM friend_store"
+_GRAPH_SQL = STORED_EDGES_SQL
 
 DIRECT_CONNECTION_SQL = f"""
 WITH p AS ({LIVE_PAYMENTS_SQL}), g AS ({_GRAPH_SQL})
@@ -378,3 +386,10 @@ SELECT d.feed_partition, d.feed_offset, CASE WHEN v.verified THEN 'True' ELSE 'F
 FROM d JOIN v ON v.payment_id = d.payment_id
 JOIN live_feed f ON f.feed_partition = d.feed_partition AND f.feed_offset = d.feed_offset
 """
+
+VERDICT_MIX_PER_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', created_time) AS DATE) AS day, count(*) AS total,
+       count(*) FILTER (WHERE hops = 1) AS direct, count(*) FILTER (WHERE hops = 2) AS mutual,
+       count(*) FILTER (WHERE hops = 3) AS three_hop, count(*) FILTER (WHERE NOT verified) AS unverified
+FROM ({LIVE_VERDICTS_SQL}) GROUP BY 1
+"""

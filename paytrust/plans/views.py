@@ -198,9 +198,10 @@ UNION ALL
 SELECT to_id AS user_id, payment_id, 'received' AS role, created_time FROM ledger_store WHERE to_id <> from_id
 """
 
-_STATEMENT_ROWS_SQL = """
-WITH u AS (SELECT from_id AS user_id, * FROM ledger_store
-           UNION ALL SELECT to_id AS user_id, * FROM ledger_store WHERE to_id <> from_id)
+def _statement_rows_sql(ledger_sql: str) -> str:
+    return f"""
+WITH l AS ({ledger_sql}),
+u AS (SELECT from_id AS user_id, * FROM l UNION ALL SELECT to_id AS user_id, * FROM l WHERE to_id <> from_id)
 SELECT user_id,
        CAST(row_number() OVER (PARTITION BY user_id ORDER BY created_time DESC, payment_id DESC) AS INTEGER) AS rank,
        payment_id, created_time, from_username, to_username, message, amount,
@@ -208,6 +209,9 @@ SELECT user_id,
 FROM u
 """
 
+
+_STATEMENT_ROWS_SQL = _statement_rows_sql("SELECT * FROM ledger_store")
+
 PAYMENT_HISTORY_SQL = _STATEMENT_ROWS_SQL
 
 RECENT_PAYMENTS_SQL = f"SELECT * FROM ({_STATEMENT_ROWS_SQL}) WHERE rank <= 20"
@@ -242,3 +246,32 @@ ORACLE_SQL = {
     "transactions_pages": TRANSACTIONS_PAGES_SQL,
     "connections_pages": CONNECTIONS_PAGES_SQL,
 }
+
+FULL_RECENT_PAYMENTS_SQL = f"SELECT * FROM ({_statement_rows_sql(HP.FULL_LEDGER_SQL)}) WHERE rank <= 20"
+
+_REQUESTS_AT_SQL = """
+SELECT request_id, requested_at AS as_of
+FROM (SELECT DISTINCT ON (request_id) request_id, requested_at FROM lookup_requests WHERE page = '{page}')
+"""
+
+STATISTICS_PAGES_SQL = f"""
+WITH v AS ({L.LIVE_VERDICTS_SQL}),
+c AS (SELECT date_trunc('second', created_time) AS bucket, count(*) AS total,
+             count(*) FILTER (WHERE verified) AS verified FROM v GROUP BY 1),
+r AS ({_REQUESTS_AT_SQL.format(page='statistics')}),
+b AS (SELECT r.request_id, date_trunc('second', r.as_of) - to_seconds(20 - i) AS bucket FROM r, range(0, 21) s(i))
+SELECT b.request_id, b.bucket, epoch_ms(b.bucket) AS epoch_ms, coalesce(c.total, 0) AS total,
+       coalesce(c.verified, 0) AS verified
+FROM b LEFT JOIN c ON c.bucket = b.bucket
+"""
+
+FRAUD_PAGES_SQL = f"""
+WITH v AS (SELECT * FROM ({L.LIVE_VERDICTS_SQL}) WHERE NOT verified),
+r AS ({_REQUESTS_AT_SQL.format(page='potential_fraud')}),
+w AS (SELECT r.request_id, v.from_id, v.to_id FROM r JOIN v
+      ON v.created_time >= date_trunc('minute', r.as_of) - INTERVAL 5 MINUTE AND v.created_time <= r.as_of),
+c AS (SELECT request_id, 'sender' AS role, from_id AS user_id, count(*) AS n FROM w GROUP BY 1, 3
+      UNION ALL SELECT request_id, 'receiver' AS role, to_id AS user_id, count(*) AS n FROM w GROUP BY 1, 3),
+k AS (SELECT *, row_number() OVER (PARTITION BY request_id, role ORDER BY n DESC, user_id) AS rank FROM c)
+SELECT request_id, role, CAST(rank AS INTEGER) AS rank, user_id, n FROM k WHERE rank <= 20
+"""

@@ -111,6 +111,12 @@ HISTORY_JOBS = {
     "ledger_insert_ignore": (HP.ledger_insert_ignore, HP.LEDGER_INSERT_IGNORE_SQL),
     "incremental_history_load": (HP.incremental_history_load, HP.INCREMENTAL_HISTORY_LOAD_SQL),
     "load_summary": (HP.load_summary, HP.LOAD_SUMMARY_SQL),
+    "history_then_live": (HP.history_then_live, HP.HISTORY_THEN_LIVE_SQL),
+    "full_ledger": (HP.full_ledger, HP.FULL_LEDGER_SQL),
+    "full_recent_payments": (VP.full_recent_payments, VP.FULL_RECENT_PAYMENTS_SQL),
+    "statistics_pages": (VP.statistics_pages, VP.STATISTICS_PAGES_SQL),
+    "fraud_pages": (VP.fraud_pages, VP.FRAUD_PAGES_SQL),
+    "verdict_mix_per_day": (LP.verdict_mix_per_day, LP.VERDICT_MIX_PER_DAY_SQL),
 }
 
 
