@@ -1,0 +1 @@
+from tests.conftest import data_root, scratch, spark  # noqa: F401
