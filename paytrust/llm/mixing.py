@@ -74,3 +74,15 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
         F.greatest(F.lit(0), F.least(F.col("size"), budget - F.lit(e) * F.col("source_size") - position)) for e in range(epochs)
     ]
     return rows.select("doc_id", "source", "size", "source_size", "target", sum(taken[1:], taken[0]).cast("long").alias("taken"))
+
+
+def apply(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, epochs: int = 2) -> DataFrame:
+    """The documents of the mix, with their columns: each as often as `mix` takes it in full or by at least half.
+
+    Documents are whole here, so the one on which a source's budget ends is
+    rounded.  A document without words is dropped.
+    """
+    counts = mix(documents, weights, share, epochs).where("taken > 0").select(F.col("doc_id").alias("mix_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("mix_times"))
+    counts = counts.where("mix_times > 0").groupBy("mix_id").agg(F.max("mix_times").alias("mix_times"))
+    chosen = documents.join(counts, documents.doc_id == counts.mix_id)
+    return chosen.withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), "mix_times"))).select(*documents.columns)

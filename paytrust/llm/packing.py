@@ -8,6 +8,7 @@ still open are merged, which leaves at most one sequence per task with padding.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -88,34 +89,70 @@ class Windows:
         self.done += [piece for kept in moving.values() for piece in kept]
 
 
-@cache
-def encoder(path: str) -> Known:
-    """The tokenizer, read once per Python worker; special strings in a text are ordinary text."""
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+class Encoder:
+    """Ids of distinct stretches, kept one after another in one array.
 
-    def encode(distinct: list[bytes]) -> np.ndarray:
-        found = np.empty(len(distinct), object)
-        for i, e in enumerate(tokenizer.encode_batch_fast([s.decode() for s in distinct], add_special_tokens=False)):
-            found[i] = np.array(e.ids, "<u4")
-        return found
+    Stretches are joined before they are tokenized, as each call costs more
+    than the work in it.  A byte-level token stands for a fixed number of
+    bytes, which gives back each stretch's own ids.  Special strings in a text
+    are ordinary text.
+    """
 
-    return Known(encode)
+    JOINED = 256
+    MOST_IDS = 1 << 23
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.width = np.fromiter(map(len, names), np.int64, len(names))  # one letter for each byte
+        self.known = Known(self.encode)
+        self.ids, self.used = np.zeros(1 << 20, "<u4"), 0
+
+    def encode(self, distinct: list[bytes]) -> np.ndarray:
+        """Append the ids of new stretches; returns where each begins and how many it has, in one number."""
+        # Only a stretch that begins with a space and ends with a letter or the like keeps its tokens beside others.
+        safe = np.fromiter((s[:1] == b" " and (33 <= s[-1] < 127 or s[-1] > 127 and 0xC3 <= s[-2] < 0xE0) for s in distinct), bool, len(distinct))
+        order = np.append(np.flatnonzero(safe), np.flatnonzero(~safe))
+        joined = [b"".join(distinct[i] for i in order[a : min(a + self.JOINED, safe.sum())]) for a in range(0, safe.sum(), self.JOINED)]
+        parts = [s.decode() for s in joined + [distinct[i] for i in order[safe.sum() :]]]
+        found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        ids = np.concatenate(found)
+        ends = np.cumsum(np.fromiter((len(distinct[i]) for i in order), np.int64, len(order)))
+        last = np.searchsorted(np.cumsum(self.width[ids]), ends) + 1
+        first = np.append(0, last[:-1])
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.append(self.ids[: self.used], np.zeros(self.used + len(ids), "<u4"))
+        self.ids[self.used : self.used + len(ids)] = ids
+        places = np.empty(len(distinct), np.int64)
+        places[order] = (first + self.used) << 28 | (last - first)
+        self.used += len(ids)
+        return places
+
+    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by id 0, and each text's first (one entry more than texts)."""
+        if self.used > self.MOST_IDS:
+            self.known.seen, self.known.values, self.used = {}, self.known.values[:0], 0
+        coded, first = stretches(texts)
+        places = self.known(coded.dictionary.to_pylist())[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.int64)
+        # The end of a text is one more stretch, of a single id.
+        size = np.insert(places & ((1 << 28) - 1), first[1:], 1)
+        begin = np.insert(places >> 28, first[1:], -1)
+        at = np.append(0, np.cumsum(size))
+        source = np.arange(at[-1]) + np.repeat(begin - at[:-1], size)
+        ids = self.ids[source]
+        ends = at[first[1:] + np.arange(1, len(first))]
+        ids[ends - 1] = 0
+        return ids, np.append(0, ends)
 
 
-def token_ids(texts: Texts, path: str) -> Iterator[np.ndarray]:
-    """Each text's ids, followed by id 0 as the end of the document."""
-    coded, first = stretches(texts)
-    distinct = encoder(path)(coded.dictionary.to_pylist())
-    codes = coded.indices.to_numpy()
-    end = np.zeros(1, "<u4")
-    for a, b in zip(first[:-1], first[1:], strict=True):
-        yield np.concatenate([*distinct[codes[a:b]], end])
+@cache
+def encoder(path: str) -> Encoder:
+    """The tokenizer, read once per Python worker."""
+    return Encoder(path)
 
 
 def pack(documents: DataFrame, folder: str | None = None, vocabulary: str = "byte_bpe_50k.json", size: int = 1024, open_windows: int = 64) -> DataFrame:
@@ -134,8 +171,9 @@ def pack(documents: DataFrame, folder: str | None = None, vocabulary: str = "byt
         kept: list[tuple] = []
         for batch in batches:
             for rows, texts in pieces(batch, "text"):
-                for doc, ids in zip(rows.column("doc_id").to_pylist(), token_ids(texts, path), strict=True):
-                    windows.add(doc, ids)
+                ids, first = encoder(path)(texts)
+                for doc, a, b in zip(rows.column("doc_id").to_pylist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
+                    windows.add(doc, ids[a:b])
                 # Pieces of open windows wait, as merging may still move them.
                 still = {sequence for _, sequence in windows.free}
                 kept = [p for p in windows.done if p[5] in still]

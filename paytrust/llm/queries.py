@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paytrust.llm import mixing, packing, quality_model, quality_rules, token_counts
+from paytrust.llm import mixing, ngram_join, packing, personal_data, quality_model, quality_rules, token_counts
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,14 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into a mix of sources by weight."""
     return mixing.mix(table(spark, sf_dir, "documents")).drop("source")
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return ngram_join.join(table(spark, sf_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    documents = table(spark, sf_dir, "documents")
+    return personal_data.find(documents, personal_data.train(documents))
