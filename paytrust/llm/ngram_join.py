@@ -6,7 +6,7 @@ their rarest n-grams.  The boundary lies where enumerating subsets starts to
 cost more than reading lists.
 
 Groups of thousands of near copies would give millions of pairs.  So a first
-pass compares only neighbours within each list and groups what is linked; a
+pass compares each set with two sets of its lists and groups what is linked; a
 second pass compares everything that shares a list but is still in different
 groups.  No link between two groups is lost, and no group is spelled out.
 """
@@ -197,7 +197,9 @@ def join(documents: DataFrame) -> DataFrame:
         lambda batches: (make(texts) for batch in batches for _, texts in pieces(batch, "text")), "list long, set_id long, n int, place int"
     )
     in_list = Window.partitionBy("list").orderBy("n", "set_id")
+    so_far = in_list.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = {f"{c}_before": F.lag(c).over(in_list) for c in ("set_id", "n", "place")}
+    before |= {f"{c}_first": F.first(c).over(so_far) for c in ("set_id", "n", "place")}
     rows = listed.withColumns(before | {"set_id_after": F.lead("set_id").over(in_list)})
     rows = rows.where("set_id != set_id_before or set_id != set_id_after")
     rows.write.parquet(f"{folder}/lists")
@@ -211,8 +213,14 @@ def join(documents: DataFrame) -> DataFrame:
     held.dropDuplicates(["set_id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
-    near = rows.where("set_id != set_id_before").where(possible("n_before", "place_before", "n", "place"))
-    near = near.select(F.least("set_id", "set_id_before").alias("a"), F.greatest("set_id", "set_id_before").alias("b")).distinct()
+    # Each set is compared with the set that most often comes first in its lists, and with the one most often just before it.
+    near = None
+    for side in ("first", "before"):
+        met = rows.where(f"set_id != set_id_{side}").where(possible(f"n_{side}", f"place_{side}", "n", "place"))
+        met = met.groupBy("set_id", F.col(f"set_id_{side}").alias("other")).count()
+        met = met.groupBy("set_id").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
+        near = met if near is None else near.union(met)
+    near = materialize(near.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
     links = materialize(verified(near, texts))
     groups = materialize(components(links))
 
