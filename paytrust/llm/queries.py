@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paytrust.llm import mixing, ngram_join, packing, personal_data, quality_model, quality_rules, token_counts
+from paytrust.llm import language_model, mixing, ngram_join, packing, personal_data, quality_model, quality_rules, token_counts
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     documents = table(spark, sf_dir, "documents")
     return personal_data.find(documents, personal_data.train(documents))
+
+
+def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is by a model of the corpus; one in seven documents is held out of it."""
+    scored = language_model.score(table(spark, sf_dir, "documents"), bucket(7) != 2)
+    return scored.withColumn("held_out", bucket(7) == 2)
