@@ -117,15 +117,15 @@ def learn(bucket: np.ndarray, pair: np.ndarray, word: np.ndarray, n: np.ndarray,
     return weights
 
 
-def over_blocks(make: Callable[[dict, Grams], Iterator[pa.RecordBatch]]) -> Callable:
-    """Runs `make` on each block's row and n-grams."""
+def over_blocks(make: Callable[[dict, Grams], Iterator[pa.RecordBatch]], count: Callable = grams) -> Callable:
+    """Runs `make` on each block's row and what `count` finds in its texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 buf = np.frombuffer(zstandard.decompress(row["texts"]), np.uint8)
-                yield from make(row, grams(Texts(buf, unpacked(row["offsets"])), np.array(row["learned"], bool)))
+                yield from make(row, count(Texts(buf, unpacked(row["offsets"])), np.array(row["learned"], bool)))
 
     return run
 
@@ -147,8 +147,8 @@ def blocks(documents: DataFrame, learned: F.Column) -> DataFrame:
     return rows.mapInArrow(run, "block long, doc_id array<long>, learned array<boolean>, offsets binary, texts binary, n_bytes long")
 
 
-def answers(rows: DataFrame, bits: int) -> DataFrame:
-    """For each block and hash range, the corpus counts of the n-grams that the block has there."""
+def answers(rows: DataFrame, bits: int, count: Callable[[Texts, np.ndarray], Grams] = grams) -> DataFrame:
+    """For each block and hash range, the corpus counts of the distinct hashes that `count` finds in the block."""
 
     def ask(row: dict, g: Grams) -> Iterator[pa.RecordBatch]:
         border = np.searchsorted(g.distinct, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
@@ -172,10 +172,26 @@ def answers(rows: DataFrame, bits: int) -> DataFrame:
             "tokens": pa.array([s[0] for s in sums], pa.int64()), "words": pa.array([s[1] for s in sums], pa.int64()),
         })
 
-    asked = rows.mapInArrow(over_blocks(ask), "part int, block long, grams binary, counts binary")
+    asked = rows.mapInArrow(over_blocks(ask, count), "part int, block long, grams binary, counts binary")
     return asked.groupBy("part").applyInArrow(add, "part int, block long, found binary, tokens long, words long")
 
 
+def range_bits(rows: DataFrame) -> int:
+    """How many leading bits of a hash name its range, so that ranges keep their size as the corpus grows."""
+    return max(4, int(np.ceil(np.log2(1 + (rows.agg(F.sum("n_bytes")).first()[0] or 0) / RANGE_BYTES))))
+
+
+def with_answers(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """Each block with its answers from all ranges, in order, as column `name`."""
+    own = found.groupBy(F.col("block").alias("own_block")).agg(F.sort_array(F.collect_list(F.struct("part", "found"))).alias(name))
+    return rows.join(own, rows.block == own.own_block, "left").drop("own_block")
+
+
+def joined(found: list[dict] | None) -> np.ndarray:
+    """A block's answers as one array."""
+    return np.concatenate([np.zeros(0, np.int64), *(unpacked(x["found"]) for x in found or [])])
+
+
 def score(documents: DataFrame, learned: F.Column) -> DataFrame:
     """Score every whole text by a model of the documents for which `learned` holds.
 
@@ -188,21 +204,16 @@ def score(documents: DataFrame, learned: F.Column) -> DataFrame:
     folder = new_workspace(spark, "language-model")
     blocks(documents, learned).write.parquet(f"{folder}/blocks")
     rows = spark.read.parquet(f"{folder}/blocks")
-    size = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    answers(rows, max(4, int(np.ceil(np.log2(1 + size / RANGE_BYTES))))).write.parquet(f"{folder}/counts")
+    answers(rows, range_bits(rows)).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     totals = counts.agg(F.sum("tokens"), F.sum("words")).first()
     model = Model(totals[0] or 0, totals[1] or 0, np.full((BUCKETS, 3), 1 / 3))
 
-    own = counts.groupBy(F.col("block").alias("own_block")).agg(F.sort_array(F.collect_list(F.struct("part", "found"))).alias("found"))
-    ready = rows.join(own, rows.block == own.own_block).drop("own_block")
-
-    def corpus_counts(row: dict) -> np.ndarray:
-        return np.concatenate([unpacked(x["found"]) for x in row["found"]])
+    ready = with_answers(rows, counts, "found")
 
     def gather(row: dict, g: Grams) -> Iterator[pa.RecordBatch]:
         used = np.repeat(np.array(row["learned"], bool), np.diff(g.first))
-        bucket, pair, word = (x[used] for x in model.shares(g, corpus_counts(row), 1))
+        bucket, pair, word = (x[used] for x in model.shares(g, joined(row["found"]), 1))
         with np.errstate(divide="ignore"):
             steps = [np.minimum(STEPS - 1, np.round(-4 * np.log2(x))).astype(np.int64) for x in (pair, word)]
         code, n = np.unique((bucket * STEPS + steps[0]) * STEPS + steps[1], return_counts=True)
@@ -215,7 +226,7 @@ def score(documents: DataFrame, learned: F.Column) -> DataFrame:
     model.weights = learn(code // STEPS**2, pair, word, held["n"].to_numpy(), model.words)
 
     def scored(row: dict, g: Grams) -> Iterator[pa.RecordBatch]:
-        made = {"doc_id": pa.array(row["doc_id"], pa.int64())} | model.scores(g, corpus_counts(row))
+        made = {"doc_id": pa.array(row["doc_id"], pa.int64())} | model.scores(g, joined(row["found"]))
         yield pa.RecordBatch.from_pydict({k: pa.array(v) if k != "doc_id" else v for k, v in made.items()})
 
     return ready.mapInArrow(over_blocks(scored), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

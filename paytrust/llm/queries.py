@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paytrust.llm import language_model, mixing, ngram_join, packing, personal_data, quality_model, quality_rules, token_counts
+from paytrust.llm import language_model, mixing, ngram_join, packing, personal_data, quality_model, quality_rules, repeats, token_counts
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,9 @@ def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is by a model of the corpus; one in seven documents is held out of it."""
     scored = language_model.score(table(spark, sf_dir, "documents"), bucket(7) != 2)
     return scored.withColumn("held_out", bucket(7) == 2)
+
+
+def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the rest."""
+    rows = repeats.remove_repeats(table(spark, sf_dir, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
