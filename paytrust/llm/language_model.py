@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, functions as F
 from paytrust.llm.texts import LOWER_CODES, STEP, Texts, mix, pieces
 from paytrust.session import new_workspace
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Text bytes for each range of hashes; a range is summed in memory.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 BUCKETS = 32
 #: Probabilities are gathered by steps of a quarter of a power of two, 160 of them; the last stands for zero.

@@ -41,7 +41,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of STEP and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
         for i, base in enumerate((STEP, pow(STEP, -1, 2**64))):
-            p = np.full(max(n, 2 * CHUNK_BYTES), base, np.uint64)
+            p = np.full(max(n, CHUNK_BYTES + (1 << 17)), base, np.uint64)
             p[0] = 1
             _powers[i] = np.cumprod(p, dtype=np.uint64)
     return _powers[0][:n], _powers[1][:n]
