@@ -6,7 +6,7 @@ their rarest n-grams.  The boundary lies where enumerating subsets starts to
 cost more than reading lists.
 
 Groups of thousands of near copies would give millions of pairs.  So a first
-pass compares each set with two sets of its lists and groups what is linked; a
+pass compares each set with a few sets of its lists and groups what is linked; a
 second pass compares everything that shares a list but is still in different
 groups.  No link between two groups is lost, and no group is spelled out.
 """
@@ -31,6 +31,8 @@ SHARE = 80
 #: How many of the most frequent n-grams are ranked by frequency, and the least count within a task; both only affect speed.
 RANKED = 1 << 18
 LEAST = 4
+#: With how many others each set is compared in the first pass.
+MET = 4
 
 
 def overlap(n: int | np.ndarray, m: int | np.ndarray) -> int | np.ndarray:
@@ -153,10 +155,10 @@ def listings(ranked: tuple[np.ndarray, np.ndarray], light: int) -> Callable[[Tex
 
 
 def possible(n: str, place: str, m: str, other: str) -> F.Column:
-    """Whether sets of n <= m members that share the members at these places can overlap enough."""
+    """Whether sets of n and m members that share the members at these places can overlap enough."""
     needed = F.ceil(F.lit(SHARE) * (F.col(n) + F.col(m)) / (100 + SHARE))
     rest = F.least(F.col(n) - F.col(place), F.col(m) - F.col(other))
-    return (100 * F.col(n) >= SHARE * F.col(m)) & ((F.col(place) < 0) | (rest >= needed))
+    return (100 * F.least(n, m) >= SHARE * F.greatest(n, m)) & ((F.col(place) < 0) | (rest >= needed))
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -196,10 +198,8 @@ def join(documents: DataFrame) -> DataFrame:
     listed = documents.select("text").mapInArrow(
         lambda batches: (make(texts) for batch in batches for _, texts in pieces(batch, "text")), "list long, set_id long, n int, place int"
     )
-    in_list = Window.partitionBy("list").orderBy("n", "set_id")
-    so_far = in_list.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_list = Window.partitionBy("list").orderBy(F.xxhash64("list", "set_id"), "set_id")
     before = {f"{c}_before": F.lag(c).over(in_list) for c in ("set_id", "n", "place")}
-    before |= {f"{c}_first": F.first(c).over(so_far) for c in ("set_id", "n", "place")}
     rows = listed.withColumns(before | {"set_id_after": F.lead("set_id").over(in_list)})
     rows = rows.where("set_id != set_id_before or set_id != set_id_after")
     rows.write.parquet(f"{folder}/lists")
@@ -213,13 +213,11 @@ def join(documents: DataFrame) -> DataFrame:
     held.dropDuplicates(["set_id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
-    # Each set is compared with the set that most often comes first in its lists, and with the one most often just before it.
-    near = None
-    for side in ("first", "before"):
-        met = rows.where(f"set_id != set_id_{side}").where(possible(f"n_{side}", f"place_{side}", "n", "place"))
-        met = met.groupBy("set_id", F.col(f"set_id_{side}").alias("other")).count()
-        met = met.groupBy("set_id").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
-        near = met if near is None else near.union(met)
+    # Every list has its own random order, so a set meets others in each; it is compared with those it meets most.
+    met = rows.where("set_id != set_id_before").where(possible("n_before", "place_before", "n", "place"))
+    met = met.groupBy("set_id", F.col("set_id_before").alias("other")).count()
+    most = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "other"))
+    near = met.withColumn("order", most).where(F.col("order") <= MET)
     near = materialize(near.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
     links = materialize(verified(near, texts))
     groups = materialize(components(links))
@@ -228,9 +226,8 @@ def join(documents: DataFrame) -> DataFrame:
     mixed = lists.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("list")
     lists = lists.join(mixed, "list").distinct()
     x, y = (lists.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "place", "group")]) for side in "xy")
-    ordered = (F.col("x_n") < F.col("y_n")) | (F.col("x_n") == F.col("y_n")) & (F.col("x_set_id") < F.col("y_set_id"))
-    far = x.join(y, "list").where(ordered & (F.col("x_group") != F.col("y_group")) & possible("x_n", "x_place", "y_n", "y_place"))
-    far = far.select(F.least("x_set_id", "y_set_id").alias("a"), F.greatest("x_set_id", "y_set_id").alias("b")).distinct()
+    far = x.join(y, "list").where((F.col("x_set_id") < F.col("y_set_id")) & (F.col("x_group") != F.col("y_group")) & possible("x_n", "x_place", "y_n", "y_place"))
+    far = far.select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct()
     more = verified(far.join(near, ["a", "b"], "left_anti"), texts)
     groups = components(links.union(more))
 

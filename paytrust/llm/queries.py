@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paytrust.llm import language_model, mixing, ngram_join, packing, personal_data, quality_model, quality_rules, repeats, token_counts
+from paytrust.llm import language_model, mixing, ngram_join, packing, personal_data, quality_model, quality_rules, repeats, token_counts, near_vectors as vector_graph
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,9 @@ def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of the rest."""
     rows = repeats.remove_repeats(table(spark, sf_dir, "documents"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of near-identical embeddings."""
+    rows = vector_graph.link(table(spark, sf_dir, "embeddings"))
+    return rows.withColumn("kept", F.col("vec_id") == F.col("component_id"))
