@@ -33,6 +33,7 @@ RANKED = 1 << 18
 LEAST = 4
 #: With how many others each set is compared in the first pass.
 MET = 4
+MARKS = 512
 
 
 def overlap(n: int | np.ndarray, m: int | np.ndarray) -> int | np.ndarray:
@@ -62,10 +63,20 @@ def identity(members: np.ndarray) -> int:
 
 
 def identities(texts: Texts) -> dict[str, np.ndarray]:
-    """Size and hash of each text's set."""
-    found = [(len(s), identity(s)) for s in sets(texts)]
-    size, name = np.array(found, np.int64).reshape(-1, 2).T
-    return {"n_shingles": size, "set_id": name}
+    """Size, hash and marks of each text's set."""
+    found = [(len(s), identity(s), marks(s)) for s in sets(texts)]
+    return {"n_shingles": [f[0] for f in found], "set_id": [f[1] for f in found], "marks": pa.array([f[2] for f in found], pa.list_(pa.int64()))}
+
+
+def marks(members: np.ndarray) -> np.ndarray:
+    """For each of MARKS hash values, whether an odd number of members has it, as bits of 64-bit numbers."""
+    return np.packbits(np.bincount((members % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1 > 0).view(np.int64)
+
+
+def alike(n: str, marked: str, m: str, other: str) -> F.Column:
+    """Whether two sets may still link by their marks, which differ in no more places than the sets have different members."""
+    differ = sum((F.bit_count(F.col(marked)[i].bitwiseXOR(F.col(other)[i])) for i in range(1, MARKS // 64)), F.bit_count(F.col(marked)[0].bitwiseXOR(F.col(other)[0])))
+    return differ <= F.col(n) + F.col(m) - 2 * F.ceil(F.lit(SHARE) * (F.col(n) + F.col(m)) / (100 + SHARE))
 
 
 def frequent(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +200,7 @@ def join(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     folder = new_workspace(spark, "ngram-join")
-    named = materialize(map_texts(documents.select("doc_id", "text"), identities, "n_shingles long, set_id long"))
+    named = materialize(map_texts(documents.select("doc_id", "text"), identities, "n_shingles long, set_id long, marks array<long>"))
     ranked = frequent(documents)
     # The mean length of the list that an n-gram is in, over the n-grams that repeat.
     light = boundary(float((ranked[1] ** 2).sum() / max(1, ranked[1].sum())) ** 0.5)
@@ -207,7 +218,7 @@ def join(documents: DataFrame) -> DataFrame:
 
     # One text stands for all copies of a set.
     shared = rows.select("set_id").distinct()
-    first = named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    first = materialize(named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("marks").alias("marks"), F.first("n_shingles").alias("size")))
     chosen = first.join(shared, "set_id")
     held = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("first_id")).select("set_id", "text")
     held.dropDuplicates(["set_id"]).write.parquet(f"{folder}/texts")
@@ -216,6 +227,8 @@ def join(documents: DataFrame) -> DataFrame:
     # Every list has its own random order, so a set meets others in each; it is compared with those it meets most.
     met = rows.where("set_id != set_id_before").where(possible("n_before", "place_before", "n", "place"))
     met = met.groupBy("set_id", F.col("set_id_before").alias("other")).count()
+    marked = first.select(F.col("set_id").alias("other"), F.col("marks").alias("other_marks"), F.col("size").alias("other_size"))
+    met = met.join(first, "set_id").join(marked, "other").where(alike("size", "marks", "other_size", "other_marks"))
     most = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "other"))
     near = met.withColumn("order", most).where(F.col("order") <= MET)
     near = materialize(near.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
@@ -224,9 +237,9 @@ def join(documents: DataFrame) -> DataFrame:
 
     lists = rows.join(groups, rows.set_id == groups.id, "left").select("list", "set_id", "n", "place", F.coalesce("component_id", "set_id").alias("group"))
     mixed = lists.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("list")
-    lists = lists.join(mixed, "list").distinct()
-    x, y = (lists.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "place", "group")]) for side in "xy")
-    far = x.join(y, "list").where((F.col("x_set_id") < F.col("y_set_id")) & (F.col("x_group") != F.col("y_group")) & possible("x_n", "x_place", "y_n", "y_place"))
+    lists = lists.join(mixed, "list").distinct().join(first.select("set_id", "marks"), "set_id")
+    x, y = (lists.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "place", "group", "marks")]) for side in "xy")
+    far = x.join(y, "list").where((F.col("x_set_id") < F.col("y_set_id")) & (F.col("x_group") != F.col("y_group")) & possible("x_n", "x_place", "y_n", "y_place") & alike("x_n", "x_marks", "y_n", "y_marks"))
     far = far.select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct()
     more = verified(far.join(near, ["a", "b"], "left_anti"), texts)
     groups = components(links.union(more))
@@ -234,7 +247,7 @@ def join(documents: DataFrame) -> DataFrame:
     # A group is named after its smallest document.
     grouped = first.join(groups, first.set_id == groups.id).select("set_id", "first_id", "component_id")
     names = materialize(grouped.groupBy("component_id").agg(F.min("first_id").alias("name")).join(grouped, "component_id").select("set_id", "name"))
-    own = first.join(names, "set_id", "left").select("set_id", F.coalesce("name", "first_id").alias("name"))
+    own = first.select("set_id", "first_id").join(names, "set_id", "left").select("set_id", F.coalesce("name", "first_id").alias("name"))
     found = named.join(materialize(own), "set_id")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("name"))
     return found.select("doc_id", "n_shingles", alone.alias("component_id"))
