@@ -30,6 +30,8 @@ ANCHOR = 8
 REACH = WINDOW - GROUP
 #: Places in a block take so many bits beside the hash when anchors are chosen.
 PLACE_BITS = 24
+#: A shard's index takes more memory than its counts, so there are four shards for each range of counts.
+FINER = 2
 
 
 class WaveletTree:
@@ -187,7 +189,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     known = with_answers(rows, spark.read.parquet(f"{folder}/anchors"), "anchors")
 
     def send(row: dict, p: Passages) -> Iterator[pa.RecordBatch]:
-        sent, part, _, _ = shared(p, joined(row["anchors"]), bits)
+        sent, part, _, _ = shared(p, joined(row["anchors"]), bits + FINER)
         parts, at = np.unique(part, return_index=True)
         each = [x for x in np.split(sent, at[1:]) if len(x)]
         yield pa.RecordBatch.from_arrays([
@@ -208,7 +210,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     known = with_answers(known, spark.read.parquet(f"{folder}/windows"), "windows")
 
     def clean(row: dict, p: Passages) -> Iterator[pa.RecordBatch]:
-        sent, _, held, by = shared(p, joined(row["anchors"]), bits)
+        sent, _, held, by = shared(p, joined(row["anchors"]), bits + FINER)
         first = np.append(0, np.cumsum(p.size[sent]))
         again = joined(row["windows"]).astype(bool)
         # Copies within the block were sent once, so the index counts them as one.
