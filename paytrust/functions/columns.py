@@ -28,7 +28,7 @@ TOPIC_NOT_VERIFIED = "False"
 DEFAULT_DISPLAY_NAME = "user"
 
 # Created times must be written exactly like 2016-01-31T23:59:59Z.
-CREATED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+CREATED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 CREATED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
@@ -71,9 +71,9 @@ def parse_user_ref(ref: Column) -> Column:
     ASCII spaces and tabs at both ends are ignored; what remains must be 1 to
     19 ASCII digits whose value fits a BIGINT.  Leading zeros are allowed.
     """
-    trimmed = F.regexp_replace(ref, r"^[ \t]+|[ \t]+$", "")
+    trimmed = F.regexp_replace(ref, r"^[ \t]+|[ \t]+\z", "")
     return F.when(
-        trimmed.rlike(r"^[0-9]{1,19}$"), trimmed.try_cast("bigint")
+        trimmed.rlike(r"^[0-9]{1,19}\z"), trimmed.try_cast("bigint")
     )
 
 

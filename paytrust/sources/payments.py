@@ -52,8 +52,8 @@ def _integer_id(doc: str, path: str) -> Column:
     text = _get(doc, path, "string")
     value = text.try_cast("bigint")
     return (
-        F.when(text.rlike(r"^[0-9]+$"), value)
-        .when(text.rlike(r"^-[0-9]+$") & (F.schema_of_variant(_get(doc, path)) != F.lit("STRING")), value)
+        F.when(text.rlike(r"^[0-9]+\z"), value)
+        .when(text.rlike(r"^-[0-9]+\z") & (F.schema_of_variant(_get(doc, path)) != F.lit("STRING")), value)
     )
 
 
