@@ -5,7 +5,9 @@ done on Spark's VARIANT type: ``try_parse_json`` parses each record once, and
 ``try_variant_get`` tells a missing key (SQL null) from a JSON ``null`` (a
 variant null), which a struct schema cannot.  A record is valid when
 
-* it is a JSON object (white space around it is allowed);
+* it is a JSON object and nothing else (white space around it is allowed; of a
+  repeated key the last value counts, for which parsing turns on the session's
+  ``spark.sql.variant.allowDuplicateKeys``);
 * ``payment_id``, ``actor.id`` and ``transactions[0].target.id`` are 64-bit
   integers, written as JSON numbers or as strings of ASCII digits;
 * ``created_time`` is a real time written ``yyyy-MM-ddTHH:mm:ssZ``;
@@ -27,6 +29,9 @@ from paytrust.functions import columns as C
 # Folder prefix of the history files a backfill reads.
 HISTORY_PREFIX = "2016"
 
+# Closes the array that a record is parsed in.
+END_OF_TEXT = "end of text"
+
 PAYMENT_COLUMNS = [
     "payment_id", "from_id", "from_username", "from_picture",
     "to_id", "to_username", "to_picture", "created_time", "message", "amount",
@@ -71,30 +76,35 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
     need the two ids and business flags hold) and ``business`` (a party is a
     business).
     """
+    # The parser ignores what follows a complete value.  So the text is read
+    # as the first element of an array that must end with END_OF_TEXT.
+    enclosed = F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]'))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parsed document comes out of a one-element generator: filters on
     # the fields below are then evaluated on the parsed value, and the
     # optimizer cannot push them under the parse, which would repeat the
     # parse once per field.
-    docs = spread(df).select("*", F.explode(F.array(F.try_parse_json(text))).alias("_doc"))
+    docs = df.select("*", F.explode(F.array(F.try_parse_json(enclosed))).alias("_doc"))
     docs = docs.select(
         "*",
-        _get("_doc", "$.actor").alias("_actor"),
-        _get("_doc", "$.transactions[0].target").alias("_target"),
+        F.coalesce(_get("_doc", "$[1]", "string") == END_OF_TEXT, F.lit(False)).alias("_whole"),
+        _get("_doc", "$[0].actor").alias("_actor"),
+        _get("_doc", "$[0].transactions[0].target").alias("_target"),
     )
     fields = docs.select(
         *[c for c in df.columns],
-        "_doc", "_target",
-        _integer_id("_doc", "$.payment_id").alias("payment_id"),
+        "_doc", "_whole", "_target",
+        _integer_id("_doc", "$[0].payment_id").alias("payment_id"),
         _integer_id("_actor", "$.id").alias("from_id"),
         _get("_actor", "$.username", "string").alias("from_username"),
         _get("_actor", "$.picture", "string").alias("from_picture"),
         _integer_id("_target", "$.id").alias("to_id"),
         _get("_target", "$.username", "string").alias("to_username"),
         _get("_target", "$.picture", "string").alias("to_picture"),
-        C.created_time(_get("_doc", "$.created_time", "string")).alias("created_time"),
-        _get("_doc", "$.message", "string").alias("message"),
+        C.created_time(_get("_doc", "$[0].created_time", "string")).alias("created_time"),
+        _get("_doc", "$[0].message", "string").alias("message"),
         (
-            _present("_doc", "$.message")
+            _present("_doc", "$[0].message")
             & _present("_actor", "$.username")
             & _present("_actor", "$.picture")
             & _present("_actor", "$.is_business")
@@ -105,7 +115,7 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
         (_is_true("_actor", "$.is_business") | _is_true("_target", "$.is_business")).alias("business"),
         (_present("_actor", "$.is_business") & _present("_target", "$.is_business")).alias("_flags_ok"),
     )
-    ids_ok = F.col("from_id").isNotNull() & F.col("to_id").isNotNull()
+    ids_ok = F.col("_whole") & F.col("from_id").isNotNull() & F.col("to_id").isNotNull()
     parse_ok = F.coalesce(
         ids_ok & F.col("payment_id").isNotNull() & F.col("created_time").isNotNull() & F.col("_keys_ok"),
         F.lit(False),
@@ -115,7 +125,7 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
         parse_ok.alias("parse_ok"),
         F.coalesce(ids_ok & F.col("_flags_ok"), F.lit(False)).alias("parties_ok"),
         F.when(~parse_ok, _reject_reason()).alias("reject_reason"),
-    ).drop("_keys_ok", "_flags_ok", "_doc", "_target")
+    ).drop("_keys_ok", "_flags_ok", "_doc", "_whole", "_target")
 
 
 # Why a record is rejected, checked in this order.
@@ -125,8 +135,8 @@ REJECT_REASONS = ["not_json", "not_object", "no_payee", "bad_payment_id", "bad_u
 def _reject_reason():
     """The first failed rule of a rejected record (evaluated only for those)."""
     return (
-        F.when(F.col("_doc").isNull(), F.lit("not_json"))
-        .when(~F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit("not_object"))
+        F.when(~F.col("_whole"), F.lit("not_json"))
+        .when(~F.schema_of_variant(_get("_doc", "$[0]")).startswith("OBJECT"), F.lit("not_object"))
         .when(F.col("_target").isNull(), F.lit("no_payee"))
         .when(F.col("payment_id").isNull(), F.lit("bad_payment_id"))
         .when(F.col("from_id").isNull() | F.col("to_id").isNull(), F.lit("bad_user_id"))
@@ -135,19 +145,6 @@ def _reject_reason():
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions.
-
-    Parsing JSON is CPU-bound; a table stored as a few large row groups
-    would otherwise parse on a few tasks.  Large inputs already scan into
-    many partitions and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def utf8_text(value: Column) -> Column:
     """The bytes of a topic record as text, or null when not valid UTF-8."""
     as_text = value.cast("string")

@@ -174,6 +174,12 @@ def test_parser_rules(spark):
         "null": ("null", "bad"),
         "truncated": (json.dumps(base)[:40], "bad"),
         "padded": ("  " + json.dumps(base) + "\r", "ok"),
+        "text after": (json.dumps(base) + " junk", "bad"),
+        "two objects": (json.dumps(base) * 2, "bad"),
+        "two objects and a comma": (json.dumps(base) + "," + json.dumps(base), "bad"),
+        "brace after": (json.dumps(base) + "}", "bad"),
+        "bracket after": (json.dumps(base) + "]", "bad"),
+        "repeated key": ('{"message": 1, ' + json.dumps(base)[1:], "ok"),
     }
     texts = [t for t, _ in cases.values()]
     df = lines_df(spark, texts)
