@@ -77,14 +77,28 @@ def build_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.build_users(kept_history(spark, tables_dir))
 
 
-def new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History users that the stored users table lacks."""
-    return G.new_users(build_users(spark, tables_dir), TB.user_store(spark, tables_dir))
+def open_store(spark: SparkSession, tables_dir: str | None, store_dir: str | None, job: str) -> PaymentStore:
+    """The store that ``store_dir`` holds, or a new one for this run of ``job``.
+
+    The store starts from the stored tables of ``tables_dir``, or empty.
+    """
+    return PaymentStore(spark, store_dir or new_workspace(spark, job), tables_dir)
+
+
+def new_users(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Append the history users that the store lacks; returns the appended rows."""
+    store = open_store(spark, tables_dir, store_dir, "new-users")
+    rows = materialize(G.new_users(build_users(spark, tables_dir), store.users()))
+    store.append_users(rows)
+    return rows
 
 
-def new_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History friendship rows that the stored friendships table lacks."""
-    return G.new_edges(build_edges(spark, tables_dir), TB.friend_store(spark, tables_dir))
+def new_edges(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Append the history friendships that the store lacks; returns the appended rows."""
+    store = open_store(spark, tables_dir, store_dir, "new-edges")
+    rows = materialize(G.new_edges(build_edges(spark, tables_dir), store.friends()))
+    store.append_friends(rows)
+    return rows
 
 
 def flag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,16 +106,19 @@ def flag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.flag_history(kept_history(spark, tables_dir))
 
 
-def ledger_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger rows a history load appends: kept payments not yet stored.
+def ledger_insert_ignore(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Append the kept payments that the ledger lacks; returns the appended rows.
 
     verified: the stored graph links the users, or an earlier kept payment
     joins them.
     """
     kept = kept_history(spark, tables_dir)
-    flagged = H.flag_against_store(kept, stored_graph(spark, tables_dir))
-    stored_ids = TB.ledger_store(spark, tables_dir).select("payment_id")
-    return H.ledger_rows(flagged.join(stored_ids, "payment_id", "left_anti"))
+    store = open_store(spark, tables_dir, store_dir, "ledger")
+    flagged = H.flag_against_store(kept, G.stored_graph(store.friends()))
+    stored_ids = store.ledger().select("payment_id")
+    rows = materialize(H.ledger_rows(flagged.join(stored_ids, "payment_id", "left_anti")))
+    store.append_ledger(rows)
+    return rows
 
 
 # --- loads into a store --------------------------------------------------
@@ -144,21 +161,19 @@ def load_history(store: PaymentStore, lines: DataFrame) -> DataFrame:
     return summarize_load(lines, flagged)
 
 
-def _history_load(spark: SparkSession, tables_dir: str, seeded: bool, job: str) -> tuple[PaymentStore, DataFrame]:
-    store = PaymentStore(spark, new_workspace(spark, job), tables_dir if seeded else None)
-    summary = load_history(store, history_lines(spark, tables_dir))
-    return store, summary
-
-
-def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill the 2016 history into an empty store; returns its ledger."""
-    store, _ = _history_load(spark, tables_dir, seeded=False, job="backfill")
+def backfill_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Backfill the 2016 history into a store that starts empty; returns its
+    ledger.  The counts of the load are kept in the store's ``loads`` table."""
+    store = open_store(spark, None, store_dir, "backfill")
+    store.append_load(load_history(store, history_lines(spark, tables_dir)))
     return store.ledger()
 
 
-def incremental_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the 2016 history into the stored tables; returns the ledger."""
-    store, _ = _history_load(spark, tables_dir, seeded=True, job="incremental")
+def incremental_history_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the 2016 history into the stored tables; returns the ledger.  A
+    second run with the same ``store_dir`` appends nothing."""
+    store = open_store(spark, tables_dir, store_dir, "incremental")
+    load_history(store, history_lines(spark, tables_dir))
     return store.ledger()
 
 
@@ -189,7 +204,8 @@ def full_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     Live payments are verified against the grown graph and appended with
     their message as sent; stored and history rows win on payment_id.
     """
-    store, _ = _history_load(spark, tables_dir, seeded=True, job="full")
+    store = open_store(spark, tables_dir, None, "full")
+    load_history(store, history_lines(spark, tables_dir))
     live = L.live_verdicts(spark, tables_dir, edges=materialize(G.stored_graph(store.friends())))
     store.append_ledger(H.ledger_rows(live))
     return store.ledger()

@@ -69,6 +69,10 @@ class PaymentStore:
             self._path("friends")
         )
 
+    def append_load(self, counts: DataFrame) -> None:
+        """Append the counts of one load to the table ``loads``."""
+        counts.write.mode("append").parquet(self._path("loads"))
+
     def append_ledger(self, rows: DataFrame) -> None:
         """Append ledger rows whose payment_id the ledger does not hold yet.
 

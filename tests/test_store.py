@@ -72,3 +72,24 @@ def test_query_jobs_use_fresh_stores(spark, tables):
     assert bag(HP.backfill_history(spark, tables), LEDGER) == mbag(model.flag_repeats(kept), LEDGER)
     incremental = HP.incremental_history_load(spark, tables)
     assert incremental.count() == incremental.select("payment_id").distinct().count()
+
+
+@pytest.mark.parametrize("job, table", [(HP.new_users, "users"), (HP.new_edges, "friends"), (HP.ledger_insert_ignore, "ledger")])
+def test_appending_jobs_append_once(spark, tables, scratch, job, table):
+    root = os.path.join(scratch, "store")
+    stored = getattr(PaymentStore(spark, root, tables), table)
+    before = stored().count()
+    added = job(spark, tables, root).count()
+    assert added > 0 and stored().count() == before + added
+    assert job(spark, tables, root).count() == 0
+    assert stored().count() == before + added
+
+
+def test_loads_into_a_lasting_store(spark, tables, scratch):
+    root = os.path.join(scratch, "store")
+    first = bag(HP.backfill_history(spark, tables, root))
+    assert bag(HP.backfill_history(spark, tables, root)) == first
+    loads = bag(spark.read.parquet(os.path.join(root, "loads")))
+    lines, valid, kept, verified = HP.load_summary(spark, tables).first()
+    # The second load finds the friendships of every payment in the store.
+    assert loads == Counter([(lines, valid, kept, verified), (lines, valid, kept, kept)])
