@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrust.functions import columns as C
@@ -89,6 +89,23 @@ def minute_buckets(as_of: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame
     return as_of.select("*", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
 
 
+def _created_in(payments: DataFrame, bucket: Column, buckets: DataFrame) -> DataFrame:
+    wanted = buckets.toDF("_wanted").distinct()
+    return payments.join(wanted, bucket == F.col("_wanted"), "left_semi")
+
+
+def within_seconds(payments: DataFrame, as_of: DataFrame, seconds: int = SERIES_SECONDS) -> DataFrame:
+    """The payments that ``throughput_series`` counts for some ``as_of`` row."""
+    buckets = second_buckets(as_of, seconds).select("bucket")
+    return _created_in(payments, C.epoch_second(F.col("created_time")), buckets)
+
+
+def within_minutes(payments: DataFrame, as_of: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """The payments in the minute buckets of some ``as_of`` row."""
+    buckets = minute_buckets(as_of, minutes).select("minute")
+    return _created_in(payments, C.epoch_minute(F.col("created_time")), buckets)
+
+
 def party_counts_until(unverified: DataFrame, as_of: DataFrame, keys: Sequence[str],
                        minutes: int = WINDOW_MINUTES) -> DataFrame:
     """``(*keys, role, user_id, n)``: unverified payments per party created

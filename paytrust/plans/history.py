@@ -28,10 +28,9 @@ def history_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kept_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid, non-business 2016 payments, one per payment_id.
 
-    Checkpointed, because every job reads them more than once and parsing
-    JSON is the costliest step.
+    Jobs that read them more than once checkpoint the columns they need.
     """
-    return materialize(H.kept_payments(P.parse_history(history_lines(spark, tables_dir))))
+    return H.kept_payments(P.parse_history(history_lines(spark, tables_dir)))
 
 
 # --- parsing and quarantine ---------------------------------------------
@@ -103,7 +102,7 @@ def new_edges(spark: SparkSession, tables_dir: str, store_dir: str | None = None
 
 def flag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept history payments, verified when the users paid each other before."""
-    return H.flag_history(kept_history(spark, tables_dir))
+    return H.flag_history(materialize(kept_history(spark, tables_dir).select(*L.TIMED)))
 
 
 def ledger_insert_ignore(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -112,7 +111,7 @@ def ledger_insert_ignore(spark: SparkSession, tables_dir: str, store_dir: str |
     verified: the stored graph links the users, or an earlier kept payment
     joins them.
     """
-    kept = kept_history(spark, tables_dir)
+    kept = materialize(kept_history(spark, tables_dir).select(*L.DETAIL_COLUMNS))
     store = open_store(spark, tables_dir, store_dir, "ledger")
     flagged = H.flag_against_store(kept, G.stored_graph(store.friends()))
     stored_ids = store.ledger().select("payment_id")
@@ -123,13 +122,15 @@ def ledger_insert_ignore(spark: SparkSession, tables_dir: str, store_dir: str |
 
 # --- loads into a store --------------------------------------------------
 
-def summarize_load(lines: DataFrame, flagged: DataFrame) -> DataFrame:
+def summarize_load(parsed: DataFrame, flagged: DataFrame) -> DataFrame:
     """One row of load counts: lines read, valid rows (repeats included),
-    kept ledger rows and those flagged verified."""
-    parsed = P.with_parsed_fields(lines, F.col("value"))
+    kept ledger rows and those flagged verified.
+
+    ``parsed`` has one row per line with the flag ``valid``.
+    """
     line_counts = parsed.agg(
         F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("parse_ok") & ~F.col("business")).alias("valid_rows"),
+        F.count_if("valid").alias("valid_rows"),
         F.lit(0).cast("bigint").alias("ledger_rows"),
         F.lit(0).cast("bigint").alias("verified_rows"),
     )
@@ -153,12 +154,12 @@ def load_history(store: PaymentStore, lines: DataFrame) -> DataFrame:
     the load; users and friendships follow.  Every append skips keys already
     stored, so a second load of the same lines appends nothing.
     """
-    kept = materialize(H.kept_payments(P.parse_history(lines)))
-    flagged = H.flag_against_store(kept, G.stored_graph(store.friends()))
-    store.append_ledger(H.ledger_rows(flagged))
+    kept = materialize(H.kept_payments(P.parse_history(lines)).select(*L.DETAIL_COLUMNS))
+    flagged = materialize(H.ledger_rows(H.flag_against_store(kept, G.stored_graph(store.friends()))))
+    store.append_ledger(flagged)
     store.append_users(G.new_users(G.build_users(kept), store.users()))
     store.append_friends(G.new_edges(G.build_edges(kept), store.friends()))
-    return summarize_load(lines, flagged)
+    return summarize_load(P.checked_lines(lines), flagged)
 
 
 def backfill_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -179,9 +180,9 @@ def incremental_history_load(spark: SparkSession, tables_dir: str, store_dir: st
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of one history backfill."""
-    lines = history_lines(spark, tables_dir)
-    flagged = H.flag_history(kept_history(spark, tables_dir))
-    return summarize_load(lines, flagged)
+    checked = materialize(P.checked_lines(history_lines(spark, tables_dir)))
+    kept = materialize(H.kept_payments(checked.where("valid")).select(*L.TIMED))
+    return summarize_load(checked, H.flag_history(kept))
 
 
 # --- history, then live --------------------------------------------------
@@ -206,8 +207,9 @@ def full_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = open_store(spark, tables_dir, None, "full")
     load_history(store, history_lines(spark, tables_dir))
-    live = L.live_verdicts(spark, tables_dir, edges=materialize(G.stored_graph(store.friends())))
-    store.append_ledger(H.ledger_rows(live))
+    edges = materialize(G.stored_graph(store.friends()))
+    live = L.live_verdicts(spark, tables_dir, edges=edges, columns=L.DETAIL_COLUMNS)
+    store.append_ledger(materialize(H.ledger_rows(live)))
     return store.ledger()
 
 

@@ -1,7 +1,8 @@
 """Batch jobs over the live topic: parsing, verification and live metrics.
 
 Every job takes ``(spark, tables_dir)``: ``tables_dir`` holds the tables as
-``<name>.parquet``.  Jobs return lazy DataFrames; nothing is collected.
+``<name>.parquet``.  Jobs that verify write their payments' ids and the graph
+to the checkpoint folder when called; the rest runs when the result is read.
 
 Live payments are the valid, non-business records of the topic, one per
 payment_id (its first delivery); the graph is the stored friendships read
@@ -10,6 +11,8 @@ as undirected and is not changed by live payments.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +25,22 @@ from paytrust.session import materialize
 from paytrust.sources import payments as P
 from paytrust.sources import tables as TB
 
-VERDICT_COLUMNS = ["payment_id", "from_id", "to_id", "hops", "verified"]
+PARTIES = ["payment_id", "from_id", "to_id"]
+TIMED = [*PARTIES, "created_time"]
+VERDICT_COLUMNS = [*PARTIES, "hops", "verified"]
 DETAIL_COLUMNS = ["payment_id", "from_id", "from_username", "to_id", "to_username", "created_time", "message", "amount"]
 
 
 # --- building blocks -----------------------------------------------------
 
-def live_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per live payment_id, from its first delivery.
+def live_payments(spark: SparkSession, tables_dir: str, columns: Sequence[str] = PARTIES) -> DataFrame:
+    """``columns`` of each live payment, taken from its first delivery.
 
     Checkpointed, because verification reads the payments twice (for the
-    distinct pairs and to attach the verdicts) and parsing is costly.
+    distinct pairs and to attach the verdicts) and parsing is costly; so name
+    only the columns that are used.
     """
-    return materialize(H.first_deliveries(P.parse_live(TB.live_feed(spark, tables_dir))))
+    return materialize(H.first_deliveries(P.parse_live(TB.live_feed(spark, tables_dir))).select(*columns))
 
 
 def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,15 +50,12 @@ def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_verdicts(spark: SparkSession, tables_dir: str, max_hops: int = V.MAX_HOPS,
-                  edges: DataFrame | None = None) -> DataFrame:
-    """Live payments with ``hops`` and ``verified`` against ``edges``
-    (default: the stored graph).
-
-    Checkpointed: the metric and page jobs read the verdicts more than once.
-    """
+                  edges: DataFrame | None = None, columns: Sequence[str] = PARTIES) -> DataFrame:
+    """``columns`` of the live payments with ``hops`` and ``verified`` against
+    ``edges`` (default: the stored graph)."""
     if edges is None:
         edges = stored_edges(spark, tables_dir)
-    return materialize(V.verify_payments(live_payments(spark, tables_dir), edges, max_hops))
+    return V.verify_payments(live_payments(spark, tables_dir, columns), edges, max_hops)
 
 
 # --- parsing and quarantine ---------------------------------------------
@@ -111,7 +114,8 @@ def neighbour_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unverified_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review queue: live payments the verifier could not verify."""
-    return live_verdicts(spark, tables_dir).where(~F.col("verified")).select(*DETAIL_COLUMNS)
+    verdicts = live_verdicts(spark, tables_dir, columns=DETAIL_COLUMNS)
+    return verdicts.where(~F.col("verified")).select(*DETAIL_COLUMNS)
 
 
 def route_by_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,10 +123,11 @@ def route_by_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Redeliveries are forwarded too, with their payment's verdict.
     """
-    records = P.parse_live_with_value(TB.live_feed(spark, tables_dir)).select(
-        "feed_partition", "feed_offset", "payment_id", "value"
-    )
-    verdicts = live_verdicts(spark, tables_dir).select("payment_id", "verified")
+    records = materialize(P.parse_live_with_value(TB.live_feed(spark, tables_dir)).select(
+        "feed_partition", "feed_offset", "ingest_time", *PARTIES, "value"
+    ))
+    payments = H.first_deliveries(records.drop("value"))
+    verdicts = V.verify_payments(payments, stored_edges(spark, tables_dir)).select("payment_id", "verified")
     return records.join(verdicts, "payment_id").select(
         "feed_partition", "feed_offset", C.verdict_topic(F.col("verified")).alias("topic"), "value"
     )
@@ -131,7 +136,7 @@ def route_by_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verdict_mix_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live payments per UTC day of payment time by how they were decided:
     a direct friendship, a mutual friend, a three-friendship walk, or none."""
-    verdicts = live_verdicts(spark, tables_dir)
+    verdicts = live_verdicts(spark, tables_dir, columns=TIMED)
     return verdicts.groupBy(C.epoch_day(F.col("created_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("hops") == 1).alias("direct"),
@@ -145,25 +150,29 @@ def verdict_mix_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_second_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All and verified live payments per second of payment time."""
-    return M.per_second_counts(live_verdicts(spark, tables_dir))
+    return M.per_second_counts(live_verdicts(spark, tables_dir, columns=TIMED))
 
 
 def throughput_ingest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All and verified live payments per second of first arrival on the topic."""
-    return M.per_second_counts(live_verdicts(spark, tables_dir), time_col="ingest_time")
+    verdicts = live_verdicts(spark, tables_dir, columns=[*PARTIES, "ingest_time"])
+    return M.per_second_counts(verdicts, time_col="ingest_time")
 
 
-def throughput_chart(verdicts: DataFrame, seconds: int = M.SERIES_SECONDS) -> DataFrame:
+def throughput_chart(verdicts: DataFrame, seconds: int = M.SERIES_SECONDS, as_of: DataFrame | None = None) -> DataFrame:
     """``seconds`` one-second points of all and verified payments, ending at
-    the latest payment; rank 1 is the oldest."""
-    series = M.throughput_series(M.per_second_counts(verdicts), M.latest_time(verdicts), seconds)
+    ``as_of`` (default: the latest of ``verdicts``); rank 1 is the oldest."""
+    if as_of is None:
+        as_of = M.latest_time(verdicts)
+    series = M.throughput_series(M.per_second_counts(verdicts), as_of, seconds)
     return series.select("rank", "bucket", "epoch_ms", "total", "verified")
 
 
-def unverified_by_role(verdicts: DataFrame, minutes: int = M.WINDOW_MINUTES) -> DataFrame:
+def unverified_by_role(verdicts: DataFrame, minutes: int = M.WINDOW_MINUTES, as_of: DataFrame | None = None) -> DataFrame:
     """``(role, user_id, n)``: unverified payments per party over the last
-    ``minutes`` minute buckets up to the latest payment."""
-    as_of = M.latest_time(verdicts).withColumn("_window", F.lit(1))
+    ``minutes`` minute buckets up to ``as_of`` (default: the latest of
+    ``verdicts``)."""
+    as_of = (M.latest_time(verdicts) if as_of is None else as_of).withColumn("_window", F.lit(1))
     unverified = verdicts.where(~F.col("verified"))
     return M.party_counts_until(unverified, as_of, ["_window"], minutes).drop("_window")
 
@@ -176,12 +185,21 @@ def top_suspects(verdicts: DataFrame, minutes: int = M.WINDOW_MINUTES, k: int =
 
 
 def throughput_series(spark: SparkSession, tables_dir: str, seconds: int = M.SERIES_SECONDS) -> DataFrame:
-    """The throughput chart: 21 one-second points up to the latest live payment."""
-    return throughput_chart(live_verdicts(spark, tables_dir), seconds)
+    """The throughput chart: 21 one-second points up to the latest live payment.
+
+    Only the payments of those seconds are verified.
+    """
+    payments = live_payments(spark, tables_dir, TIMED)
+    as_of = M.latest_time(payments)
+    shown = M.within_seconds(payments, as_of, seconds)
+    return throughput_chart(V.verify_payments(shown, stored_edges(spark, tables_dir)), seconds, as_of)
 
 
 def _unverified_by_role(spark: SparkSession, tables_dir: str, minutes: int) -> DataFrame:
-    return unverified_by_role(live_verdicts(spark, tables_dir), minutes)
+    payments = live_payments(spark, tables_dir, TIMED)
+    as_of = M.latest_time(payments)
+    recent = M.within_minutes(payments, as_of, minutes)
+    return unverified_by_role(V.verify_payments(recent, stored_edges(spark, tables_dir)), minutes, as_of)
 
 
 def unverified_by_sender(spark: SparkSession, tables_dir: str, minutes: int = M.WINDOW_MINUTES) -> DataFrame:

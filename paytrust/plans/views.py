@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytrust.functions import columns as C
 from paytrust.operators import metrics as M
 from paytrust.operators import reports as R
+from paytrust.operators import verify as V
 from paytrust.plans import history as HP
 from paytrust.plans import live as L
 from paytrust.sources import tables as TB
@@ -129,19 +131,32 @@ def _requests_at(spark: SparkSession, tables_dir: str, page: str) -> DataFrame:
 
 
 def statistics_pages(spark: SparkSession, tables_dir: str, seconds: int = M.SERIES_SECONDS) -> DataFrame:
-    """Every logged throughput request: 21 one-second counts up to its time."""
-    counts = M.per_second_counts(L.live_verdicts(spark, tables_dir))
-    series = M.throughput_series(counts, _requests_at(spark, tables_dir, PAGE_STATISTICS), seconds)
+    """Every logged throughput request: 21 one-second counts up to its time.
+
+    Only payments of a requested second are verified.
+    """
+    requests = _requests_at(spark, tables_dir, PAGE_STATISTICS)
+    shown = M.within_seconds(L.live_payments(spark, tables_dir, L.TIMED), requests, seconds)
+    counts = M.per_second_counts(V.verify_payments(shown, L.stored_edges(spark, tables_dir)))
+    series = M.throughput_series(counts, requests, seconds)
     return series.select("request_id", "bucket", "epoch_ms", "total", "verified")
 
 
 def fraud_pages(spark: SparkSession, tables_dir: str, minutes: int = M.WINDOW_MINUTES,
                 k: int = M.TOP_K) -> DataFrame:
     """Every logged suspect request: top senders and receivers of unverified
-    payments over the six minutes up to the request."""
-    unverified = L.live_verdicts(spark, tables_dir).where(~F.col("verified"))
-    counts = M.party_counts_until(unverified, _requests_at(spark, tables_dir, PAGE_FRAUD), ["request_id"], minutes)
-    top = M.top_parties(counts, ["request_id", "role"], k)
+    payments over the six minutes up to the request.
+
+    Only payments of a requested minute are verified.  Payments have whole
+    seconds, so requests of the same second share one list: the lists grow
+    with the seconds asked for, not with the number of requests.
+    """
+    requests = _requests_at(spark, tables_dir, PAGE_FRAUD).withColumn("asked_at", C.epoch_second(F.col("as_of")))
+    moments = requests.select("asked_at", F.col("asked_at").alias("as_of")).distinct()
+    recent = M.within_minutes(L.live_payments(spark, tables_dir, L.TIMED), moments, minutes)
+    unverified = V.verify_payments(recent, L.stored_edges(spark, tables_dir)).where(~F.col("verified"))
+    counts = M.party_counts_until(unverified, moments, ["asked_at"], minutes)
+    top = requests.join(M.top_parties(counts, ["asked_at", "role"], k), "asked_at")
     return top.select("request_id", "role", F.col("rank").cast("int").alias("rank"), "user_id", "n")
 
 

@@ -179,6 +179,16 @@ def parse_history(lines: DataFrame, clean: bool = True) -> DataFrame:
     )
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every history line with its ids and time, and whether it is a valid,
+    non-business payment (``valid``)."""
+    parsed = with_parsed_fields(lines, F.col("value"))
+    return parsed.select(
+        "source_file", "line_no", "payment_id", "from_id", "to_id", "created_time",
+        (F.col("parse_ok") & ~F.col("business")).alias("valid"),
+    )
+
+
 def rejected_lines(lines: DataFrame, with_reason: bool = False) -> DataFrame:
     """History lines that cannot be parsed into a payment (quarantine)."""
     parsed = with_parsed_fields(lines, F.col("value"))

@@ -7,6 +7,7 @@ import pytest
 
 from paytrust.operators import history as H
 from paytrust.operators import reports as R
+from paytrust.operators import verify as V
 from paytrust.plans import history as HP
 from paytrust.plans import live as LP
 from paytrust.plans import views as VP
@@ -52,3 +53,40 @@ def test_top_k_limited_before_shuffle(spark, tables):
 def test_scans_read_only_needed_columns(spark, tables):
     plan = plan_of(VP.user_display_name(spark, tables))
     assert "ReadSchema: struct<request_id:bigint,page:string,user_ref:string>" in plan
+
+
+@pytest.fixture
+def verified(monkeypatch):
+    """The payments that jobs hand to the verifier."""
+    seen, verify = [], V.verify_payments
+
+    def spy(payments, *args, **kwargs):
+        seen.append(payments)
+        return verify(payments, *args, **kwargs)
+
+    monkeypatch.setattr(V, "verify_payments", spy)
+    return seen
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The columns of each table that history jobs write out between stages."""
+    seen, write = [], HP.materialize
+    monkeypatch.setattr(HP, "materialize", lambda df: seen.append(df.columns) or write(df))
+    return seen
+
+
+def test_only_used_columns_are_written(spark, tables, verified, written):
+    LP.verify_payments(spark, tables)
+    assert verified[0].columns == ["payment_id", "from_id", "to_id"]
+    HP.build_edges(spark, tables)
+    HP.build_users(spark, tables)
+    assert written == []
+    HP.flag_history(spark, tables)
+    assert written == [["payment_id", "from_id", "to_id", "created_time"]]
+
+
+@pytest.mark.parametrize("job", [LP.throughput_series, LP.unverified_by_sender, LP.top_unverified_receivers])
+def test_only_payments_of_the_window_are_verified(spark, tables, verified, job):
+    job(spark, tables)
+    assert 0 < verified[0].count() < LP.live_payments(spark, tables).count()
