@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import argparse
+from inspect import signature
 
 from paytrust.plans import history, live, views
 from paytrust.session import builder
@@ -43,6 +44,7 @@ JOBS = {
     "statistics_pages": views.statistics_pages,
     "fraud_pages": views.fraud_pages,
     "stream_verify": streams.stream_verify,
+    "stream_routed_topics": streams.stream_routed_topics,
     "live_ledger_stream": streams.live_ledger_stream,
     "metrics_sink": streams.metrics_sink,
 }
@@ -53,11 +55,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="paytrust", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder holding the <name>.parquet tables")
-    parser.add_argument("--out", required=True, help="folder to write the result to")
+    parser.add_argument("--out", required=True, help="new folder to write the result to")
+    parser.add_argument("--store", default=None, help="folder that loads and streams keep between runs")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.store and "store_dir" not in signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} keeps nothing between runs, so it takes no --store")
+    kept = {"store_dir": args.store} if args.store else {}
     spark = builder(args.master).getOrCreate()
-    JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    JOBS[args.job](spark, args.tables, **kept).write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -116,6 +116,12 @@ def lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lookup_requests")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a job has finished writing the table at ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+
+
 def read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """Parquet files under ``path``, or an empty table when nothing has been
     written there yet."""

@@ -11,8 +11,7 @@ production, or replayed files) and hands each micro-batch to
    with its degrees before the stream starts;
 4. writes, under ``batch_id=<n>`` folders of the flow's root: the verdicts,
    the delivery counts, the ledger rows not yet stored, the routed records
-   and the metric partials (per second and per minute, by payment time and
-   by arrival time).
+   and the metric partials (per second and per minute of payment time).
 
 Each batch overwrites only its own folders and compares only against
 batches before it, so a batch replayed after a failure rewrites the same
@@ -24,6 +23,8 @@ so redeliveries arriving long after the first are still recognised.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,6 @@ TABLES = {
     "routed": ROUTED,
     "per_second": SECOND_COUNTS,
     "per_minute": MINUTE_COUNTS,
-    "arrival_second": SECOND_COUNTS,
-    "arrival_minute": MINUTE_COUNTS,
 }
 
 
@@ -144,19 +143,30 @@ class LiveFlow:
     holds the payment ids already in the ledger.  With ``route_servers`` each
     batch's routed records are also published to the Kafka topics 'True' and
     'False' (at least once: a replayed batch publishes again).
+
+    A flow restarted on the same ``root`` goes on with the graph it began
+    with.  ``outputs`` names the tables to write; the verdicts are always
+    written, as later batches need them, unless only deliveries are counted.
     """
 
     def __init__(self, spark: SparkSession, root: str, edges: DataFrame, stored_ledger: DataFrame | None = None,
-                 route_servers: str | None = None):
+                 route_servers: str | None = None, outputs: Collection[str] = tuple(TABLES)):
         self.spark = spark
         self.route_servers = route_servers
         self.root = root.rstrip("/")
-        edges.select("src", "dst").write.mode("overwrite").parquet(self._path("graph"))
-        self.edges = spark.read.parquet(self._path("graph"))
-        degrees(self.edges).write.mode("overwrite").parquet(self._path("degrees"))
-        self.degrees = spark.read.parquet(self._path("degrees"))
+        self.outputs = set(outputs) | ({"routed"} if route_servers else set())
+        if self.outputs != {"deliveries"}:
+            self.outputs.add("verdicts")
+            self.edges = self._fixed("graph", edges.select("src", "dst"))
+            self.degrees = self._fixed("degrees", degrees(self.edges))
         self.stored_ids = None if stored_ledger is None else stored_ledger.select("payment_id")
 
+    def _fixed(self, name: str, rows: DataFrame) -> DataFrame:
+        """Table ``name`` as an earlier run of this flow wrote it, else ``rows``, written now."""
+        if not TB.is_complete(self.spark, self._path(name)):
+            rows.write.mode("overwrite").parquet(self._path(name))
+        return self.spark.read.parquet(self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -169,9 +179,10 @@ class LiveFlow:
         return df
 
     def _write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.select(*TABLES[name].fieldNames()).write.mode("overwrite").parquet(
-            f"{self._path(name)}/{BATCH_COLUMN}={batch_id}"
-        )
+        if name in self.outputs:
+            df.select(*TABLES[name].fieldNames()).write.mode("overwrite").parquet(
+                f"{self._path(name)}/{BATCH_COLUMN}={batch_id}"
+            )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of topic records."""
@@ -193,6 +204,12 @@ class LiveFlow:
         return df.where(F.col("payment_id").between(lo, hi))
 
     def _process(self, records: DataFrame, batch_id: int) -> None:
+        self._write("deliveries", records.groupBy("payment_id").agg(
+            F.min(F.struct("ingest_time", "feed_partition", "feed_offset")).alias("first"),
+            F.count(F.lit(1)).alias("deliveries"),
+        ), batch_id)
+        if self.outputs == {"deliveries"}:
+            return
         ids = records.select("payment_id").distinct()
         lo, hi = records.agg(F.min("payment_id"), F.max("payment_id")).first()
         # Earlier verdicts of this batch's payments only: the batch's ids are
@@ -206,10 +223,6 @@ class LiveFlow:
         verdicts = V.verify_payments(new, self.edges, deg=self.degrees).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._write("verdicts", verdicts.select(*VERDICTS.fieldNames()), batch_id)
-            self._write("deliveries", records.groupBy("payment_id").agg(
-                F.min(F.struct("ingest_time", "feed_partition", "feed_offset")).alias("first"),
-                F.count(F.lit(1)).alias("deliveries"),
-            ), batch_id)
             ledger = H.ledger_rows(verdicts)
             if self.stored_ids is not None:
                 stored = self._in_batch_range(self.stored_ids, lo, hi).join(
@@ -227,10 +240,6 @@ class LiveFlow:
             unverified = verdicts.where(~F.col("verified"))
             self._write("per_second", M.per_second_counts(verdicts), batch_id)
             self._write("per_minute", M.per_minute_party_counts(unverified), batch_id)
-            self._write("arrival_second", M.per_second_counts(verdicts, time_col="ingest_time"), batch_id)
-            self._write("arrival_minute", M.per_minute_party_counts(
-                unverified.withColumn("created_time", F.col("ingest_time"))
-            ), batch_id)
         finally:
             verdicts.unpersist()
 
@@ -257,16 +266,22 @@ class LiveFlow:
             "payment_id", "first.feed_partition", "first.feed_offset", "first.ingest_time", "deliveries"
         )
 
+    def arrivals(self) -> DataFrame:
+        """The verdicts with the ``ingest_time`` of each payment's first
+        delivery, even where a later batch brought it."""
+        first = self.deliveries().select("payment_id", "ingest_time")
+        return self.verdicts().drop("ingest_time").join(first, "payment_id")
+
     def ledger(self) -> DataFrame:
         return self.table("ledger").drop(BATCH_COLUMN)
 
     def routed(self) -> DataFrame:
         return self.table("routed").drop(BATCH_COLUMN)
 
-    def second_counts(self, name: str = "per_second") -> DataFrame:
-        return self.table(name).groupBy("bucket").agg(
+    def second_counts(self) -> DataFrame:
+        return self.table("per_second").groupBy("bucket").agg(
             F.sum("total").cast("bigint").alias("total"), F.sum("verified").cast("bigint").alias("verified")
         )
 
-    def minute_counts(self, name: str = "per_minute") -> DataFrame:
-        return self.table(name).groupBy("minute", "role", "user_id").agg(F.sum("n").cast("bigint").alias("n"))
+    def minute_counts(self) -> DataFrame:
+        return self.table("per_minute").groupBy("minute", "role", "user_id").agg(F.sum("n").cast("bigint").alias("n"))

@@ -1,12 +1,15 @@
 """Streaming jobs over the live topic table, each run to completion.
 
-Every job replays ``live_feed`` as a stream through one ``LiveFlow`` rooted
-in a fresh folder under the shared folder, with the stored friendships as
-the fixed graph, then returns the compacted result.
+Every job reads ``live_feed`` as a stream through one ``LiveFlow``, with the
+stored friendships as the fixed graph, then returns the compacted result.
+The flow lives in a fresh folder under the shared folder, or in the
+``store_dir`` of earlier runs, where only new records are processed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from paytrust.operators import metrics as M
 from paytrust.plans import live as LP
 from paytrust.session import new_workspace
 from paytrust.sources import tables as TB
-from paytrust.streaming.flow import LiveFlow, feed_files
+from paytrust.streaming.flow import TABLES, LiveFlow, feed_files
 
 VERDICT_COLUMNS = ["payment_id", "from_id", "to_id", "hops", "verified"]
 
@@ -27,32 +30,44 @@ def feed_pattern(tables_dir: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def run_live_flow(spark: SparkSession, tables_dir: str, job: str = "live",
-                  max_files_per_trigger: int | None = None) -> LiveFlow:
-    """Replay the live topic through a new flow and wait until it is done."""
+def run_live_flow(spark: SparkSession, tables_dir: str, outputs: Collection[str],
+                  store_dir: str | None = None) -> LiveFlow:
+    """Run the live topic through a flow until all that has arrived is done.
+
+    A new flow writes only the tables ``outputs``.  With ``store_dir`` the
+    flow in that folder goes on where it stopped; it keeps all tables, so
+    that every job can use it.
+    """
     flow = LiveFlow(
         spark,
-        new_workspace(spark, job),
+        store_dir or new_workspace(spark, "live"),
         G.stored_graph(TB.friend_store(spark, tables_dir)),
         TB.ledger_store(spark, tables_dir),
+        outputs=TABLES if store_dir else outputs,
     )
-    flow.run(feed_files(spark, feed_pattern(tables_dir), max_files_per_trigger))
+    flow.run(feed_files(spark, feed_pattern(tables_dir)))
     return flow
 
 
-def stream_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_verify(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Verdict of every live payment, computed as records arrive."""
-    return run_live_flow(spark, tables_dir, "verify").verdicts().select(*VERDICT_COLUMNS)
+    return run_live_flow(spark, tables_dir, ["verdicts"], store_dir).verdicts().select(*VERDICT_COLUMNS)
 
 
-def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """First delivery and number of deliveries of every live payment."""
-    return run_live_flow(spark, tables_dir, "dedup").deliveries()
+    return run_live_flow(spark, tables_dir, ["deliveries"], store_dir).deliveries()
+
+
+def stream_routed_topics(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each valid live record, bytes unchanged, with the topic 'True' or
+    'False' that the live flow sends it to."""
+    return run_live_flow(spark, tables_dir, ["routed"], store_dir).routed()
 
 
-def live_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_ledger_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ledger rows the live flow appends: new payments with their verdicts."""
-    return run_live_flow(spark, tables_dir, "ledger").ledger()
+    return run_live_flow(spark, tables_dir, ["ledger"], store_dir).ledger()
 
 
 def ledger_append_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,15 +80,15 @@ def ledger_append_unverified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live_ledger_stream(spark, tables_dir).where(~F.col("verified"))
 
 
-def metrics_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metrics_sink(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per-minute counts of unverified payers and payees (the per-second
     table is written alongside)."""
-    return run_live_flow(spark, tables_dir, "metrics").minute_counts()
+    return run_live_flow(spark, tables_dir, ["per_second", "per_minute"], store_dir).minute_counts()
 
 
-def stream_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_throughput(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """One-second tumbling windows of all and verified live payments."""
-    counts = run_live_flow(spark, tables_dir, "throughput").second_counts()
+    counts = run_live_flow(spark, tables_dir, ["per_second"], store_dir).second_counts()
     return counts.select(
         F.col("bucket").alias("window_start"),
         (F.col("bucket") + F.expr("INTERVAL 1 SECOND")).alias("window_end"),
@@ -82,7 +97,7 @@ def stream_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _role_minutes(spark: SparkSession, tables_dir: str, role: str) -> DataFrame:
-    counts = run_live_flow(spark, tables_dir, f"{role}-minutes").minute_counts()
+    counts = run_live_flow(spark, tables_dir, ["per_minute"]).minute_counts()
     return counts.where(F.col("role") == role).select("minute", "user_id", "n")
 
 
@@ -119,15 +134,15 @@ def sliding_suspects(minute_counts: DataFrame, minutes: int = M.WINDOW_MINUTES,
 
 def stream_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding six-minute windows with their top senders and receivers."""
-    return sliding_suspects(run_live_flow(spark, tables_dir, "suspects").minute_counts())
+    return sliding_suspects(run_live_flow(spark, tables_dir, ["per_minute"]).minute_counts())
 
 
 def live_throughput_monitor(spark: SparkSession, tables_dir: str, seconds: int = M.SERIES_SECONDS) -> DataFrame:
     """The last 21 seconds of arrival: all and verified payments per second,
     up to the latest arrival."""
-    flow = run_live_flow(spark, tables_dir, "arrival-throughput")
-    as_of = flow.verdicts().agg(F.max("ingest_time").alias("as_of"))
-    series = M.throughput_series(flow.second_counts("arrival_second"), as_of, seconds)
+    arrivals = run_live_flow(spark, tables_dir, ["deliveries", "verdicts"]).arrivals()
+    counts = M.per_second_counts(arrivals, time_col="ingest_time")
+    series = M.throughput_series(counts, M.latest_time(arrivals, "ingest_time"), seconds)
     return series.select("rank", "bucket", "epoch_ms", "total", "verified")
 
 
@@ -135,11 +150,11 @@ def live_suspects_monitor(spark: SparkSession, tables_dir: str, minutes: int = M
                           k: int = M.TOP_K) -> DataFrame:
     """Top senders and receivers of unverified payments over the last six
     minutes of arrival, up to the latest arrival."""
-    flow = run_live_flow(spark, tables_dir, "arrival-suspects")
-    as_of = flow.verdicts().agg(F.max("ingest_time").alias("as_of"))
-    windows = M.minute_buckets(as_of, minutes)
+    arrivals = run_live_flow(spark, tables_dir, ["deliveries", "verdicts"]).arrivals()
+    windows = M.minute_buckets(M.latest_time(arrivals, "ingest_time"), minutes)
+    unverified = arrivals.where(~F.col("verified")).withColumn("created_time", F.col("ingest_time"))
     counts = (
-        windows.join(flow.minute_counts("arrival_minute"), "minute")
+        windows.join(M.per_minute_party_counts(unverified), "minute")
         .groupBy("role", "user_id").agg(F.sum("n").cast("bigint").alias("n"))
     )
     top = M.top_parties(counts, ["role"], k)

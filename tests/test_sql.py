@@ -85,6 +85,7 @@ STREAM_JOBS = {
     "stream_receiver_minutes": (SJ.stream_receiver_minutes, SJ.STREAM_RECEIVER_MINUTES_SQL),
     "stream_suspects": (SJ.stream_suspects, SJ.STREAM_SUSPECTS_SQL),
     "stream_dedup": (SJ.stream_dedup, SJ.STREAM_DEDUP_SQL),
+    "stream_routed_topics": (SJ.stream_routed_topics, LP.ROUTE_BY_VERDICT_SQL),
     "live_ledger_stream": (SJ.live_ledger_stream, SJ.LIVE_LEDGER_STREAM_SQL),
     "ledger_append_verified": (SJ.ledger_append_verified, SJ.LEDGER_APPEND_VERIFIED_SQL),
     "ledger_append_unverified": (SJ.ledger_append_unverified, SJ.LEDGER_APPEND_UNVERIFIED_SQL),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytrust.operators import graph as G
+from paytrust.operators import metrics as M
 from paytrust.plans import live as LP
 from paytrust.sources import tables as TB
 from paytrust.streaming import jobs as SJ
@@ -88,6 +89,26 @@ def test_restart_from_checkpoint(spark, tables, expected, scratch):
     check_flow(flow, spark, tables, expected)
 
 
+def test_first_delivery_in_a_later_batch(spark, tables, scratch):
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(feed_dir)
+    early, late = split_feed(tables, scratch, 2)
+    flow = new_flow(spark, tables, os.path.join(scratch, "flow"))
+    for path in (late, early):
+        os.link(path, os.path.join(feed_dir, os.path.basename(path)))
+        flow.run(feed_files(spark, feed_dir))
+    counts = M.per_second_counts(flow.arrivals(), time_col="ingest_time")
+    assert bag(counts) == bag(LP.throughput_ingest_time(spark, tables))
+
+
+def test_second_run_in_the_same_folder(spark, tables, expected, scratch):
+    first = bag(SJ.stream_verify(spark, tables, scratch))
+    graph = sorted(os.listdir(os.path.join(scratch, "graph")))
+    assert bag(SJ.stream_verify(spark, tables, scratch)) == first == expected["verdicts"]
+    assert bag(SJ.stream_routed_topics(spark, tables, scratch)) == expected["routed"]
+    assert sorted(os.listdir(os.path.join(scratch, "graph"))) == graph
+
+
 def test_replayed_batch_changes_nothing(spark, tables, expected, scratch):
     feed_dir = os.path.join(scratch, "feed")
     os.makedirs(feed_dir)
