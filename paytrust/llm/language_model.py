@@ -32,8 +32,6 @@ END = np.uint64(0x5851F42D4C957F2D)
 BUCKETS = 32
 #: Probabilities are gathered by steps of a quarter of a power of two, 160 of them; the last stands for zero.
 STEPS = 160
-#: Mixture weights are learned on every so many blocks.
-HELD_BLOCKS = 8
 ONE = np.uint64(1)
 
 
@@ -219,11 +217,10 @@ def score(documents: DataFrame, learned: F.Column) -> DataFrame:
         code, n = np.unique((bucket * STEPS + steps[0]) * STEPS + steps[1], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
 
-    held = ready.where(F.pmod(F.xxhash64("block"), F.lit(HELD_BLOCKS)) == 0) if rows.count() > 8 * HELD_BLOCKS else ready
-    held = held.mapInArrow(over_blocks(gather), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    code = held["code"].to_numpy()
+    seen = ready.mapInArrow(over_blocks(gather), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    code = seen["code"].to_numpy()
     pair, word = (np.where(s == STEPS - 1, 0, 2.0 ** (-s / 4)) for s in (code // STEPS % STEPS, code % STEPS))
-    model.weights = learn(code // STEPS**2, pair, word, held["n"].to_numpy(), model.words)
+    model.weights = learn(code // STEPS**2, pair, word, seen["n"].to_numpy(), model.words)
 
     def scored(row: dict, g: Grams) -> Iterator[pa.RecordBatch]:
         made = {"doc_id": pa.array(row["doc_id"], pa.int64())} | model.scores(g, joined(row["found"]))

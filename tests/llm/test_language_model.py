@@ -35,6 +35,16 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert sum(r["score"] for r in rows) > 0.6 * sum(r["base_score"] for r in rows)
 
 
+def test_every_block_counts_for_the_weights(spark):
+    # One block, then one for each of up to 160 tasks.
+    given = [" ".join(f"w{(i * i + k * (1 + i % 7)) % (5 + i)}" for k in range(5 + i)) for i in range(160)]
+    whole, cut = (
+        {r["doc_id"]: r["score"] for r in score(documents(spark, given).repartition(n, "doc_id"), F.col("doc_id") % 4 != 0).collect()} for n in (1, 160)
+    )
+    assert len(whole) == len(cut) == len(given)
+    assert all(abs(whole[i] - cut[i]) < 1e-6 for i in whole)
+
+
 def test_nothing_to_learn_from(spark):
     rows = documents(spark, ["a b", None])
     assert all(r["n_known"] == 0 for r in score(rows, F.lit(None).cast("boolean")).collect())
