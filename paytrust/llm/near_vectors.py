@@ -1,11 +1,10 @@
-"""Link near-identical embeddings through a robust-pruned flat graph.
-
-Vectors are dealt to overlapping shards, those of their nearest centroids.
-Each shard builds a graph in which a vector keeps only neighbours in different
-directions; a vector's lists from all its shards are united.  A greedy search
-from medoids then finds each vector's surroundings in its nearest shard, and
-goes on from everything in range until nothing new is in range.  What is found
-is checked in double precision.
+"""Link near-identical embeddings by comparing all that can be near each other.
+
+Vectors are dealt to shards, each to that of its nearest centroid.  A vector's
+neighbours lie in shards whose borders are near the vector, so it is compared
+with all vectors of those shards, in double precision.  No link is lost.  How
+many shards that leaves depends on the vectors: few where they form clusters,
+most where they point in all directions.
 """
 
 from __future__ import annotations
@@ -14,23 +13,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import FloatType
 
 from paytrust.operators.components import components
 from paytrust.session import materialize
 
 SIMILARITY = 0.95
-#: A shard's mean number of vectors by centroid, the most that one task compares, and how many shards a vector is in.
-SHARD, BLOCK, OVERLAP = 800, 2048, 3
+#: A shard's mean number of vectors, the most of each side that one task compares, and how many it compares at once.
+SHARD, BLOCK, ROWS = 4096, 8192, 256
 #: Centroids are fitted to at most so many vectors, with at least eight vectors each.
 SAMPLE = 16_000
-CANDIDATES, RANDOM, DEGREE, SLACK = 48, 24, 24, 1.2
-BEAM, MEDOIDS = 12, 32
 
 
 def unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of one length as rows of length one, in double precision."""
-    rows = np.array(column.to_pylist(), np.float64)
+    rows = np.asarray(pc.list_flatten(column), np.float64).reshape(len(column), -1)
     return rows / np.linalg.norm(rows / np.abs(rows).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(rows).max(1, keepdims=True)
 
 
@@ -49,55 +48,30 @@ def centroids(vectors: DataFrame, n: int) -> np.ndarray:
     return centre
 
 
-def pruned(rows: np.ndarray) -> np.ndarray:
-    """Each vector's neighbours: the nearest candidate stays, those nearer to it than to the vector go, and so on."""
-    n = len(rows)
-    near = rows @ rows.T
-    np.fill_diagonal(near, -2)
-    most = min(CANDIDATES, n - 1)
-    candidates = np.argpartition(-near, most - 1, axis=1)[:, :most] if most > 0 else np.zeros((n, 0), np.int64)
-    candidates = np.concatenate([candidates, np.random.default_rng(2).integers(0, n, (n, RANDOM))], 1)
-    distance = 2 - 2 * np.take_along_axis(near, candidates, 1)
-    distance[candidates == np.arange(n)[:, None]] = np.inf
-    kept = np.full((n, DEGREE), -1)
-    own = np.arange(n)
-    for i in range(DEGREE):
-        best = distance.argmin(1)
-        alive = np.isfinite(distance[own, best])
-        chosen = candidates[own, best]
-        kept[alive, i] = chosen[alive]
-        covered = SLACK**2 * (2 - 2 * near[chosen[:, None], candidates]) <= distance
-        distance[covered | (candidates == chosen[:, None])] = np.inf
-    return kept
-
-
-def search(rows: np.ndarray, adjacent: np.ndarray, queries: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) that are at least so similar, found along the graph by all queries at once."""
-    n, q = len(rows), len(queries)
-    centre = np.array([r.mean(0) for r in np.array_split(rows, min(n, MEDOIDS))])
-    start = np.unique((centre @ rows.T).argmax(1))
-    seen = np.full((q, n), -2, np.float32)
-    done = np.zeros((q, n), bool)
-    seen[:, start] = queries @ rows[start].T
-    beam = min(BEAM, n)
-    while True:
-        best = np.argpartition(-seen, beam - 1, axis=1)[:, :beam]
-        open_ = seen >= similarity - 1e-4
-        np.put_along_axis(open_, best, True, 1)
-        who, node = np.nonzero(open_ & ~done & (seen > -2))
-        if not len(who):
-            break
-        done[who, node] = True
-        for at in range(0, len(who), 50_000):
-            next_ = adjacent[node[at : at + 50_000]]
-            by = np.repeat(who[at : at + 50_000], next_.shape[1])
-            pair = by * n + next_.ravel()
-            pair = np.unique(pair[(next_.ravel() >= 0) & (seen[by, next_.ravel()] == -2)])
-            for p in np.array_split(pair, 1 + len(pair) // 50_000):
-                seen[p // n, p % n] = np.einsum("ij,ij->i", queries[p // n], rows[p % n])
-    who, node = np.nonzero(seen >= similarity - 1e-4)
-    exact = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", queries[a], rows[b]) for a, b in zip(np.array_split(who, 1 + len(who) // 50_000), np.array_split(node, 1 + len(who) // 50_000), strict=True))])
-    return who[exact >= similarity], node[exact >= similarity]
+def reachable(rows: np.ndarray, centre: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centroid, and whether it asks each centroid's shard for neighbours.
+
+    A neighbour is at most some distance away, and no nearer to the vector's
+    centroid than to its own.  So the border between the two centroids is at
+    most that far from the vector.  Of two shards, only one asks the other.
+    """
+    near = rows @ centre.T
+    home, i = near.argmax(1), np.arange(len(centre))
+    apart = np.sqrt(np.maximum(0, (centre**2).sum(1)[:, None] + (centre**2).sum(1) - 2 * centre @ centre.T))
+    turn = ((i[:, None] < i) == ((i[:, None] + i) % 2 == 0)) | (i[:, None] == i)
+    return home, (near.max(1)[:, None] - near <= np.sqrt(max(0, 2 - 2 * similarity)) * apart[home] + 1e-7) & turn[home]
+
+
+def similar(queries: np.ndarray, rows: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) that are at least so similar."""
+    near = queries @ rows.T
+    who, node = np.nonzero(near >= similarity - 1e-9)
+    # A product's last bits depend on what else is multiplied with it, so close calls are summed on their own.
+    close = np.flatnonzero(near[who, node] < similarity + 1e-9)
+    keep = np.ones(len(who), bool)
+    for at in np.array_split(close, 1 + len(close) // 50_000):
+        keep[at] = np.einsum("ij,ij->i", queries[who[at]], rows[node[at]]) >= similarity
+    return who[keep], node[keep]
 
 
 def lowest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -126,7 +100,8 @@ def link(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     searched once.  Vectors without a direction link with nothing, and only
     vectors of one length with each other.  Other columns are ignored.
     """
-    given = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    kind = "array<float>" if vectors.schema["embedding"].dataType.elementType == FloatType() else "array<double>"
+    given = vectors.select("vec_id", F.col("embedding").cast(kind).alias("vector"))
     good = given.where(usable("vector"))
     same = materialize(good.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     lengths = same.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
@@ -136,58 +111,58 @@ def link(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             width = np.array(batch["vector"].value_lengths().to_numpy())
-            shards = np.repeat(-width[:, None].astype(np.int64), OVERLAP, 1)  # rarer lengths: one shard each
-            usual = np.flatnonzero(width == length)
+            home = -width.astype(np.int64)  # rarer lengths: one shard each
+            usual, rare = np.flatnonzero(width == length), np.flatnonzero(width != length)
+            who, shard = rare, home[rare]
             if len(usual):
-                near = np.argsort(-(unit(batch["vector"].take(pa.array(usual))) @ centre.T), axis=1)[:, :OVERLAP]
-                shards[usual] = np.concatenate([near, np.repeat(near[:, :1], OVERLAP - near.shape[1], 1)], 1)
-            yield batch.append_column("shards", pa.FixedSizeListArray.from_arrays(pa.array(shards.ravel()), OVERLAP).cast(pa.list_(pa.int64())))
-
-    dealt = same.mapInArrow(deal, "vector array<double>, id long, copies long, shards array<long>")
-    members = dealt.select("vector", "id", "copies", F.col("shards")[0].alias("home"), F.explode(F.array_distinct("shards")).alias("shard"))
-    # A shard of many vectors is compared block by block.
-    members = materialize(members)
-    blocks = members.groupBy(F.col("shard").alias("s")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(blocks, members.shard == blocks.s).drop("s").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-
-    def build(group: pa.Table) -> pa.Table:
-        kept, ids = pruned(unit(group["vector"])), group["id"].to_numpy()
-        return pa.table({"id": ids, "adjacent": pa.array([ids[k[k >= 0]] for k in kept], pa.list_(pa.int64()))})
-
-    lists = members.select("shard", "block", "id", "vector").groupBy("shard", "block").applyInArrow(build, "id long, adjacent array<long>")
-    lists = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("adjacent"))).alias("adjacent"))
+                home[usual], asks = reachable(unit(batch["vector"].take(pa.array(usual))), centre, similarity)
+                row, column = np.nonzero(asks)
+                who, shard = np.append(who, usual[row]), np.append(shard, column)
+            order = np.argsort(who, kind="stable")
+            begin = np.searchsorted(who[order], np.arange(len(width) + 1)).astype(np.int32)
+            yield batch.append_column("home", pa.array(home)).append_column("asked", pa.ListArray.from_arrays(pa.array(begin), pa.array(shard[order])))
+
+    dealt = materialize(same.mapInArrow(deal, f"vector {kind}, id long, copies long, home long, asked array<long>"))
+    asking = dealt.select("id", "vector", "copies", "home", F.explode("asked").alias("shard"))
+    # Shards of many vectors, and those that many ask, are compared block by block.
+    held = dealt.groupBy(F.col("home").alias("s")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    asked = asking.groupBy(F.col("shard").alias("t")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    sizes = materialize(held.join(asked, F.col("s") == F.col("t")).drop("t"))
+
+    def spread(n: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def one(n: str) -> F.Column:
+        return F.pmod(F.xxhash64("id", F.lit(n)), n).cast("int")
+
+    columns = ["s", "block", "part", "id", "vector", "copies"]
+    index = dealt.join(sizes, dealt.home == sizes.s).withColumn("block", one("blocks")).withColumn("part", spread("parts"))
+    asking = asking.join(sizes, asking.shard == sizes.s).withColumn("part", one("parts")).withColumn("block", spread("blocks"))
+    both = index.select(*columns, F.lit(False).alias("asks"), F.lit(False).alias("foreign")).union(asking.select(*columns, F.lit(True), F.col("home") != F.col("s")))
 
     def find(group: pa.Table) -> pa.Table:
         asks = group["asks"].to_numpy()
         index, queries = group.filter(pa.array(~asks)), group.filter(pa.array(asks))
-        ids, weight, own = index["id"].to_numpy(), index["copies"].to_numpy(), queries["id"].to_numpy()
-        if not len(ids) or not len(own):
-            return pa.table({"id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "low": pa.array([], pa.int64())})
-        order = np.argsort(ids)
-        lists = index["adjacent"].to_pylist()
-        flat, size = np.concatenate([np.zeros(0, np.int64), *map(np.array, lists)]).astype(np.int64), list(map(len, lists))
-        place = order[np.minimum(np.searchsorted(ids, flat, sorter=order), len(ids) - 1)]
-        source = np.repeat(np.arange(len(ids)), size)[ids[place] == flat]
-        place = place[ids[place] == flat]
-        # Links lead both ways.
-        source, place = np.divmod(np.unique(np.append(source * len(ids) + place, place * len(ids) + source)), len(ids))
-        first = np.searchsorted(source, np.arange(len(ids) + 1))
-        adjacent = np.full((len(ids), max(1, int(np.diff(first).max()))), -1)
-        adjacent[source, np.arange(len(source)) - first[source]] = place
-        who, node = search(unit(index["vector"]), adjacent, unit(queries["vector"]), similarity)
-        other = own[who] != ids[node]
-        who, node = who[other], node[other]
-        every, at = np.unique(np.append(own, ids), return_inverse=True)
-        label = every[lowest(at[who], at[len(own) + node], len(every))]
-        n = np.bincount(at[who], weight[node], len(every)).astype(np.int64)
-        told = (n > 0) | (label != every)
-        return pa.table({"id": every[told], "n": n[told], "low": label[told]})
-
-    index = members.join(lists, "id").withColumn("ask", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asked = members.where("shard = home").withColumns({"ask": F.pmod(F.xxhash64("id", "blocks"), "blocks"), "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
-    columns = ["shard", F.col("block").cast("int").alias("block"), F.col("ask").cast("int").alias("ask"), "id", "vector", "copies"]
-    both = index.select(*columns, "adjacent", F.lit(False).alias("asks")).union(asked.select(*columns, F.lit(None), F.lit(True)))
-    found = materialize(both.groupBy("shard", "block", "ask").applyInArrow(find, "id long, n long, low long"))
+        every, at = np.unique(np.append(queries["id"].to_numpy(), index["id"].to_numpy()), return_inverse=True)
+        own, other = at[: len(queries)], at[len(queries) :]
+        n, label = np.zeros(len(every)), np.arange(len(every))
+        if len(own) and len(other):
+            rows, vectors, foreign = unit(index["vector"]), unit(queries["vector"]), queries["foreign"].to_numpy()
+            weight, own_weight = index["copies"].to_numpy(), queries["copies"].to_numpy()
+            for lo in range(0, len(own), ROWS):
+                who, node = similar(vectors[lo : lo + ROWS], rows, similarity)
+                who += lo
+                differ = own[who] != other[node]
+                who, node = who[differ], node[differ]
+                if len(who):
+                    n += np.bincount(own[who], weight[node], len(every))
+                    # Vectors of one shard ask each other; those of another shard are not asked back.
+                    n += np.bincount(other[node], own_weight[who] * foreign[who], len(every))
+                    label = lowest(np.append(own[who], np.arange(len(every))), np.append(other[node], label), len(every))
+        told = n > 0
+        return pa.table({"id": every[told], "n": n[told].astype(np.int64), "low": every[label[told]]})
+
+    found = materialize(both.groupBy("s", "block", "part").applyInArrow(find, "id long, n long, low long"))
 
     groups = components(found.select("id", "low").distinct()).withColumnRenamed("id", "group_id")
     counts = found.groupBy(F.col("id").alias("count_id")).agg(F.sum("n").alias("n"))

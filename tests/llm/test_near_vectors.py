@@ -30,6 +30,22 @@ def test_links_equal_comparing_all(spark, monkeypatch):
     assert link(df.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_between_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD", 40)
+    rng = np.random.default_rng(5)
+    x, away = rng.normal(size=(2, 1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(1, keepdims=True) * x
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    # Each vector has one neighbour at a cosine of 0.951, and one just too far at 0.949.
+    rows = [*x, *(0.951 * x + (1 - 0.951**2) ** 0.5 * away), *(0.949 * x - (1 - 0.949**2) ** 0.5 * away)]
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    assert len(near_vectors.centroids(df.selectExpr("vec_id as id", "embedding as vector"), len(rows))) >= 100
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in link(df).collect()}
+    assert found == {i: (int(i < 3000), i % 1500 if i < 3000 else i) for i in range(4500)}
+    assert link(df).join(true_links(df), "vec_id").where("n_links != n_true").count() == 0
+
+
 def test_audited_recall(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
     both = link(rows).join(true_links(rows), "vec_id").agg(F.sum("n_links"), F.sum("n_true")).first()
