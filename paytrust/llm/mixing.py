@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from paytrust.llm.texts import numbered
 from paytrust.session import materialize
 
 #: Weights by the sources' order, repeating.
@@ -44,16 +45,16 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     return rows.select("source", "source_size", target.alias("target"))
 
 
-def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, epochs: int = 2) -> DataFrame:
+def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, epochs: int = 2, carried: tuple[str, ...] = ()) -> DataFrame:
     """Words to take of every document (column `taken`), repeats counted.
 
-    Reads doc_id, text and source and ignores other columns.  One row per
-    input row; a null text has no words, a null source is a source of its own.
+    Reads doc_id, text and source, returns the columns named in `carried` as
+    they are, and ignores others.  One row per input row; a null text has no words, a null source is a source of its own.
     The order depends on ids and texts only, so reruns agree; rows equal in
     both are interchangeable.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = documents.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("key"))
+    sized = documents.select(*carried, "doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("key"))
     dealt = sized.repartitionByRange(F.col("source"), "key", "doc_id", "size")
     dealt = materialize(dealt.withColumn("part", F.spark_partition_id()))
 
@@ -65,7 +66,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     budgets = sums.withColumnRenamed("source", "name").join(sizes, F.col("name").eqNullSafe(F.col("source"))).drop("name")
     budgets = budgets.select(F.col("source").alias("b_source"), F.col("part").alias("b_part"), "begin", "source_size", "target")
 
-    within = Window.partitionBy("part", "source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("part", "source").orderBy("key", "doc_id", "size", *carried).rowsBetween(Window.unboundedPreceding, -1)
     rows = dealt.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     rows = rows.join(budgets, (rows.part == budgets.b_part) & rows.source.eqNullSafe(budgets.b_source))
     budget = F.round("target").cast("long")
@@ -73,7 +74,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     taken = [
         F.greatest(F.lit(0), F.least(F.col("size"), budget - F.lit(e) * F.col("source_size") - position)) for e in range(epochs)
     ]
-    return rows.select("doc_id", "source", "size", "source_size", "target", sum(taken[1:], taken[0]).cast("long").alias("taken"))
+    return rows.select(*carried, "doc_id", "source", "size", "source_size", "target", sum(taken[1:], taken[0]).cast("long").alias("taken"))
 
 
 def apply(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, epochs: int = 2) -> DataFrame:
@@ -82,7 +83,7 @@ def apply(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float
     Documents are whole here, so the one on which a source's budget ends is
     rounded.  A document without words is dropped.
     """
-    counts = mix(documents, weights, share, epochs).where("taken > 0").select(F.col("doc_id").alias("mix_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("mix_times"))
-    counts = counts.where("mix_times > 0").groupBy("mix_id").agg(F.max("mix_times").alias("mix_times"))
-    chosen = documents.join(counts, documents.doc_id == counts.mix_id)
-    return chosen.withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), "mix_times"))).select(*documents.columns)
+    rows = numbered(documents)
+    taken = mix(rows.select("row", "given.doc_id", "given.text", "given.source"), weights, share, epochs, ("row",)).where("taken > 0")
+    counts = taken.select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
+    return rows.join(counts, "row").withColumn("epoch", F.explode(F.sequence(F.lit(1), "times"))).select("given.*")

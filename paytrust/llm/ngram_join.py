@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from paytrust.llm.texts import LOWER_CODES, STEP, Texts, map_texts, mix, pieces, windows
+from paytrust.llm.texts import LOWER_CODES, STEP, Texts, map_texts, mix, numbered, pieces, windows
 from paytrust.operators.components import components
 from paytrust.session import materialize, new_workspace
 
@@ -198,9 +198,16 @@ def join(documents: DataFrame) -> DataFrame:
     n-grams.  Null ids are the largest.  Other columns than doc_id and text
     are ignored.
     """
+    found = grouped(documents.select("doc_id", "text"))
+    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("name"))
+    return found.select("doc_id", "n_shingles", alone.alias("component_id"))
+
+
+def grouped(documents: DataFrame) -> DataFrame:
+    """All columns but the text, with each row's n_shingles, its group of sets (`group`) and that group's smallest id (`name`)."""
     spark = documents.sparkSession
     folder = new_workspace(spark, "ngram-join")
-    named = materialize(map_texts(documents.select("doc_id", "text"), identities, "n_shingles long, set_id long, marks array<long>"))
+    named = materialize(map_texts(documents, identities, "n_shingles long, set_id long, marks array<long>"))
     ranked = frequent(documents)
     # The mean length of the list that an n-gram is in, over the n-grams that repeat.
     light = boundary(float((ranked[1] ** 2).sum() / max(1, ranked[1].sum())) ** 0.5)
@@ -245,15 +252,19 @@ def join(documents: DataFrame) -> DataFrame:
     groups = components(links.union(more))
 
     # A group is named after its smallest document.
-    grouped = first.join(groups, first.set_id == groups.id).select("set_id", "first_id", "component_id")
-    names = materialize(grouped.groupBy("component_id").agg(F.min("first_id").alias("name")).join(grouped, "component_id").select("set_id", "name"))
-    own = first.select("set_id", "first_id").join(names, "set_id", "left").select("set_id", F.coalesce("name", "first_id").alias("name"))
-    found = named.join(materialize(own), "set_id")
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("name"))
-    return found.select("doc_id", "n_shingles", alone.alias("component_id"))
+    linked = first.join(groups, first.set_id == groups.id).select("set_id", "first_id", "component_id")
+    names = materialize(linked.groupBy("component_id").agg(F.min("first_id").alias("name")).join(linked, "component_id").select("set_id", "name", "component_id"))
+    own = first.select("set_id", "first_id").join(names, "set_id", "left").select("set_id", F.coalesce("name", "first_id").alias("name"), F.coalesce("component_id", "set_id").alias("group"))
+    return named.join(materialize(own), "set_id").drop("set_id", "marks")
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays, with all its columns."""
-    kept = join(documents).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, documents.doc_id == kept.kept_id, "left_semi")
+    """The documents without near copies: of each group one row with the smallest id stays, with all its columns.
+
+    Null ids are the largest.  Every text without words stays.
+    """
+    rows = numbered(documents)
+    found = grouped(rows.select("row", "given.doc_id", "given.text"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("best")
+    kept = found.groupBy("group", F.when(F.col("n_shingles") == 0, F.col("row")).alias("alone")).agg(best).select("best.row")
+    return rows.join(kept, "row", "left_semi").select("given.*")

@@ -14,7 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
+
+from paytrust.session import new_workspace
 
 CHUNK_BYTES = 2 << 20
 SPACE = np.zeros(256, bool)
@@ -123,6 +125,17 @@ def pieces(batch: pa.RecordBatch, text: str, most: int = CHUNK_BYTES) -> Iterato
         lo = hi
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Each row as a struct `given`, with a number of its own, `row`.
+
+    Ids can be null or repeat.  The rows are written out once, so that every
+    later read finds the same numbers.
+    """
+    folder = new_workspace(df.sparkSession, "numbered")
+    df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def map_texts(df: DataFrame, make: Callable[[Texts], dict], schema: str, text: str = "text") -> DataFrame:
     """One output row per row of `df`: its columns other than the text, then those that `make` returns.
 

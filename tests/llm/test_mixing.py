@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from paytrust.llm.mixing import mix
+from paytrust.llm.mixing import apply, mix
 
 
 def targets(sizes: dict) -> dict:
@@ -43,3 +43,9 @@ def test_mix_meets_targets(spark):
     again = mix(df.repartition(5)).collect()
     assert sorted(map(str, again)) == sorted(map(str, found))
     assert mix(df.limit(0)).count() == 0
+
+
+def test_rows_without_ids_are_mixed(spark):
+    rows = [(None, f"word{i} and more", "s") for i in range(20)]
+    # A single source is taken one and a half times.
+    assert apply(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 30

@@ -61,3 +61,9 @@ def test_one_document_of_each_group_stays(spark):
     kept = distinct_documents(documents(spark, given, extra=True))
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4] and "component_id" in kept.columns
     assert join(kept.limit(0)).count() == 0
+
+
+def test_documents_without_ids_stay(spark):
+    given = [(None, "a b c d e f"), (None, "other words stand here now"), (None, ""), (3, "A b c d e f"), (4, "words of one more text")]
+    kept = distinct_documents(documents(spark, given, extra=True)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, ""), (0, "other words stand here now"), (3, "A b c d e f"), (4, "words of one more text")]
