@@ -49,3 +49,8 @@ def test_rows_without_ids_are_mixed(spark):
     rows = [(None, f"word{i} and more", "s") for i in range(20)]
     # A single source is taken one and a half times.
     assert apply(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 30
+
+
+def test_repeated_rows_keep_to_the_budget(spark):
+    rows = [(1, "three words here", "s")] * 20
+    assert apply(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 30

@@ -67,3 +67,9 @@ def test_documents_without_ids_stay(spark):
     given = [(None, "a b c d e f"), (None, "other words stand here now"), (None, ""), (3, "A b c d e f"), (4, "words of one more text")]
     kept = distinct_documents(documents(spark, given, extra=True)).collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, ""), (0, "other words stand here now"), (3, "A b c d e f"), (4, "words of one more text")]
+
+
+def test_one_row_stays_of_a_repeated_document(spark):
+    given = [(1, "a b c d e f")] * 5 + [(2, "a b c d e f"), (7, "one text under this id"), (7, "quite another under the same id")]
+    kept = distinct_documents(documents(spark, given)).collect()
+    assert sorted(tuple(r) for r in kept) == [(1, "a b c d e f"), *given[-2:]]
