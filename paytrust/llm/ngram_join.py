@@ -207,7 +207,7 @@ def grouped(documents: DataFrame) -> DataFrame:
     """All columns but the text, with each row's n_shingles, its group of sets (`group`) and that group's smallest id (`name`)."""
     spark = documents.sparkSession
     folder = new_workspace(spark, "ngram-join")
-    named = materialize(map_texts(documents, identities, "n_shingles long, set_id long, marks array<long>"))
+    named = materialize(map_texts(documents.withColumn("text_key", F.xxhash64("text")), identities, "n_shingles long, set_id long, marks array<long>"))
     ranked = frequent(documents)
     # The mean length of the list that an n-gram is in, over the n-grams that repeat.
     light = boundary(float((ranked[1] ** 2).sum() / max(1, ranked[1].sum())) ** 0.5)
@@ -223,11 +223,11 @@ def grouped(documents: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/lists")
     rows = spark.read.parquet(f"{folder}/lists")
 
-    # One text stands for all copies of a set.
+    # One text stands for all copies of a set; ids can be null or have several texts, so it is found by id and content.
     shared = rows.select("set_id").distinct()
-    first = materialize(named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("marks").alias("marks"), F.first("n_shingles").alias("size")))
-    chosen = first.join(shared, "set_id")
-    held = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("first_id")).select("set_id", "text")
+    first = materialize(named.groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("best"), F.first("marks").alias("marks"), F.first("n_shingles").alias("size")).select("set_id", F.col("best.doc_id").alias("first_id"), F.col("best.text_key").alias("first_key"), "marks", "size"))
+    chosen = first.join(shared, "set_id").select("set_id", "first_id", "first_key")
+    held = documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key"))).select("set_id", "text")
     held.dropDuplicates(["set_id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
@@ -255,7 +255,7 @@ def grouped(documents: DataFrame) -> DataFrame:
     linked = first.join(groups, first.set_id == groups.id).select("set_id", "first_id", "component_id")
     names = materialize(linked.groupBy("component_id").agg(F.min("first_id").alias("name")).join(linked, "component_id").select("set_id", "name", "component_id"))
     own = first.select("set_id", "first_id").join(names, "set_id", "left").select("set_id", F.coalesce("name", "first_id").alias("name"), F.coalesce("component_id", "set_id").alias("group"))
-    return named.join(materialize(own), "set_id").drop("set_id", "marks")
+    return named.join(materialize(own), "set_id").drop("set_id", "marks", "text_key")
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:

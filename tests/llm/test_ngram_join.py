@@ -73,3 +73,11 @@ def test_one_row_stays_of_a_repeated_document(spark):
     given = [(1, "a b c d e f")] * 5 + [(2, "a b c d e f"), (7, "one text under this id"), (7, "quite another under the same id")]
     kept = distinct_documents(documents(spark, given)).collect()
     assert sorted(tuple(r) for r in kept) == [(1, "a b c d e f"), *given[-2:]]
+
+
+def test_links_of_texts_without_an_id_of_their_own(spark):
+    words = [[f"{name}{i}" for i in range(60)] for name in "abc"]
+    given = [(None, " ".join(words[0])), (1, " ".join(words[0][1:]))]
+    given += [(5, " ".join(w)) for w in words[1:]] + [(2 + i, " ".join(w[1:])) for i, w in enumerate(words[1:])]
+    found = sorted((r["n_shingles"], r["doc_id"] or 0, r["component_id"]) for r in join(documents(spark, given)).collect())
+    assert found == [(55, 1, 1), (55, 2, 2), (55, 3, 3), (56, 0, 1), (56, 5, 2), (56, 5, 3)]
