@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paytrust.llm import language_model, mixing, ngram_join, packing, personal_data, quality_model, quality_rules, repeats, token_counts, near_vectors as vector_graph
+from paytrust.llm import conversation_tree, language_model, mixing, ngram_join, packing, personal_data, quality_model, quality_rules, repeats, token_counts, near_vectors as vector_graph
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of near-identical embeddings."""
     rows = vector_graph.link(table(spark, sf_dir, "embeddings"))
     return rows.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every beginning that conversations share, with the text that a cache of it would save."""
+    return conversation_tree.end_digests(conversation_tree.build(table(spark, sf_dir, "conversations")))
