@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paytrust.llm import conversation_tree, language_model, mixing, ngram_join, packing, personal_data, quality_model, quality_rules, repeats, token_counts, near_vectors as vector_graph
+from paytrust.llm import conversation_tree, language_model, mixing, ngram_join, packing, periodic_runs, personal_data, quality_model, quality_rules, repeats, token_counts, near_vectors as vector_graph
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,22 @@ def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every beginning that conversations share, with the text that a cache of it would save."""
     return conversation_tree.end_digests(conversation_tree.build(table(spark, sf_dir, "conversations")))
+
+
+def run_summary(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repetitive one, and digests of all runs and of the collapsed text."""
+    rows = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    best = F.aggregate("runs", none, lambda best, r: F.when(best.isNull() | (r.length * best.period > best.length * r.period), r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    rows = rows.withColumn("best", best)
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repeated_stretches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document says the same again and again."""
+    return run_summary(table(spark, sf_dir, "documents"))
