@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paytrust.llm import conversation_tree, language_model, mixing, ngram_join, packing, periodic_runs, personal_data, quality_model, quality_rules, repeats, token_counts, near_vectors as vector_graph
+from paytrust.llm import conversation_tree, language, language_model, mixing, ngram_join, packing, periodic_runs, personal_data, quality_model, quality_rules, repeats, token_counts, near_vectors as vector_graph
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -103,3 +103,10 @@ def run_summary(documents: DataFrame) -> DataFrame:
 def repeated_stretches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document says the same again and again."""
     return run_summary(table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document; one in three documents is held out of the model."""
+    documents = table(spark, sf_dir, "documents")
+    found = language.identify(documents, language.train(documents.where(bucket(3) != 1)))
+    return found.select("doc_id", (bucket(3) == 1).alias("held_out"), "lang_pred", "score")
