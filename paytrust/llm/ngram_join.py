@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from paytrust.llm.texts import LOWER_CODES, STEP, Texts, map_texts, mix, numbered, pieces, windows
+from paytrust.llm.texts import LOWER_CODES, STEP, Texts, map_texts, mix, numbered, passing_workspace, pieces, windows
 from paytrust.operators.components import components
 from paytrust.session import materialize, new_workspace
 
@@ -206,50 +206,51 @@ def join(documents: DataFrame) -> DataFrame:
 def grouped(documents: DataFrame) -> DataFrame:
     """All columns but the text, with each row's n_shingles, its group of sets (`group`) and that group's smallest id (`name`)."""
     spark = documents.sparkSession
-    folder = new_workspace(spark, "ngram-join")
     named = materialize(map_texts(documents.withColumn("text_key", F.xxhash64("text")), identities, "n_shingles long, set_id long, marks array<long>"))
     ranked = frequent(documents)
     # The mean length of the list that an n-gram is in, over the n-grams that repeat.
     light = boundary(float((ranked[1] ** 2).sum() / max(1, ranked[1].sum())) ** 0.5)
 
-    make = listings(ranked, light)
-    listed = documents.select("text").mapInArrow(
-        lambda batches: (make(texts) for batch in batches for _, texts in pieces(batch, "text")), "list long, set_id long, n int, place int"
-    )
-    in_list = Window.partitionBy("list").orderBy(F.xxhash64("list", "set_id"), "set_id")
-    before = {f"{c}_before": F.lag(c).over(in_list) for c in ("set_id", "n", "place")}
-    rows = listed.withColumns(before | {"set_id_after": F.lead("set_id").over(in_list)})
-    rows = rows.where("set_id != set_id_before or set_id != set_id_after")
-    rows.write.parquet(f"{folder}/lists")
-    rows = spark.read.parquet(f"{folder}/lists")
-
-    # One text stands for all copies of a set; ids can be null or have several texts, so it is found by id and content.
-    shared = rows.select("set_id").distinct()
-    first = materialize(named.groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("best"), F.first("marks").alias("marks"), F.first("n_shingles").alias("size")).select("set_id", F.col("best.doc_id").alias("first_id"), F.col("best.text_key").alias("first_key"), "marks", "size"))
-    chosen = first.join(shared, "set_id").select("set_id", "first_id", "first_key")
-    held = documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key"))).select("set_id", "text")
-    held.dropDuplicates(["set_id"]).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    # Every list has its own random order, so a set meets others in each; it is compared with those it meets most.
-    met = rows.where("set_id != set_id_before").where(possible("n_before", "place_before", "n", "place"))
-    met = met.groupBy("set_id", F.col("set_id_before").alias("other")).count()
-    marked = first.select(F.col("set_id").alias("other"), F.col("marks").alias("other_marks"), F.col("size").alias("other_size"))
-    met = met.join(first, "set_id").join(marked, "other").where(alike("size", "marks", "other_size", "other_marks"))
-    most = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "other"))
-    near = met.withColumn("order", most).where(F.col("order") <= MET)
-    near = materialize(near.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
-    links = materialize(verified(near, texts))
-    groups = materialize(components(links))
-
-    lists = rows.join(groups, rows.set_id == groups.id, "left").select("list", "set_id", "n", "place", F.coalesce("component_id", "set_id").alias("group"))
-    mixed = lists.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("list")
-    lists = lists.join(mixed, "list").distinct().join(first.select("set_id", "marks"), "set_id")
-    x, y = (lists.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "place", "group", "marks")]) for side in "xy")
-    far = x.join(y, "list").where((F.col("x_set_id") < F.col("y_set_id")) & (F.col("x_group") != F.col("y_group")) & possible("x_n", "x_place", "y_n", "y_place") & alike("x_n", "x_marks", "y_n", "y_marks"))
-    far = far.select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct()
-    more = verified(far.join(near, ["a", "b"], "left_anti"), texts)
-    groups = components(links.union(more))
+    # The lists and texts take much room, so they go as soon as the groups are known.
+    with passing_workspace(spark, "ngram-join") as folder:
+        make = listings(ranked, light)
+        listed = documents.select("text").mapInArrow(
+            lambda batches: (make(texts) for batch in batches for _, texts in pieces(batch, "text")), "list long, set_id long, n int, place int"
+        )
+        in_list = Window.partitionBy("list").orderBy(F.xxhash64("list", "set_id"), "set_id")
+        before = {f"{c}_before": F.lag(c).over(in_list) for c in ("set_id", "n", "place")}
+        rows = listed.withColumns(before | {"set_id_after": F.lead("set_id").over(in_list)})
+        rows = rows.where("set_id != set_id_before or set_id != set_id_after")
+        rows.write.parquet(f"{folder}/lists")
+        rows = spark.read.parquet(f"{folder}/lists")
+
+        # One text stands for all copies of a set; ids can be null or have several texts, so it is found by id and content.
+        shared = rows.select("set_id").distinct()
+        first = materialize(named.groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("best"), F.first("marks").alias("marks"), F.first("n_shingles").alias("size")).select("set_id", F.col("best.doc_id").alias("first_id"), F.col("best.text_key").alias("first_key"), "marks", "size"))
+        chosen = first.join(shared, "set_id").select("set_id", "first_id", "first_key")
+        held = documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key"))).select("set_id", "text")
+        held.dropDuplicates(["set_id"]).write.option("compression", "zstd").parquet(f"{folder}/texts")
+        texts = spark.read.parquet(f"{folder}/texts")
+
+        # Every list has its own random order, so a set meets others in each; it is compared with those it meets most.
+        met = rows.where("set_id != set_id_before").where(possible("n_before", "place_before", "n", "place"))
+        met = met.groupBy("set_id", F.col("set_id_before").alias("other")).count()
+        marked = first.select(F.col("set_id").alias("other"), F.col("marks").alias("other_marks"), F.col("size").alias("other_size"))
+        met = met.join(first, "set_id").join(marked, "other").where(alike("size", "marks", "other_size", "other_marks"))
+        most = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "other"))
+        near = met.withColumn("order", most).where(F.col("order") <= MET)
+        near = materialize(near.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
+        links = materialize(verified(near, texts))
+        groups = materialize(components(links))
+
+        lists = rows.join(groups, rows.set_id == groups.id, "left").select("list", "set_id", "n", "place", F.coalesce("component_id", "set_id").alias("group"))
+        mixed = lists.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("list")
+        lists = lists.join(mixed, "list").distinct().join(first.select("set_id", "marks"), "set_id")
+        x, y = (lists.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "place", "group", "marks")]) for side in "xy")
+        far = x.join(y, "list").where((F.col("x_set_id") < F.col("y_set_id")) & (F.col("x_group") != F.col("y_group")) & possible("x_n", "x_place", "y_n", "y_place") & alike("x_n", "x_marks", "y_n", "y_marks"))
+        far = far.select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct()
+        more = verified(far.join(near, ["a", "b"], "left_anti"), texts)
+        groups = materialize(components(links.union(more)))
 
     # A group is named after its smallest document.
     linked = first.join(groups, first.set_id == groups.id).select("set_id", "first_id", "component_id")
@@ -267,4 +268,7 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     found = grouped(rows.select("row", "given.doc_id", "given.text"))
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("best")
     kept = found.groupBy("group", F.when(F.col("n_shingles") == 0, F.col("row")).alias("alone")).agg(best).select("best.row")
-    return rows.join(kept, "row", "left_semi").select("given.*")
+    # Written out, the kept numbers have a known size, and while they are few no document is shuffled.
+    folder = new_workspace(documents.sparkSession, "kept")
+    kept.write.parquet(folder)
+    return rows.join(documents.sparkSession.read.parquet(folder), "row", "left_semi").select("given.*")

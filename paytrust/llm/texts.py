@@ -9,12 +9,13 @@ a batch has.  A word is a run of bytes other than ASCII white space.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paytrust.session import new_workspace
 
@@ -132,10 +133,21 @@ def numbered(df: DataFrame) -> DataFrame:
     later read finds the same numbers.
     """
     folder = new_workspace(df.sparkSession, "numbered")
-    df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")).write.parquet(folder)
+    df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")).write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
+@contextmanager
+def passing_workspace(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder for data that one step of a job needs; it is removed after that step."""
+    made = new_workspace(spark, job)
+    try:
+        yield made
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def map_texts(df: DataFrame, make: Callable[[Texts], dict], schema: str, text: str = "text") -> DataFrame:
     """One output row per row of `df`: its columns other than the text, then those that `make` returns.
 
