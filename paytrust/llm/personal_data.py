@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,8 +28,9 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: What the field labels: stretches around an @, and numbers with their usual separators.
-STRETCH = re.compile(r"[^\s@<>,;:]+@[^\s@<>,;:]+|\+?\(?[0-9](?:[\x20().-]{0,2}[0-9])*+")
+#: What the field labels: unbroken stretches around an @, and numbers with their usual separators.
+#: The part before an @ is only looked for where a stretch begins, so that long ones are read once.
+STRETCH = re.compile(r"(?<![^\s@<>,;:])[^\s@<>,;:]++@[^\s@<>,;:]+|\+?\(?[0-9](?:[\x20().-]{0,2}[0-9])*+")
 MARK = re.compile(r"[0-9@]")
 DIGITS = re.compile(r"[^0-9]+")
 #: A stretch is labelled only where the field is this sure.
@@ -78,7 +80,7 @@ def pattern_spans(text: str) -> list[Span]:
 def shape(stretch: str, digits: str) -> int:
     """The stretch's features as bits: signs in it, and its number of digits by range."""
     signs = ["@" in stretch, stretch.count(".") == 3, "(" in stretch, "-" in stretch, " " in stretch, stretch[:1] == "+"]
-    length = int(np.searchsorted((1, 4, 7, 10, 12, 14, 20), len(digits), "right"))
+    length = bisect_right((1, 4, 7, 10, 12, 14, 20), len(digits))
     checked = 14 <= len(digits) <= 19 and luhn(digits)
     return sum(bool(s) << i for i, s in enumerate([*signs, checked])) | 1 << 7 + length
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
-from paytrust.llm.personal_data import KINDS, find, pattern_spans, redact, train
+from paytrust.llm.personal_data import KINDS, find, graph, pattern_spans, redact, train
 from tests.llm.odd_rows import documents, texts
 
 PLAIN = {
@@ -38,6 +39,14 @@ def test_patterns_equal_plain_search():
         assert pattern_spans(text) == plain(text), text
 
 
+def test_long_unbroken_texts_take_linear_time():
+    rng = random.Random(5)
+    text = "".join(rng.choice("abcXYZ0123456789+/") for _ in range(10**6)) + "@"
+    start = time.perf_counter()
+    graph(text, pattern_spans(text))
+    assert time.perf_counter() - start < 20
+
+
 def test_field_adds_repeats_and_keeps_the_rest(spark):
     given = texts(3, 30) + [f"call +1 (212) 555-{i:04} or a{i}@mail.example now, room {i} of 10.0.0.{i % 250}" for i in range(300)]
     given += ["call +1 (212) 555-0199 today. " + "text " * 50 + "Again: (212) 555-0199. In 2016 we sold 350 of them."]
