@@ -42,6 +42,14 @@ def build_edges(payments: DataFrame) -> DataFrame:
     return undirected_edges(payments, "from_id", "to_id")
 
 
+def first_edges(payments: DataFrame, since: str) -> DataFrame:
+    """Friendships of a set of payments, each with the least ``since`` (a day,
+    month or file) of the payments that make it."""
+    return payments.select(since, _both_directions(F.col("from_id"), F.col("to_id"))).groupBy("src", "dst").agg(
+        F.min(since).alias(since)
+    )
+
+
 def degrees(edges: DataFrame) -> DataFrame:
     """Number of friends per user, ``(user, deg)``; a self-loop counts."""
     return edges.groupBy(F.col("src").alias("user")).agg(F.count(F.lit(1)).alias("deg"))
@@ -58,16 +66,19 @@ def neighbours(edges: DataFrame) -> DataFrame:
     ).select("user_id", "friends", F.size("friends").alias("n_friends"))
 
 
-def build_users(payments: DataFrame) -> DataFrame:
+def build_users(payments: DataFrame, since: str | None = None) -> DataFrame:
     """One row per user seen as payer or payee, named by its first username.
 
     The first appearance is the least ``(created_time, payment_id, side)``
     with the payer side before the payee side; its username is kept even
-    when null.  ``min_by`` aggregates partially before the shuffle, so a
+    when null.  With ``since`` that column counts before the time, and its
+    least value is returned too.  ``min_by`` aggregates partially before the shuffle, so a
     user present in a large share of the payments does not land whole on one
     task.
     """
+    first = [since] if since else []
     sides = payments.select(
+        *first,
         F.col("created_time"),
         F.col("payment_id"),
         F.inline(F.array(
@@ -76,7 +87,8 @@ def build_users(payments: DataFrame) -> DataFrame:
         )),
     )
     return sides.groupBy("user_id").agg(
-        F.min_by("name", F.struct("created_time", "payment_id", "side")).alias("name")
+        F.min_by("name", F.struct(*first, "created_time", "payment_id", "side")).alias("name"),
+        *[F.min(c).alias(c) for c in first],
     )
 
 

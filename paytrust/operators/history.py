@@ -40,9 +40,9 @@ def _pair(df: DataFrame) -> list[Column]:
     ]
 
 
-def flag_repeats(payments: DataFrame) -> DataFrame:
-    """Add ``verified``: an earlier payment (by created_time, payment_id)
-    joins the same unordered pair of users.
+def flag_repeats(payments: DataFrame, order: Sequence[str] = ("created_time", "payment_id")) -> DataFrame:
+    """Add ``verified``: an earlier payment (by ``order``) joins the same
+    unordered pair of users.
 
     The earliest payment of each pair is found by an aggregate that combines
     partially before the shuffle, then joined back, so a pair that holds a
@@ -51,11 +51,11 @@ def flag_repeats(payments: DataFrame) -> DataFrame:
     """
     keyed = payments.select("*", *_pair(payments))
     firsts = keyed.groupBy("_lo", "_hi").agg(
-        F.min(F.struct("created_time", "payment_id")).alias("_first")
+        F.min(F.struct(*order)).alias("_first")
     )
     return (
         keyed.join(firsts, ["_lo", "_hi"])
-        .withColumn("verified", F.struct("created_time", "payment_id") > F.col("_first"))
+        .withColumn("verified", F.struct(*order) > F.col("_first"))
         .drop("_lo", "_hi", "_first")
     )
 
@@ -67,14 +67,16 @@ def flag_history(kept: DataFrame) -> DataFrame:
     )
 
 
-def flag_against_store(kept: DataFrame, stored_edges: DataFrame) -> DataFrame:
-    """Add ``verified``: the stored graph already links the two users, or an
-    earlier kept payment joins them."""
+def flag_against_store(kept: DataFrame, stored_edges: DataFrame,
+                       order: Sequence[str] = ("created_time", "payment_id")) -> DataFrame:
+    """Add ``repeat``, an earlier kept payment (by ``order``) joins the two
+    users, and ``verified``, it does or the stored graph already links them."""
     known = stored_edges.select(
         F.col("src").alias("from_id"), F.col("dst").alias("to_id"), F.lit(True).alias("_stored")
     )
     return (
-        flag_repeats(kept)
+        flag_repeats(kept, order)
+        .withColumn("repeat", F.col("verified"))
         .join(known, ["from_id", "to_id"], "left")
         .withColumn("verified", F.col("verified") | F.coalesce(F.col("_stored"), F.lit(False)))
         .drop("_stored")

@@ -8,6 +8,8 @@ users and friendships into the store, skipping what is already there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,13 @@ from paytrust.plans import live as L
 from paytrust.session import materialize, new_workspace
 from paytrust.sources import payments as P
 from paytrust.sources import tables as TB
-from paytrust.sources.store import PaymentStore
+from paytrust.sources.files import history_files, read_history_files
+from paytrust.sources.store import LOADS, PaymentStore
 
 
 def history_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history lines of the 2016 files; other folders are left out."""
-    return P.history_lines(TB.payment_log(spark, tables_dir))
+    return TB.spread(P.history_lines(TB.payment_log(spark, tables_dir)))
 
 
 def kept_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,52 +117,73 @@ def ledger_insert_ignore(spark: SparkSession, tables_dir: str, store_dir: str |
     kept = materialize(kept_history(spark, tables_dir).select(*L.DETAIL_COLUMNS))
     store = open_store(spark, tables_dir, store_dir, "ledger")
     flagged = H.flag_against_store(kept, G.stored_graph(store.friends()))
-    stored_ids = store.ledger().select("payment_id")
-    rows = materialize(H.ledger_rows(flagged.join(stored_ids, "payment_id", "left_anti")))
+    rows = materialize(H.ledger_rows(store.lacking(flagged)))
     store.append_ledger(rows)
     return rows
 
 
 # --- loads into a store --------------------------------------------------
 
-def summarize_load(parsed: DataFrame, flagged: DataFrame) -> DataFrame:
+def summarize_load(lines: DataFrame, valid: DataFrame, flagged: DataFrame, flag: str = "verified") -> DataFrame:
     """One row of load counts: lines read, valid rows (repeats included),
-    kept ledger rows and those flagged verified.
-
-    ``parsed`` has one row per line with the flag ``valid``.
-    """
-    line_counts = parsed.agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if("valid").alias("valid_rows"),
-        F.lit(0).cast("bigint").alias("ledger_rows"),
-        F.lit(0).cast("bigint").alias("verified_rows"),
-    )
-    kept_counts = flagged.agg(
-        F.lit(0).cast("bigint").alias("lines_read"),
-        F.lit(0).cast("bigint").alias("valid_rows"),
-        F.count(F.lit(1)).alias("ledger_rows"),
-        F.count_if(F.col("verified")).alias("verified_rows"),
-    )
-    both = line_counts.unionByName(kept_counts)
-    return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                      ("lines_read", "valid_rows", "ledger_rows", "verified_rows")])
+    kept ledger rows and those whose ``flag`` is true."""
+    counts = [
+        lines.agg(F.count(F.lit(1)).alias("lines_read")),
+        valid.agg(F.count(F.lit(1)).alias("valid_rows")),
+        flagged.agg(F.count(F.lit(1)).alias("ledger_rows"), F.count_if(F.col(flag)).alias("verified_rows")),
+    ]
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in LOADS.fieldNames()])
 
 
 def load_history(store: PaymentStore, lines: DataFrame) -> DataFrame:
     """Merge history ``lines`` into ``store``; returns the load's counts.
 
-    The kept payments are checkpointed once into the shared folder, so the
+    Of the kept payments the counts call those verified whose users an earlier
+    payment of the same history joins, whatever the store held before.  The kept payments are checkpointed once into the shared folder, so the
     three appends and the counts read them instead of re-parsing.  The ledger
     is appended first, while the stored friendships are still those before
     the load; users and friendships follow.  Every append skips keys already
     stored, so a second load of the same lines appends nothing.
     """
-    kept = materialize(H.kept_payments(P.parse_history(lines)).select(*L.DETAIL_COLUMNS))
-    flagged = materialize(H.ledger_rows(H.flag_against_store(kept, G.stored_graph(store.friends()))))
-    store.append_ledger(flagged)
+    valid = materialize(P.parse_history(lines).select("source_file", "line_no", *L.DETAIL_COLUMNS))
+    kept = materialize(H.kept_payments(valid).select(*L.DETAIL_COLUMNS))
+    flagged = materialize(H.flag_against_store(kept, G.stored_graph(store.friends())))
+    store.append_ledger(H.ledger_rows(store.lacking(flagged)))
     store.append_users(G.new_users(G.build_users(kept), store.users()))
     store.append_friends(G.new_edges(G.build_edges(kept), store.friends()))
-    return summarize_load(P.checked_lines(lines), flagged)
+    return summarize_load(lines, valid, flagged, "repeat")
+
+
+def load_daily_files(store: PaymentStore, pattern: str, most: int | None = None) -> DataFrame:
+    """Load the raw daily files that ``pattern`` names and ``store`` has not
+    loaded yet, in the order of their names; returns the store's log of files.
+
+    The result is that of loading one file after another: a payment belongs
+    to the first file that holds it, and is verified when the stored graph, an
+    earlier file or an earlier payment of its file joins its users.  All new
+    files (or the first ``most``) are parsed and merged together, as rows carry
+    the file that brought them.  A load stopped at any point is completed by
+    the next one.
+    """
+    spark = store.spark
+    new = history_files(spark, pattern).join(store.files(), "source_file", "left_anti").orderBy("source_file")
+    files = (new if most is None else new.limit(most)).collect()
+    if not files:
+        return store.file_log()
+    lines = read_history_files(spark, [f["path"] for f in files])
+    valid = materialize(P.parse_history(lines).select("source_file", "line_no", *L.DETAIL_COLUMNS))
+    kept = materialize(H.first_per_key(valid, ["source_file", "payment_id"], ["created_time", "line_no"]))
+    order = ["source_file", "created_time", "payment_id"]
+    flagged = H.flag_against_store(kept, G.stored_graph(store.friends()), order)
+    store.append_ledger(materialize(store.lacking(H.first_per_key(flagged, ["payment_id"], ["source_file"]))))
+    store.append_users(materialize(G.new_users(G.build_users(kept, "source_file"), store.users())))
+    store.append_friends(materialize(G.new_edges(G.first_edges(kept, "source_file"), store.friends())))
+    read = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines_read"))
+    good = valid.groupBy("source_file").agg(F.count(F.lit(1)).alias("valid_rows"))
+    log = spark.createDataFrame([(f["source_file"],) for f in files], "source_file string")
+    store.append_files(log.join(read, "source_file", "left").join(good, "source_file", "left").na.fill(0))
+    return store.file_log()
 
 
 def backfill_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -180,9 +204,10 @@ def incremental_history_load(spark: SparkSession, tables_dir: str, store_dir: st
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of one history backfill."""
-    checked = materialize(P.checked_lines(history_lines(spark, tables_dir)))
-    kept = materialize(H.kept_payments(checked.where("valid")).select(*L.TIMED))
-    return summarize_load(checked, H.flag_history(kept))
+    lines = history_lines(spark, tables_dir)
+    valid = materialize(P.parse_history(lines).select("source_file", "line_no", *L.TIMED))
+    kept = materialize(H.kept_payments(valid).select(*L.TIMED))
+    return summarize_load(lines, valid, H.flag_history(kept))
 
 
 # --- history, then live --------------------------------------------------
@@ -209,7 +234,7 @@ def full_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_history(store, history_lines(spark, tables_dir))
     edges = materialize(G.stored_graph(store.friends()))
     live = L.live_verdicts(spark, tables_dir, edges=edges, columns=L.DETAIL_COLUMNS)
-    store.append_ledger(materialize(H.ledger_rows(live)))
+    store.append_ledger(materialize(H.ledger_rows(store.lacking(live))))
     return store.ledger()
 
 

@@ -7,15 +7,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_history_files(spark: SparkSession, pattern: str, number_lines: bool = True) -> DataFrame:
+SOURCE_FILE = r"([^/]+/[^/]+)$"
+
+
+def history_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files that ``pattern`` names, as ``(source_file, path)``; their contents are not read."""
+    found = spark.read.format("binaryFile").load(pattern).select("path")
+    return found.select(F.regexp_extract("path", SOURCE_FILE, 1).alias("source_file"), "path")
+
+
+def read_history_files(spark: SparkSession, pattern: str | list[str], number_lines: bool = True) -> DataFrame:
     """Daily JSON-lines history files as ``(source_file, line_no, value)``.
 
-    ``pattern`` is a path or glob (for example ``.../2016_*/*.json``) on any
-    Hadoop file system.  ``source_file`` is the file's last folder and name.
-    Line numbers are exact: lines are ordered by the start of the file split
-    they were read from and their position within it, then numbered per
-    file.  Numbering shuffles the lines by file; with ``number_lines=False``
-    ``line_no`` is null and nothing is shuffled.
+    ``pattern`` is a path or glob (for example ``.../2016_*/*.json``), or a
+    list of them, on any Hadoop file system.  ``source_file`` is the file's
+    last folder and name.  Line numbers are exact.  Spark reads a large file
+    in splits; the lines of each split are counted, and a line's number is
+    its place in its split after all lines of the splits before it.  So no
+    line is shuffled, but the files are read twice; with
+    ``number_lines=False`` they are read once and ``line_no`` is null.
     """
     lines = spark.read.text(pattern).select(
         F.input_file_name().alias("_path"),
@@ -23,11 +33,14 @@ def read_history_files(spark: SparkSession, pattern: str, number_lines: bool = T
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     )
-    source_file = F.regexp_extract(F.col("_path"), r"([^/]+/[^/]+)$", 1).alias("source_file")
+    source_file = F.regexp_extract(F.col("_path"), SOURCE_FILE, 1).alias("source_file")
     if not number_lines:
         return lines.select(source_file, F.lit(None).cast("int").alias("line_no"), "value")
-    order = Window.partitionBy("_path").orderBy("_block", "_pos")
-    return lines.select(source_file, F.row_number().over(order).cast("int").alias("line_no"), "value")
+    splits = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_pos").alias("_first"))
+    before = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_block")) - F.col("_lines")
+    splits = splits.select("_path", "_block", (before + 1 - F.col("_first")).alias("_shift"))
+    numbered = lines.join(splits, ["_path", "_block"])
+    return numbered.select(source_file, (F.col("_pos") + F.col("_shift")).cast("int").alias("line_no"), "value")
 
 
 def publish_raw(lines: DataFrame, bootstrap_servers: str, topic: str = "transactions") -> None:

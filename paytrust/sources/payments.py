@@ -29,9 +29,6 @@ from paytrust.functions import columns as C
 # Folder prefix of the history files a backfill reads.
 HISTORY_PREFIX = "2016"
 
-# Closes the array that a record is parsed in.
-END_OF_TEXT = "end of text"
-
 PAYMENT_COLUMNS = [
     "payment_id", "from_id", "from_username", "from_picture",
     "to_id", "to_username", "to_picture", "created_time", "message", "amount",
@@ -77,8 +74,10 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
     business).
     """
     # The parser ignores what follows a complete value.  So the text is read
-    # as the first element of an array that must end with END_OF_TEXT.
-    enclosed = F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]'))
+    # as the first element of an array whose second one is the text's own hash,
+    # which the text cannot hold.
+    own_hash = F.xxhash64(text).cast("string")
+    enclosed = F.concat(F.lit("["), text, F.lit(',"'), own_hash, F.lit('"]'))
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parsed document comes out of a one-element generator: filters on
     # the fields below are then evaluated on the parsed value, and the
@@ -87,7 +86,7 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
     docs = df.select("*", F.explode(F.array(F.try_parse_json(enclosed))).alias("_doc"))
     docs = docs.select(
         "*",
-        F.coalesce(_get("_doc", "$[1]", "string") == END_OF_TEXT, F.lit(False)).alias("_whole"),
+        F.coalesce(_get("_doc", "$[1]", "string") == own_hash, F.lit(False)).alias("_whole"),
         _get("_doc", "$[0].actor").alias("_actor"),
         _get("_doc", "$[0].transactions[0].target").alias("_target"),
     )
@@ -179,16 +178,6 @@ def parse_history(lines: DataFrame, clean: bool = True) -> DataFrame:
     )
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Every history line with its ids and time, and whether it is a valid,
-    non-business payment (``valid``)."""
-    parsed = with_parsed_fields(lines, F.col("value"))
-    return parsed.select(
-        "source_file", "line_no", "payment_id", "from_id", "to_id", "created_time",
-        (F.col("parse_ok") & ~F.col("business")).alias("valid"),
-    )
-
-
 def rejected_lines(lines: DataFrame, with_reason: bool = False) -> DataFrame:
     """History lines that cannot be parsed into a payment (quarantine)."""
     parsed = with_parsed_fields(lines, F.col("value"))
@@ -214,13 +203,23 @@ def parse_live(feed: DataFrame) -> DataFrame:
 
 def parse_live_with_value(feed: DataFrame) -> DataFrame:
     """``parse_live`` plus the record's unchanged bytes, for forwarding."""
+    return sorted_records(feed).where("dropped is null").drop("dropped")
+
+
+def sorted_records(feed: DataFrame) -> DataFrame:
+    """Every topic record as a flat payment with its unchanged bytes.
+
+    ``dropped`` says why a record is no payment to verify: 'rejected' when it
+    cannot be parsed into one, 'business' when a party is a business, else null.
+    """
     parsed = with_parsed_fields(feed, utf8_text(F.col("value")))
-    return parsed.where(F.col("parse_ok") & ~F.col("business")).select(
+    return parsed.select(
         "feed_partition", "feed_offset", "ingest_time",
         "payment_id", "from_id", "from_username", "from_picture",
         "to_id", "to_username", "to_picture", "created_time", "message",
         C.fill_amount(F.col("payment_id")).alias("amount"),
         "value",
+        F.when(~F.col("parse_ok"), "rejected").when(F.col("business"), "business").alias("dropped"),
     )
 
 

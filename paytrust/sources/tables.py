@@ -86,6 +86,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """A plain table scan, over all cores even if its files are few and small.
+
+    Counting a scan's partitions runs no job.  A large table has enough of
+    them and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def payment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw history lines: ``(source_file, line_no, value)``."""
     return read_table(spark, tables_dir, "payment_log")

@@ -2,9 +2,11 @@
 
 One Structured Streaming query reads the topic (a Kafka topic in
 production, or replayed files) and hands each micro-batch to
-``LiveFlow.process`` through ``foreachBatch``.  For every batch it
+``LiveFlow.process`` through ``foreachBatch``.  It runs until stopped
+(``start``) or until it has read what is there (``run``).  For every batch it
 
-1. parses and validates the records (redeliveries included);
+1. drops records whose partition and offset it has handled before, then parses
+   and validates the rest (redeliveries, which have new offsets, included);
 2. keeps the first delivery of each payment_id in the batch and drops
    payment_ids an earlier batch already verified;
 3. verifies the new payments against a fixed friendship graph, written once
@@ -15,7 +17,12 @@ production, or replayed files) and hands each micro-batch to
 
 Each batch overwrites only its own folders and compares only against
 batches before it, so a batch replayed after a failure rewrites the same
-rows: restarts neither lose nor double anything.  Readers compact the
+rows: restarts neither lose nor double anything.
+
+Two tables are small and replaced after each batch: ``offsets``, the ranges of
+offsets handled in each topic partition, and ``audit``, how many records of
+each minute met which fate.  Each has two folders in turn, so that the last
+batch's version stays until the next one is complete.  Readers compact the
 folders (metric partials are summed), so results do not depend on how the
 records were split into batches.  Verdict state is the verdict table itself,
 so redeliveries arriving long after the first are still recognised.
@@ -26,9 +33,10 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from paytrust.functions import columns as C
 from paytrust.operators import history as H
@@ -80,6 +88,22 @@ MINUTE_COUNTS = T.StructType([
     T.StructField("n", T.LongType()),
 ])
 
+# What has become of the records that arrived in each minute.
+AUDIT = T.StructType([
+    T.StructField("minute", T.TimestampType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
+
+# Ranges of offsets handled, first and last included.
+OFFSETS = T.StructType([
+    T.StructField("feed_partition", T.IntegerType()),
+    T.StructField("first_offset", T.LongType()),
+    T.StructField("last_offset", T.LongType()),
+])
+
+REPLACED = {"audit": AUDIT, "offsets": OFFSETS}
+
 TABLES = {
     "verdicts": VERDICTS,
     "deliveries": DELIVERIES,
@@ -87,7 +111,22 @@ TABLES = {
     "routed": ROUTED,
     "per_second": SECOND_COUNTS,
     "per_minute": MINUTE_COUNTS,
+    "arrivals_per_second": SECOND_COUNTS,
+    "arrivals_per_minute": MINUTE_COUNTS,
 }
+# Outputs that follow each payment's first delivery.
+BY_ARRIVAL = {"audit", "arrivals_per_second", "arrivals_per_minute"}
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of offsets, those that overlap or touch joined into one."""
+    in_order = Window.partitionBy("feed_partition").orderBy("first_offset", "last_offset")
+    reached = F.max("last_offset").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.coalesce(F.col("first_offset") > reached + 1, F.lit(True)).cast("int")
+    numbered = ranges.withColumn("_gap", gap).withColumn("_range", F.sum("_gap").over(in_order))
+    return numbered.groupBy("feed_partition", "_range").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")
+    ).drop("_range")
 
 
 def feed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -149,12 +188,16 @@ class LiveFlow:
     written, as later batches need them, unless only deliveries are counted.
     """
 
+    EVERYTHING = (*TABLES, "audit")
+
     def __init__(self, spark: SparkSession, root: str, edges: DataFrame, stored_ledger: DataFrame | None = None,
-                 route_servers: str | None = None, outputs: Collection[str] = tuple(TABLES)):
+                 route_servers: str | None = None, outputs: Collection[str] = EVERYTHING):
         self.spark = spark
         self.route_servers = route_servers
         self.root = root.rstrip("/")
         self.outputs = set(outputs) | ({"routed"} if route_servers else set())
+        if self.outputs & BY_ARRIVAL:
+            self.outputs.add("deliveries")
         if self.outputs != {"deliveries"}:
             self.outputs.add("verdicts")
             self.edges = self._fixed("graph", edges.select("src", "dst"))
@@ -184,11 +227,40 @@ class LiveFlow:
                 f"{self._path(name)}/{BATCH_COLUMN}={batch_id}"
             )
 
+    def _version(self, name: str, before: int | None = None) -> tuple[DataFrame, int]:
+        """A replaced table as the last batch (before batch ``before``) left it,
+        and the number of its folder."""
+        schema = T.StructType([*REPLACED[name].fields, T.StructField(BATCH_COLUMN, T.LongType()),
+                               T.StructField("slot", T.IntegerType())])
+        rows = TB.read_or_empty(self.spark, schema, self._path(name))
+        if before is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) < before)
+        last = rows.agg(F.max(F.struct(BATCH_COLUMN, "slot")).alias("last")).first()["last"]
+        slot = last["slot"] if last else 1
+        return rows.where(F.col("slot") == slot).select(*REPLACED[name].fieldNames()), slot
+
+    def _replace(self, name: str, rows: DataFrame, slot: int, batch_id: int) -> None:
+        """Write a replaced table into the folder that the version in ``slot`` does not use."""
+        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(
+            f"{self._path(name)}/slot={1 - slot}"
+        )
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of topic records."""
-        records = P.parse_live_with_value(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        handled, slot = self._version("offsets", batch_id)
+        known = handled.withColumnRenamed("feed_partition", "_partition")
+        fresh = batch.dropDuplicates(["feed_partition", "feed_offset"]).join(
+            known,
+            (F.col("feed_partition") == F.col("_partition"))
+            & F.col("feed_offset").between(F.col("first_offset"), F.col("last_offset")),
+            "left_anti",
+        )
+        records = P.sorted_records(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(records, batch_id)
+            offset = F.col("feed_offset")
+            new = records.select("feed_partition", offset.alias("first_offset"), offset.alias("last_offset"))
+            self._replace("offsets", merged_ranges(handled.unionByName(new)), slot, batch_id)
         finally:
             records.unpersist()
 
@@ -203,11 +275,13 @@ class LiveFlow:
             return df.where(F.lit(False))
         return df.where(F.col("payment_id").between(lo, hi))
 
-    def _process(self, records: DataFrame, batch_id: int) -> None:
-        self._write("deliveries", records.groupBy("payment_id").agg(
+    def _process(self, sorted_records: DataFrame, batch_id: int) -> None:
+        records = sorted_records.where("dropped is null").drop("dropped")
+        deliveries = records.groupBy("payment_id").agg(
             F.min(F.struct("ingest_time", "feed_partition", "feed_offset")).alias("first"),
             F.count(F.lit(1)).alias("deliveries"),
-        ), batch_id)
+        )
+        self._write("deliveries", deliveries, batch_id)
         if self.outputs == {"deliveries"}:
             return
         ids = records.select("payment_id").distinct()
@@ -216,7 +290,7 @@ class LiveFlow:
         # the small side of a semi-join, so the growing verdict table is
         # scanned and probed but never shuffled.
         earlier = self._in_batch_range(self.table("verdicts", before=batch_id), lo, hi).select(
-            "payment_id", "verified"
+            "payment_id", "from_id", "to_id", "verified"
         ).join(ids, "payment_id", "left_semi")
         first = H.first_deliveries(records.drop("value"))
         new = first.join(earlier.select("payment_id"), "payment_id", "left_anti")
@@ -240,9 +314,68 @@ class LiveFlow:
             unverified = verdicts.where(~F.col("verified"))
             self._write("per_second", M.per_second_counts(verdicts), batch_id)
             self._write("per_minute", M.per_minute_party_counts(unverified), batch_id)
+            if self.outputs & BY_ARRIVAL:
+                known = earlier.unionByName(verdicts.select(*earlier.columns))
+                earlier_first = self._in_batch_range(self.table("deliveries", before=batch_id), lo, hi)
+                moves = self._moves(deliveries, earlier_first, known).persist(StorageLevel.MEMORY_AND_DISK)
+                self._count_arrivals(moves, sorted_records, lo, hi, batch_id)
+                moves.unpersist()
         finally:
             verdicts.unpersist()
 
+    def _moves(self, deliveries: DataFrame, earlier: DataFrame, known: DataFrame) -> DataFrame:
+        """Where payments now count by arrival: ``change`` is 1 at the time of
+        the first delivery, and -1 where an earlier batch had counted it if
+        this batch brings an earlier delivery."""
+        old = earlier.join(deliveries.select("payment_id"), "payment_id", "left_semi").groupBy("payment_id").agg(
+            F.min("first").alias("old")
+        )
+        moved = deliveries.join(old, "payment_id", "left").where("old is null or first < old")
+        changes = F.inline(F.array(
+            F.struct(F.col("first.ingest_time").alias("arrived"), F.lit(1).alias("change")),
+            F.struct(F.col("old.ingest_time").alias("arrived"), F.lit(-1).alias("change")),
+        ))
+        return moved.select("payment_id", changes).where("arrived is not null").join(known, "payment_id")
+
+    def _count_arrivals(self, moves: DataFrame, records: DataFrame, lo, hi, batch_id: int) -> None:
+        """Add the batch to the counts by time of arrival."""
+        minute = C.epoch_minute(F.col("arrived")).alias("minute")
+        self._write("arrivals_per_second", moves.groupBy(C.epoch_second(F.col("arrived")).alias("bucket")).agg(
+            F.sum("change").alias("total"), F.sum(F.col("change") * F.col("verified").cast("int")).alias("verified")
+        ), batch_id)
+        parties = M.party_rows(moves.where(~F.col("verified")))
+        self._write("arrivals_per_minute", parties.groupBy(minute, "role", "user_id").agg(F.sum("change").alias("n")), batch_id)
+        if "audit" not in self.outputs:
+            return
+        outcome = F.when(F.col("verified"), "verified").otherwise("unverified")
+        if self.stored_ids is not None:
+            stored = self._in_batch_range(self.stored_ids, lo, hi).join(moves.select("payment_id"), "payment_id", "left_semi")
+            moves = moves.join(stored.withColumn("_stored", F.lit(True)), "payment_id", "left")
+            outcome = F.when(F.col("_stored"), "already stored").otherwise(outcome)
+        # Every delivery first counts as repeated; then each payment's first one takes the payment's outcome.
+        delivered = records.select(
+            C.epoch_minute(F.col("ingest_time")).alias("minute"), F.coalesce("dropped", F.lit("redelivered")).alias("outcome"),
+            F.lit(1).alias("n"),
+        )
+        decided = moves.select(minute, outcome.alias("outcome"), F.col("change").alias("n"))
+        taken = moves.select(minute, F.lit("redelivered").alias("outcome"), (-F.col("change")).alias("n"))
+        before, slot = self._version("audit", batch_id)
+        counts = before.unionByName(delivered).unionByName(decided).unionByName(taken).groupBy("minute", "outcome").agg(
+            F.sum("n").alias("n")
+        )
+        self._replace("audit", counts.where("n != 0"), slot, batch_id)
+
+    def start(self, stream: DataFrame, interval: str | None = None, checkpoint: str | None = None) -> StreamingQuery:
+        """Process what the stream has and what arrives later, until the returned query is stopped.
+
+        A batch starts every ``interval`` (such as '10 seconds'), or as soon as
+        the one before it is done.
+        """
+        query = stream.writeStream.foreachBatch(self.process).option(
+            "checkpointLocation", checkpoint or self._path("checkpoint")
+        )
+        return query.trigger(processingTime=interval or "0 seconds").start()
+
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> None:
         """Process everything the stream has now, then stop."""
         query = (
@@ -278,10 +411,16 @@ class LiveFlow:
     def routed(self) -> DataFrame:
         return self.table("routed").drop(BATCH_COLUMN)
 
-    def second_counts(self) -> DataFrame:
-        return self.table("per_second").groupBy("bucket").agg(
+    def audit(self) -> DataFrame:
+        """Records per minute of arrival and outcome, as of the last batch."""
+        return self._version("audit")[0]
+
+    def second_counts(self, name: str = "per_second") -> DataFrame:
+        """Payments per second of payment time, or of arrival (``arrivals_per_second``)."""
+        return self.table(name).groupBy("bucket").agg(
             F.sum("total").cast("bigint").alias("total"), F.sum("verified").cast("bigint").alias("verified")
         )
 
-    def minute_counts(self) -> DataFrame:
-        return self.table("per_minute").groupBy("minute", "role", "user_id").agg(F.sum("n").cast("bigint").alias("n"))
+    def minute_counts(self, name: str = "per_minute") -> DataFrame:
+        """Unverified payments per party and minute of payment time, or of arrival (``arrivals_per_minute``)."""
+        return self.table(name).groupBy("minute", "role", "user_id").agg(F.sum("n").cast("bigint").alias("n"))

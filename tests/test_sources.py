@@ -48,3 +48,12 @@ def test_jdbc_round_trip(spark, data_root):
     back = files.read_jdbc_table(spark, url, "users", "user_id", bounds[0], bounds[1] + 1, partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert bag(back.select(F.col("USER_ID").cast("bigint"), F.col("FULL_NAME"))) == bag(users)
+
+
+def test_nothing_may_follow_a_record(spark):
+    # Made-up records, two of them with text after the object.
+    party = {"id": "1", "username": "a", "picture": None, "is_business": False}
+    good = json.dumps({"payment_id": 5, "created_time": "2016-01-02T03:04:05Z", "message": "m", "actor": party, "transactions": [{"target": party}]})
+    lines = [good, f'{good},"end of text"', f'{good},"end of text"] and anything', f"{good}, {good}", f" {good} "]
+    rows = spark.createDataFrame([("2016_01/x.json", i, v) for i, v in enumerate(lines)], TB.PAYMENT_LOG)
+    assert sorted(r["line_no"] for r in P.parse_history(rows).collect()) == [0, 4]

@@ -91,5 +91,4 @@ def test_loads_into_a_lasting_store(spark, tables, scratch):
     assert bag(HP.backfill_history(spark, tables, root)) == first
     loads = bag(spark.read.parquet(os.path.join(root, "loads")))
     lines, valid, kept, verified = HP.load_summary(spark, tables).first()
-    # The second load finds the friendships of every payment in the store.
-    assert loads == Counter([(lines, valid, kept, verified), (lines, valid, kept, kept)])
+    assert loads == Counter([(lines, valid, kept, verified)])

@@ -15,6 +15,7 @@ from paytrust.sources import tables as TB
 from paytrust.streaming import jobs as SJ
 from paytrust.streaming.flow import LiveFlow, feed_files
 from tests.test_against_model import bag
+from tests.test_sql import duck
 
 
 def split_feed(tables: str, out_dir: str, parts: int) -> list[str]:
@@ -101,6 +102,33 @@ def test_first_delivery_in_a_later_batch(spark, tables, scratch):
     assert bag(counts) == bag(LP.throughput_ingest_time(spark, tables))
 
 
+def test_flow_keeps_running_and_ignores_offsets_read_again(spark, tables, expected, scratch):
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(feed_dir)
+    early, late = split_feed(tables, scratch, 2)
+    flow = new_flow(spark, tables, os.path.join(scratch, "flow"))
+    # The later half comes first, so first deliveries change; then both halves are read again.
+    os.link(late, os.path.join(feed_dir, "0.parquet"))
+    query = flow.start(feed_files(spark, feed_dir, max_files_per_trigger=1))
+    try:
+        query.processAllAvailable()
+        half = flow.audit().agg(F.sum("n")).first()[0]
+        os.link(early, os.path.join(feed_dir, "1.parquet"))
+        query.processAllAvailable()
+        whole = bag(flow.audit())
+        for i, path in enumerate((late, early)):
+            os.link(path, os.path.join(feed_dir, f"again-{i}.parquet"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert half == pq.read_metadata(late).num_rows
+    assert bag(flow.audit()) == whole == duck(tables, SJ.LIVE_FLOW_AUDIT_SQL)
+    assert bag(flow.routed()) == expected["routed"]
+    assert flow.deliveries().agg(F.sum("deliveries")).first()[0] == LP.parse_live(spark, tables).count()
+    assert bag(flow.second_counts("arrivals_per_second").where("total != 0")) == bag(LP.throughput_ingest_time(spark, tables))
+    assert SJ.throughput_now(flow).count() == 21 and SJ.suspects_now(flow).where("n <= 0").count() == 0
+
+
 def test_second_run_in_the_same_folder(spark, tables, expected, scratch):
     first = bag(SJ.stream_verify(spark, tables, scratch))
     graph = sorted(os.listdir(os.path.join(scratch, "graph")))
