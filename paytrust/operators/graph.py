@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: The day since when friendships without a day have existed.
+FIRST_DAY = "0001-01-01"
+
+
 def _both_directions(a: Column, b: Column) -> Column:
     return F.inline(F.array(
         F.struct(a.alias("src"), b.alias("dst")),
@@ -50,6 +54,13 @@ def first_edges(payments: DataFrame, since: str) -> DataFrame:
     )
 
 
+def always_since(pairs: DataFrame) -> DataFrame:
+    """Both directions of ``(from_id, to_id, since)`` rows with their least
+    ``since``; null, for friendships that have always existed, becomes the
+    first day of the calendar."""
+    return first_edges(pairs.withColumn("since", F.coalesce("since", F.lit(FIRST_DAY).cast("date"))), "since")
+
+
 def degrees(edges: DataFrame) -> DataFrame:
     """Number of friends per user, ``(user, deg)``; a self-loop counts."""
     return edges.groupBy(F.col("src").alias("user")).agg(F.count(F.lit(1)).alias("deg"))

@@ -29,7 +29,7 @@ micro-batch of pairs is broadcast and the large graph is only scanned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytrust.operators.graph import degrees
@@ -38,8 +38,8 @@ from paytrust.session import materialize
 MAX_HOPS = 3
 
 
-def _edges_as(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    return edges.select(F.col("src").alias(src), F.col("dst").alias(dst))
+def _edges_as(edges: DataFrame, src: str, dst: str, *more: Column) -> DataFrame:
+    return edges.select(F.col("src").alias(src), F.col("dst").alias(dst), *more)
 
 
 def _oriented(pairs: DataFrame, deg: DataFrame, p: str, q: str) -> DataFrame:
@@ -128,6 +128,56 @@ def verify_payments(payments: DataFrame, edges: DataFrame, max_hops: int = MAX_H
     )
 
 
+def _solved(asked: DataFrame, walks: DataFrame, hops: int) -> DataFrame:
+    """The ``(u, v, day)`` whose walk exists before the day."""
+    return asked.join(walks, ["u", "v"]).where("since < day").select("u", "v", "day", F.lit(hops).alias("hops"))
+
+
+def _until(asked: DataFrame, solved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is still asked, and its distinct pairs with the latest day asked for."""
+    rest = asked.join(solved, ["u", "v", "day"], "left_anti")
+    return rest, rest.groupBy("u", "v").agg(F.max("day").alias("until"))
+
+
+def _first_meeting(oriented: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
+    """For each of ``keys``, since when its parties ``_s`` and ``_t`` have shared a friend, if before ``until``."""
+    a = _edges_as(edges, "_s", "_m", F.col("since").alias("_a"))
+    b = _edges_as(edges, "_m", "_t", F.col("since").alias("_b"))
+    met = oriented.join(a, "_s").where("_a < until").join(b, ["_m", "_t"]).where("_b < until")
+    return met.groupBy(*keys).agg(F.min(F.greatest("_a", "_b")).alias("since"))
+
+
+def verify_in_growing_graph(payments: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``hops`` and ``verified`` by the graph as it stood before each payment's ``day``.
+
+    ``edges`` is symmetric, with the day ``since`` when each friendship has
+    existed.  A walk exists since its youngest friendship does.  So each pair of
+    users needs only the earliest day on which a walk of each length exists,
+    and all days are verified in one pass, with the steps of
+    ``connection_hops``.  Pairs are expanded only by friendships older than
+    the last day asked for.
+    """
+    edges = materialize(edges.select("src", "dst", "since"))
+    asked = materialize(payments.select(F.col("from_id").alias("u"), F.col("to_id").alias("v"), "day").distinct())
+    hop1 = materialize(_solved(asked, _edges_as(edges, "u", "v", F.col("since")), 1))
+
+    deg = degrees(edges)
+    rest, pairs = _until(asked, hop1)
+    meeting = _first_meeting(_oriented(pairs, deg, "u", "v"), edges, ["u", "v"])
+    hop2 = materialize(_solved(rest, meeting, 2))
+
+    rest, pairs = _until(rest, hop2)
+    first = _edges_as(edges, "_s", "_via", F.col("since").alias("_first"))
+    via = _oriented(pairs, deg, "u", "v").join(first, "_s").where("_first < until")
+    via = materialize(via.select("u", "v", "_first", "until", "_via", F.col("_t").alias("_end")))
+    ends = via.groupBy("_via", "_end").agg(F.max("until").alias("until"))
+    meeting = _first_meeting(_oriented(ends, deg, "_via", "_end"), edges, ["_via", "_end"])
+    walks = via.join(meeting, ["_via", "_end"]).groupBy("u", "v").agg(F.min(F.greatest("_first", "since")).alias("since"))
+    found = hop1.unionByName(hop2).unionByName(_solved(rest, walks, 3))
+    found = found.select(F.col("u").alias("from_id"), F.col("v").alias("to_id"), "day", "hops")
+    return payments.join(found, ["from_id", "to_id", "day"], "left").withColumn("verified", F.col("hops").isNotNull())
+
+
 def common_friend_counts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """``(u, v, common)``: the number of friends the two parties share.
 

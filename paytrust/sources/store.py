@@ -7,8 +7,9 @@ come from anti-joining new rows against the table's keys before writing, so
 a rerun appends nothing.  The ledger's appended part is partitioned by the
 UTC day of ``created_time``.
 
-Rows that a load of daily files appends also carry the ``source_file`` that
-brought them.  A file counts as loaded once it stands in the table ``files``,
+Friendships may carry the day ``since`` when they have existed; others have
+always existed.  Rows that a load of daily files appends also carry the
+``source_file`` that brought them.  A file counts as loaded once it stands in the table ``files``,
 which is written last; what each file added is counted from the rows
 themselves, so a load that was stopped halfway is completed by the next one.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paytrust.functions import columns as C
+from paytrust.operators.graph import always_since
 from paytrust.sources import tables as TB
 
 
@@ -34,9 +36,9 @@ LOADS = T.StructType([
 ])
 
 
-def _with_file(rows: DataFrame, *columns) -> DataFrame:
-    """``columns`` of ``rows``, and the file that brought them if that is known."""
-    return rows.select(*columns, *[c for c in rows.columns if c == "source_file"])
+def _with_origin(rows: DataFrame, *columns) -> DataFrame:
+    """``columns`` of ``rows``, and the file that brought them or their first day if that is known."""
+    return rows.select(*columns, *[c for c in rows.columns if c in ("source_file", "since")])
 
 
 class PaymentStore:
@@ -73,6 +75,15 @@ class PaymentStore:
         appended = TB.read_or_empty(self.spark, TB.FRIEND_STORE, self._path("friends"))
         return self._with_seed(appended, "friend_store")
 
+    def dated_friends(self) -> DataFrame:
+        """Both directions of every friendship, ``(src, dst, since)``; ``since``
+        is the first day of the calendar where a friendship has always existed."""
+        schema = T.StructType([*TB.FRIEND_STORE.fields, T.StructField("since", T.DateType())])
+        appended = TB.read_or_empty(self.spark, schema, self._path("friends"))
+        seed = self._seed("friend_store")
+        rows = appended if seed is None else seed.unionByName(appended, allowMissingColumns=True)
+        return always_since(rows.select(F.col("id1").alias("from_id"), F.col("id2").alias("to_id"), "since"))
+
     def ledger(self) -> DataFrame:
         schema = T.StructType(TB.LEDGER.fields + [T.StructField("day", T.DateType())])
         appended = TB.read_or_empty(self.spark, schema, self._path("ledger")).select(*TB.LEDGER_COLUMNS)
@@ -106,11 +117,11 @@ class PaymentStore:
 
     def append_users(self, rows: DataFrame) -> None:
         """Append ``(user_id, name)`` rows as stored users."""
-        _with_file(rows, "user_id", F.col("name").alias("full_name")).write.mode("append").parquet(self._path("users"))
+        _with_origin(rows, "user_id", F.col("name").alias("full_name")).write.mode("append").parquet(self._path("users"))
 
     def append_friends(self, edges: DataFrame) -> None:
         """Append ``(src, dst)`` edge rows as stored friendships."""
-        _with_file(edges, F.col("src").alias("id1"), F.col("dst").alias("id2")).write.mode("append").parquet(
+        _with_origin(edges, F.col("src").alias("id1"), F.col("dst").alias("id2")).write.mode("append").parquet(
             self._path("friends")
         )
 
@@ -136,7 +147,7 @@ class PaymentStore:
         over several tasks.
         """
         (
-            _with_file(fresh, *TB.LEDGER_COLUMNS).repartitionByRange("created_time")
+            _with_origin(fresh, *TB.LEDGER_COLUMNS).repartitionByRange("created_time")
             .withColumn("day", C.epoch_day(F.col("created_time")))
             .write.mode("append").partitionBy("day").parquet(self._path("ledger"))
         )

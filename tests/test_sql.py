@@ -7,8 +7,10 @@ from collections import Counter
 import duckdb
 import pytest
 
+from paytrust.plans import growth as GP
 from paytrust.plans import history as HP
 from paytrust.plans import live as LP
+from paytrust.plans import suspects as XP
 from paytrust.plans import views as VP
 from paytrust.streaming import jobs as SJ
 from tests.test_against_model import bag, norm
@@ -127,3 +129,20 @@ def test_history_job_equals_sql(spark, data_root, scale, name):
     tables = f"{data_root}/{scale}"
     job, sql = HISTORY_JOBS[name]
     assert bag(job(spark, tables)) == duck(tables, sql)
+
+
+CASE_JOBS = {
+    "nightly_graph_growth": (GP.nightly_graph_growth, GP.NIGHTLY_GRAPH_GROWTH_SQL),
+    "monthly_backtest": (GP.monthly_backtest, GP.MONTHLY_BACKTEST_SQL),
+    "suspect_rings": (XP.suspect_rings, XP.SUSPECT_RINGS_SQL),
+    "suspect_connections": (XP.suspect_connections, XP.SUSPECT_CONNECTIONS_SQL),
+    "live_flow_audit": (SJ.live_flow_audit, SJ.LIVE_FLOW_AUDIT_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASE_JOBS))
+def test_case_job_equals_sql(spark, data_root, scale, name):
+    tables = f"{data_root}/{scale}"
+    job, sql = CASE_JOBS[name]
+    assert bag(job(spark, tables)) == duck(tables, sql)
