@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from paytrust.llm.texts import LOWER_CODES, STEP, Texts, map_texts, mix, numbered, passing_workspace, pieces, windows
+from paytrust.llm.texts import LOWER_CODES, STEP, Texts, free_shuffles, map_texts, mix, numbered, passing_workspace, pieces, windows
 from paytrust.operators.components import components
 from paytrust.session import materialize, new_workspace
 
@@ -223,6 +223,7 @@ def grouped(documents: DataFrame) -> DataFrame:
         rows = rows.where("set_id != set_id_before or set_id != set_id_after")
         rows.write.parquet(f"{folder}/lists")
         rows = spark.read.parquet(f"{folder}/lists")
+        free_shuffles(spark)
 
         # One text stands for all copies of a set; ids can be null or have several texts, so it is found by id and content.
         shared = rows.select("set_id").distinct()
@@ -231,6 +232,7 @@ def grouped(documents: DataFrame) -> DataFrame:
         held = documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key"))).select("set_id", "text")
         held.dropDuplicates(["set_id"]).write.option("compression", "zstd").parquet(f"{folder}/texts")
         texts = spark.read.parquet(f"{folder}/texts")
+        free_shuffles(spark)
 
         # Every list has its own random order, so a set meets others in each; it is compared with those it meets most.
         met = rows.where("set_id != set_id_before").where(possible("n_before", "place_before", "n", "place"))
@@ -241,6 +243,7 @@ def grouped(documents: DataFrame) -> DataFrame:
         near = met.withColumn("order", most).where(F.col("order") <= MET)
         near = materialize(near.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
         links = materialize(verified(near, texts))
+        free_shuffles(spark)
         groups = materialize(components(links))
 
         lists = rows.join(groups, rows.set_id == groups.id, "left").select("list", "set_id", "n", "place", F.coalesce("component_id", "set_id").alias("group"))

@@ -8,6 +8,7 @@ a batch has.  A word is a run of bytes other than ASCII white space.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -148,6 +149,16 @@ def passing_workspace(spark: SparkSession, job: str) -> Iterator[str]:
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark remove the files of shuffles that nothing refers to any more.
+
+    It does so when the garbage of the Python and Java driver processes is
+    collected, which may be long after a large shuffle.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def map_texts(df: DataFrame, make: Callable[[Texts], dict], schema: str, text: str = "text") -> DataFrame:
     """One output row per row of `df`: its columns other than the text, then those that `make` returns.
 
