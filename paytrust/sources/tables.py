@@ -132,11 +132,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
 
 
-def read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, schema: T.StructType, path: str, base: str | None = None) -> DataFrame:
     """Parquet files under ``path``, or an empty table when nothing has been
-    written there yet."""
+    written there yet.  Folder names below ``base`` (default: ``path``) give
+    partition columns."""
+    reader = spark.read.schema(schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return (reader.option("basePath", base) if base else reader).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -19,6 +19,10 @@ Each batch overwrites only its own folders and compares only against
 batches before it, so a batch replayed after a failure rewrites the same
 rows: restarts neither lose nor double anything.
 
+What later batches must look up, verdicts and deliveries, lies in blocks of
+payment ids, and a batch reads only the blocks of its own payments.  As ids
+grow over time, its cost depends on its own size, not on the flow's age.
+
 Two tables are small and replaced after each batch: ``offsets``, the ranges of
 offsets handled in each topic partition, and ``audit``, how many records of
 each minute met which fate.  Each has two folders in turn, so that the last
@@ -33,7 +37,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -48,6 +52,11 @@ from paytrust.sources import tables as TB
 
 BATCH_COLUMN = "batch_id"
 
+# How many successive payment ids share a folder of the tables that later batches look up.
+BLOCK_IDS = 1_000_000
+BLOCK_COLUMN = "block"
+LOOKED_UP = {"verdicts", "deliveries"}
+
 VERDICTS = T.StructType([
     T.StructField("payment_id", T.LongType()),
     T.StructField("from_id", T.LongType()),
@@ -118,6 +127,11 @@ TABLES = {
 BY_ARRIVAL = {"audit", "arrivals_per_second", "arrivals_per_minute"}
 
 
+def _block() -> Column:
+    """The block of a payment id."""
+    return F.floor(F.col("payment_id") / BLOCK_IDS).cast("bigint")
+
+
 def merged_ranges(ranges: DataFrame) -> DataFrame:
     """Ranges of offsets, those that overlap or touch joined into one."""
     in_order = Window.partitionBy("feed_partition").orderBy("first_offset", "last_offset")
@@ -213,19 +227,31 @@ class LiveFlow:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, before: int | None = None) -> DataFrame:
-        """All batches of output ``name`` (or those before batch ``before``)."""
+    def table(self, name: str) -> DataFrame:
+        """All batches of output ``name``."""
+        keys = [BLOCK_COLUMN, BATCH_COLUMN] if name in LOOKED_UP else [BATCH_COLUMN]
+        schema = T.StructType(TABLES[name].fields + [T.StructField(k, T.LongType()) for k in keys])
+        return TB.read_or_empty(self.spark, schema, self._path(name)).drop(BLOCK_COLUMN)
+
+    def _held(self, name: str, blocks: list[int], before: int) -> DataFrame:
+        """What batches before ``before`` have written to some blocks of a looked-up table."""
         schema = T.StructType(TABLES[name].fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        df = TB.read_or_empty(self.spark, schema, self._path(name))
-        if before is not None:
-            df = df.where(F.col(BATCH_COLUMN) < before)
-        return df
+        folders = ",".join(str(b) for b in [-1, *blocks])
+        held = TB.read_or_empty(self.spark, schema, f"{self._path(name)}/{BLOCK_COLUMN}={{{folders}}}", self._path(name))
+        return held.where(F.col(BATCH_COLUMN) < before)
 
     def _write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        if name in self.outputs:
-            df.select(*TABLES[name].fieldNames()).write.mode("overwrite").parquet(
-                f"{self._path(name)}/{BATCH_COLUMN}={batch_id}"
-            )
+        if name not in self.outputs:
+            return
+        rows = df.select(*TABLES[name].fieldNames())
+        if name in LOOKED_UP:
+            # Only the folders of this batch are overwritten.
+            keyed = rows.withColumn(BLOCK_COLUMN, _block()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                BLOCK_COLUMN, BATCH_COLUMN
+            ).parquet(self._path(name))
+        else:
+            rows.write.mode("overwrite").parquet(f"{self._path(name)}/{BATCH_COLUMN}={batch_id}")
 
     def _version(self, name: str, before: int | None = None) -> tuple[DataFrame, int]:
         """A replaced table as the last batch (before batch ``before``) left it,
@@ -285,11 +311,11 @@ class LiveFlow:
         if self.outputs == {"deliveries"}:
             return
         ids = records.select("payment_id").distinct()
-        lo, hi = records.agg(F.min("payment_id"), F.max("payment_id")).first()
+        lo, hi, blocks = records.agg(F.min("payment_id"), F.max("payment_id"), F.collect_set(_block())).first()
         # Earlier verdicts of this batch's payments only: the batch's ids are
-        # the small side of a semi-join, so the growing verdict table is
-        # scanned and probed but never shuffled.
-        earlier = self._in_batch_range(self.table("verdicts", before=batch_id), lo, hi).select(
+        # the small side of a semi-join, so the blocks are scanned and probed
+        # but never shuffled.
+        earlier = self._held("verdicts", blocks, batch_id).select(
             "payment_id", "from_id", "to_id", "verified"
         ).join(ids, "payment_id", "left_semi")
         first = H.first_deliveries(records.drop("value"))
@@ -316,7 +342,7 @@ class LiveFlow:
             self._write("per_minute", M.per_minute_party_counts(unverified), batch_id)
             if self.outputs & BY_ARRIVAL:
                 known = earlier.unionByName(verdicts.select(*earlier.columns))
-                earlier_first = self._in_batch_range(self.table("deliveries", before=batch_id), lo, hi)
+                earlier_first = self._held("deliveries", blocks, batch_id)
                 moves = self._moves(deliveries, earlier_first, known).persist(StorageLevel.MEMORY_AND_DISK)
                 self._count_arrivals(moves, sorted_records, lo, hi, batch_id)
                 moves.unpersist()
