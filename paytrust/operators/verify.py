@@ -178,6 +178,43 @@ def verify_in_growing_graph(payments: DataFrame, edges: DataFrame) -> DataFrame:
     return payments.join(found, ["from_id", "to_id", "day"], "left").withColumn("verified", F.col("hops").isNotNull())
 
 
+def _least_shared(oriented: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
+    """The lowest friend ``_m`` that the parties ``_s`` and ``_t`` of each of ``keys`` share."""
+    met = oriented.join(_edges_as(edges, "_s", "_m"), "_s").join(_edges_as(edges, "_m", "_t"), ["_m", "_t"])
+    return met.groupBy(*keys).agg(F.min("_m").alias("_m"))
+
+
+def shortest_chains(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(u, v, hops, via1, via2)``: the users between each pair joined by 1 to 3 friendships.
+
+    Of several shortest walks the one with the lowest ``via1`` counts, then
+    the lowest ``via2``.  The steps are those of ``connection_hops``, with a
+    minimum where that one only asks whether a friend is shared; so a chain
+    costs no more rows than a verdict, and no pair's walks are listed.
+    """
+    edges = edges.select("src", "dst")
+    deg, none = degrees(edges), F.lit(None).cast("bigint")
+    pairs = materialize(pairs.select("u", "v").distinct())
+    hop1 = pairs.join(_edges_as(edges, "u", "v"), ["u", "v"]).select("u", "v")
+    rest = _oriented(pairs.join(hop1, ["u", "v"], "left_anti"), deg, "u", "v")
+    hop2 = materialize(_least_shared(rest, edges, ["u", "v"]))
+
+    rest = rest.join(hop2, ["u", "v"], "left_anti")
+    via = materialize(rest.select("u", "v", "_s", F.col("_t").alias("_end")).join(_edges_as(edges, "_s", "_a"), "_s"))
+    ends = via.select("_a", "_end").distinct()
+    shared = _least_shared(_oriented(ends, deg, "_a", "_end"), edges, ["_a", "_end"])
+    # The chain was followed from the party with fewer friends, so it may have to be turned round.
+    forward = F.struct(F.col("_a").alias("via1"), F.col("_m").alias("via2"))
+    back = F.struct(F.col("_m").alias("via1"), F.col("_a").alias("via2"))
+    chain = F.min(F.when(F.col("_s") == F.col("u"), forward).otherwise(back)).alias("chain")
+    hop3 = via.join(shared, ["_a", "_end"]).groupBy("u", "v").agg(chain)
+    return (
+        hop1.select("u", "v", F.lit(1).alias("hops"), none.alias("via1"), none.alias("via2"))
+        .unionByName(hop2.select("u", "v", F.lit(2).alias("hops"), F.col("_m").alias("via1"), none.alias("via2")))
+        .unionByName(hop3.select("u", "v", F.lit(3).alias("hops"), "chain.via1", "chain.via2"))
+    )
+
+
 def common_friend_counts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """``(u, v, common)``: the number of friends the two parties share.
 

@@ -1,4 +1,4 @@
-"""Cases for analysts: who is linked by unverified payments, and to whom they are connected."""
+"""Cases for analysts: why payments passed, and who is linked by those that did not."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paytrust.functions import columns as C
 from paytrust.operators import reports as R
+from paytrust.operators import verify as V
 from paytrust.operators.components import components
 from paytrust.plans import history as HP
 from paytrust.plans import live as L
@@ -54,6 +55,21 @@ def suspect_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def verdict_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chain of friends that verifies each verified live payment, with their names."""
+    payments = L.live_payments(spark, tables_dir)
+    pairs = payments.select(F.col("from_id").alias("u"), F.col("to_id").alias("v"))
+    chains = V.shortest_chains(pairs, L.stored_edges(spark, tables_dir))
+    rows = payments.join(chains.withColumnsRenamed({"u": "from_id", "v": "to_id"}), ["from_id", "to_id"])
+    names = R.stored_names(TB.user_store(spark, tables_dir))
+    for via in ("via1", "via2"):
+        rows = rows.join(names.select(F.col("user_id").alias(via), F.col("name").alias(f"{via}_stored")), via, "left")
+        rows = rows.withColumn(f"{via}_name", F.when(F.col(via).isNotNull(), C.display_name(F.col(f"{via}_stored"))))
+    return rows.select(
+        *L.PARTIES, "hops", F.col("via1").alias("via1_id"), "via1_name", F.col("via2").alias("via2_id"), "via2_name"
+    )
+
+
 # DuckDB SQL over the same tables, stating what the jobs return.
 SUSPECT_RINGS_SQL = f"""
 WITH RECURSIVE u AS MATERIALIZED ({L.UNVERIFIED_PAYMENTS_SQL}),
@@ -73,3 +89,18 @@ SELECT c.user_id, coalesce(n.name, 'user') AS display_name, c.unverified, f.frie
        CASE WHEN f.friend_id IS NOT NULL THEN coalesce(o.unverified, 0) END AS friend_unverified
 FROM c LEFT JOIN n USING (user_id) LEFT JOIN ({VP.NAMED_FRIENDS_SQL}) f USING (user_id) LEFT JOIN c o ON o.user_id = f.friend_id
 """
+
+VERDICT_EVIDENCE_SQL = f"""
+WITH p AS MATERIALIZED (SELECT * FROM ({L.VERIFY_PAYMENTS_SQL}) WHERE verified),
+g AS MATERIALIZED ({HP.STORED_GRAPH_SQL}),
+n AS (SELECT user_id, coalesce(min(full_name), 'user') AS name FROM user_store GROUP BY user_id),
+two AS (SELECT payment_id, min(x.dst) AS via1, NULL AS via2 FROM p JOIN g x ON x.src = from_id
+        JOIN g y ON y.src = x.dst AND y.dst = to_id WHERE hops = 2 GROUP BY payment_id),
+walk AS (SELECT payment_id, x.dst AS via1, z.src AS via2 FROM p JOIN g x ON x.src = from_id JOIN g z ON z.dst = to_id
+         JOIN g y ON y.src = x.dst AND y.dst = z.src WHERE hops = 3),
+three AS (SELECT DISTINCT ON (payment_id) * FROM walk ORDER BY payment_id, via1, via2),
+via AS (SELECT * FROM two UNION ALL SELECT * FROM three)
+SELECT payment_id, from_id, to_id, hops, via1 AS via1_id, CASE WHEN via1 IS NOT NULL THEN coalesce(a.name, 'user') END AS via1_name,
+       via2 AS via2_id, CASE WHEN via2 IS NOT NULL THEN coalesce(b.name, 'user') END AS via2_name
+FROM p LEFT JOIN via USING (payment_id) LEFT JOIN n a ON a.user_id = via1 LEFT JOIN n b ON b.user_id = via2
+"""

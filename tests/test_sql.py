@@ -134,6 +134,7 @@ def test_history_job_equals_sql(spark, data_root, scale, name):
 CASE_JOBS = {
     "nightly_graph_growth": (GP.nightly_graph_growth, GP.NIGHTLY_GRAPH_GROWTH_SQL),
     "monthly_backtest": (GP.monthly_backtest, GP.MONTHLY_BACKTEST_SQL),
+    "verdict_evidence": (XP.verdict_evidence, XP.VERDICT_EVIDENCE_SQL),
     "suspect_rings": (XP.suspect_rings, XP.SUSPECT_RINGS_SQL),
     "suspect_connections": (XP.suspect_connections, XP.SUSPECT_CONNECTIONS_SQL),
     "live_flow_audit": (SJ.live_flow_audit, SJ.LIVE_FLOW_AUDIT_SQL),
