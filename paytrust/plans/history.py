@@ -281,6 +281,9 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({PARSE_HISTORY_SQL})) WHERE rn = 1
 """
 
+# The same over the files of all folders.
+KEPT_OF_ALL_FILES_SQL = _KEPT_SQL.replace(" WHERE source_file LIKE '2016%'", "")
+
 _FLAGGED_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY least(from_id, to_id), greatest(from_id, to_id)
                              ORDER BY created_time, payment_id) > 1 AS repeat

@@ -10,6 +10,7 @@ import pytest
 from paytrust.plans import growth as GP
 from paytrust.plans import history as HP
 from paytrust.plans import live as LP
+from paytrust.plans import repair as RP
 from paytrust.plans import suspects as XP
 from paytrust.plans import views as VP
 from paytrust.streaming import jobs as SJ
@@ -134,6 +135,7 @@ def test_history_job_equals_sql(spark, data_root, scale, name):
 CASE_JOBS = {
     "nightly_graph_growth": (GP.nightly_graph_growth, GP.NIGHTLY_GRAPH_GROWTH_SQL),
     "monthly_backtest": (GP.monthly_backtest, GP.MONTHLY_BACKTEST_SQL),
+    "store_repair": (RP.store_repair, RP.STORE_REPAIR_SQL),
     "verdict_evidence": (XP.verdict_evidence, XP.VERDICT_EVIDENCE_SQL),
     "suspect_rings": (XP.suspect_rings, XP.SUSPECT_RINGS_SQL),
     "suspect_connections": (XP.suspect_connections, XP.SUSPECT_CONNECTIONS_SQL),

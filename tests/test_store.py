@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytrust.plans import history as HP
+from paytrust.plans.repair import repair
 from paytrust.sources import payments as P
 from paytrust.sources import tables as TB
 from paytrust.sources.store import PaymentStore
@@ -67,6 +68,16 @@ def test_two_loads_in_time_order_equal_one(spark, tables, scratch):
     assert bag(split.friends()) == bag(both.friends())
 
 
+def test_a_repaired_store_needs_no_repair(spark, tables, scratch):
+    lines = TB.payment_log(spark, tables)
+    stored, once, twice = (PaymentStore(spark, os.path.join(scratch, n), t) for n, t in (("a", tables), ("b", None), ("c", None)))
+    changes = {(r["table_name"], r["change"]) for r in repair(stored, lines, once).collect()}
+    assert {("ledger", "added"), ("ledger", "flag"), ("friends", "added"), ("users", "merged")} <= changes
+    assert repair(once, lines, twice).count() == 0
+    for table in ("ledger", "users", "friends"):
+        assert bag(getattr(once, table)()) == bag(getattr(twice, table)())
+
+
 def test_query_jobs_use_fresh_stores(spark, tables):
     kept = model.kept_history(tables)
     assert bag(HP.backfill_history(spark, tables), LEDGER) == mbag(model.flag_repeats(kept), LEDGER)
