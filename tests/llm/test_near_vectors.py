@@ -30,7 +30,7 @@ def test_links_equal_comparing_all(spark, monkeypatch):
     assert link(df.limit(0)).count() == 0
 
 
-def test_no_link_is_lost_between_many_shards(spark, monkeypatch):
+def test_recall_over_many_shards(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "SHARD", 40)
     rng = np.random.default_rng(5)
     x, away = rng.normal(size=(2, 1500, 64))
@@ -42,8 +42,31 @@ def test_no_link_is_lost_between_many_shards(spark, monkeypatch):
     df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
     assert len(near_vectors.centroids(df.selectExpr("vec_id as id", "embedding as vector"), len(rows))) >= 100
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in link(df).collect()}
-    assert found == {i: (int(i < 3000), i % 1500 if i < 3000 else i) for i in range(4500)}
-    assert link(df).join(true_links(df), "vec_id").where("n_links != n_true").count() == 0
+    linked = {i for i in range(3000) if found[i] == (1, i % 1500)}
+    assert len(linked) >= 0.97 * 3000
+    # What is lost is lost whole: nothing else is linked in its place.
+    assert all(found[i] == (0, i) for i in range(4500) if i not in linked)
+
+
+def test_search_finds_what_comparing_all_finds():
+    rng = np.random.default_rng(8)
+    centres = np.repeat(rng.normal(size=(90, 24)), rng.integers(1, 60, 90), 0)
+    rows = centres + rng.normal(size=centres.shape) * 0.2
+    rows = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+    kept, n = near_vectors.pruned(rows), len(rows)
+    source, to = np.nonzero((kept[:, :, None] == np.arange(n)).any(1) | (kept[:, :, None] == np.arange(n)).any(1).T)
+    first = np.searchsorted(source, np.arange(n + 1))
+    who, node = near_vectors.search(rows, first, to, rows, np.arange(n), 0.95)
+    true = rows @ rows.T >= 0.95
+    found = np.zeros_like(true)
+    found[who, node] = True
+    assert not (found & (rows @ rows.T < 0.9499)).any()
+    assert (found & true).sum() >= 0.99 * true.sum() and true.sum() > 2 * n
+
+
+def test_ids_that_repeat_with_other_vectors(spark):
+    df = spark.createDataFrame([(7, [1.0, 0.0]), (7, [0.0, 1.0]), (3, [0.01, 1.0]), (9, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, link(df).collect())) == [(3, 1, 3), (7, 1, 3), (7, 1, 7), (9, 1, 7)]
 
 
 def test_audited_recall(spark, data_root):
