@@ -94,8 +94,8 @@ class Encoder:
 
     Stretches are joined before they are tokenized, as each call costs more
     than the work in it.  A byte-level token stands for a fixed number of
-    bytes, which gives back each stretch's own ids.  Special strings in a text
-    are ordinary text.
+    bytes, which gives back each stretch's own ids.  The tokenizer's special
+    strings have their own ids also where they stand in a text.
     """
 
     JOINED = 256
@@ -106,7 +106,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.width = np.fromiter(map(len, names), np.int64, len(names))  # one letter for each byte
         self.known = Known(self.encode)
@@ -136,7 +136,7 @@ class Encoder:
         """The ids of all texts, each followed by id 0, and each text's first (one entry more than texts)."""
         if self.used > self.MOST_IDS:
             self.known.seen, self.known.values, self.used = {}, self.known.values[:0], 0
-        coded, first = stretches(texts)
+        coded, first = stretches(texts, self.special)
         places = self.known(coded.dictionary.to_pylist())[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.int64)
         # The end of a text is one more stretch, of a single id.
         size = np.insert(places & ((1 << 28) - 1), first[1:], 1)

@@ -9,6 +9,7 @@ stretch is tokenized once.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,24 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def stretches(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+def occurrences(texts: Texts, sign: bytes) -> Iterator[int]:
+    """Where a string begins within a text, leftmost first and without overlaps."""
+    data = texts.buf.tobytes()
+    at = data.find(sign)
+    while at >= 0:
+        end = int(texts.offsets[np.searchsorted(texts.offsets, at, "right")])
+        inside = at + len(sign) <= end
+        if inside:
+            yield at
+        at = data.find(sign, at + len(sign) if inside else end)
+
+
+def stretches(texts: Texts, special: Iterable[bytes] = ()) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All stretches, encoded as a dictionary, and each text's first stretch (one entry more than texts).
 
     The border lies between a byte that surely ends no white-space character
-    and a space or line feed; where that is unsure, the stretch goes on.
+    and a space or line feed; where that is unsure, the stretch goes on.  Each
+    special string is a stretch of its own.
     """
     buf = texts.buf
     gap = (buf == 32) | (buf == 10)
@@ -36,6 +50,10 @@ def stretches(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
     solid[1:] |= (buf[1:] >= 128) & (buf[:-1] >= 0xC3) & (buf[:-1] < 0xE0)
     border = np.zeros(len(buf) + 1, bool)
     border[1:-1] = gap[1:] & solid[:-1]
+    for sign in special:
+        for at in occurrences(texts, sign):
+            border[at : at + len(sign) + 1] = False
+            border[[at, at + len(sign)]] = True
     border[texts.offsets[:-1]] = True
     border[len(buf)] = False
     starts = np.flatnonzero(border)

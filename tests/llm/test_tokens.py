@@ -44,8 +44,8 @@ def test_packing_keeps_every_id(spark, parts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    given = texts(2, 400)
+    sign = "<|endoftext|>"
+    given = texts(2, 400) + [sign, f"a  {sign}b{sign}{sign} c", f"x {sign[:7]}", f"{sign[7:]} y\n{sign}\n", f"é {sign[:-1]} {sign}>"]
     rows = pack(documents(spark, given, extra=True).repartition(parts), size=256, open_windows=4).collect()
     by_doc, by_sequence = {}, {}
     for r in rows:
