@@ -226,13 +226,23 @@ def grouped(documents: DataFrame) -> DataFrame:
         free_shuffles(spark)
 
         # One text stands for all copies of a set; ids can be null or have several texts, so it is found by id and content.
-        shared = rows.select("set_id").distinct()
-        first = materialize(named.groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("best"), F.first("marks").alias("marks"), F.first("n_shingles").alias("size")).select("set_id", F.col("best.doc_id").alias("first_id"), F.col("best.text_key").alias("first_key"), "marks", "size"))
-        chosen = first.join(shared, "set_id").select("set_id", "first_id", "first_key")
-        held = documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key"))).select("set_id", "text")
-        held.dropDuplicates(["set_id"]).write.option("compression", "zstd").parquet(f"{folder}/texts")
-        texts = spark.read.parquet(f"{folder}/texts")
-        free_shuffles(spark)
+        best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("best")
+        first = named.groupBy("set_id").agg(best, F.first("marks").alias("marks"), F.first("n_shingles").alias("size"))
+        first = materialize(first.select("set_id", F.col("best.doc_id").alias("first_id"), F.col("best.text_key").alias("first_key"), "marks", "size"))
+
+        def written(df: DataFrame, name: str) -> DataFrame:
+            """Read from a file, rows have a known size, and no text is shuffled to meet a short list."""
+            df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+            free_shuffles(spark)
+            return spark.read.parquet(f"{folder}/{name}")
+
+        def linked(pairs: DataFrame, name: str) -> DataFrame:
+            """The pairs that link; only the texts of sets that are in a pair are fetched."""
+            asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+            asked = written(first.join(asked, "set_id").select("set_id", "first_id", "first_key"), f"{name}_sets")
+            held = documents.select("doc_id", "text").join(asked, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key")))
+            texts = written(held.select("set_id", "text").dropDuplicates(["set_id"]), f"{name}_texts")
+            return written(verified(pairs, texts), f"{name}_links")
 
         # Every list has its own random order, so a set meets others in each; it is compared with those it meets most.
         met = rows.where("set_id != set_id_before").where(possible("n_before", "place_before", "n", "place"))
@@ -241,9 +251,8 @@ def grouped(documents: DataFrame) -> DataFrame:
         met = met.join(first, "set_id").join(marked, "other").where(alike("size", "marks", "other_size", "other_marks"))
         most = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "other"))
         near = met.withColumn("order", most).where(F.col("order") <= MET)
-        near = materialize(near.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
-        links = materialize(verified(near, texts))
-        free_shuffles(spark)
+        near = written(near.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct(), "near")
+        links = linked(near, "near")
         groups = materialize(components(links))
 
         lists = rows.join(groups, rows.set_id == groups.id, "left").select("list", "set_id", "n", "place", F.coalesce("component_id", "set_id").alias("group"))
@@ -252,12 +261,12 @@ def grouped(documents: DataFrame) -> DataFrame:
         x, y = (lists.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "place", "group", "marks")]) for side in "xy")
         far = x.join(y, "list").where((F.col("x_set_id") < F.col("y_set_id")) & (F.col("x_group") != F.col("y_group")) & possible("x_n", "x_place", "y_n", "y_place") & alike("x_n", "x_marks", "y_n", "y_marks"))
         far = far.select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct()
-        more = verified(far.join(near, ["a", "b"], "left_anti"), texts)
-        groups = materialize(components(links.union(more)))
+        far = written(far.join(near, ["a", "b"], "left_anti"), "far")
+        groups = materialize(components(links.union(linked(far, "far"))))
 
     # A group is named after its smallest document.
-    linked = first.join(groups, first.set_id == groups.id).select("set_id", "first_id", "component_id")
-    names = materialize(linked.groupBy("component_id").agg(F.min("first_id").alias("name")).join(linked, "component_id").select("set_id", "name", "component_id"))
+    grouped_sets = first.join(groups, first.set_id == groups.id).select("set_id", "first_id", "component_id")
+    names = materialize(grouped_sets.groupBy("component_id").agg(F.min("first_id").alias("name")).join(grouped_sets, "component_id").select("set_id", "name", "component_id"))
     own = first.select("set_id", "first_id").join(names, "set_id", "left").select("set_id", F.coalesce("name", "first_id").alias("name"), F.coalesce("component_id", "set_id").alias("group"))
     return named.join(materialize(own), "set_id").drop("set_id", "marks", "text_key")
 
