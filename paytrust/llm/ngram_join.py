@@ -79,6 +79,18 @@ def alike(n: str, marked: str, m: str, other: str) -> F.Column:
     return differ <= F.col(n) + F.col(m) - 2 * F.ceil(F.lit(SHARE) * (F.col(n) + F.col(m)) / (100 + SHARE))
 
 
+def outline(members: np.ndarray) -> bytes:
+    """Marks like those of `marks`, but with two to four bits for each member, so that they also tell large sets apart."""
+    size = max(MARKS, 1 << int(2 * len(members) - 1).bit_length())
+    return np.packbits(np.bincount((members % np.uint64(size)).astype(np.int64), minlength=size) & 1 > 0).tobytes()
+
+
+def differences(a: bytes, b: bytes) -> int:
+    """In how many places two outlines differ, the longer one folded to the length of the shorter."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
+
+
 def frequent(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams and about how many documents hold them, sorted by hash.
 
@@ -172,6 +184,20 @@ def possible(n: str, place: str, m: str, other: str) -> F.Column:
     return (100 * F.least(n, m) >= SHARE * F.greatest(n, m)) & ((F.col(place) < 0) | (rest >= needed))
 
 
+def undecided(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that may link by their outlines (set_id, size, outline), which differ in no more places than the sets."""
+    a = outlines.select(F.col("set_id").alias("a"), F.col("size").alias("n"), F.col("outline").alias("a_outline"))
+    b = outlines.select(F.col("set_id").alias("b"), F.col("size").alias("m"), F.col("outline").alias("b_outline"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = (batch.column(c).to_numpy() for c in ("n", "m"))
+            apart = [differences(x.as_py(), y.as_py()) for x, y in zip(batch.column("a_outline"), batch.column("b_outline"), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(apart, np.int64) <= n + m - 2 * overlap(n, m)))
+
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "n", "m", "a_outline", "b_outline").mapInArrow(run, "a long, b long")
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that link, by comparing their whole texts."""
     a = texts.select(F.col("set_id").alias("a"), F.col("text").alias("a_text"))
@@ -236,12 +262,18 @@ def grouped(documents: DataFrame) -> DataFrame:
             free_shuffles(spark)
             return spark.read.parquet(f"{folder}/{name}")
 
-        def linked(pairs: DataFrame, name: str) -> DataFrame:
-            """The pairs that link; only the texts of sets that are in a pair are fetched."""
+        def fetched(pairs: DataFrame, name: str) -> DataFrame:
+            """The texts (set_id, size, text) of the sets that are in a pair; repeated rows repeat."""
             asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-            asked = written(first.join(asked, "set_id").select("set_id", "first_id", "first_key"), f"{name}_sets")
+            asked = written(first.join(asked, "set_id").select("set_id", "size", "first_id", "first_key"), f"{name}_sets")
             held = documents.select("doc_id", "text").join(asked, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key")))
-            texts = written(held.select("set_id", "text").dropDuplicates(["set_id"]), f"{name}_texts")
+            return held.select("set_id", "size", "text")
+
+        def linked(pairs: DataFrame, name: str) -> DataFrame:
+            """The pairs that link.  Outlines are a small part of the texts and settle most other pairs, so few texts are moved."""
+            outlines = map_texts(fetched(pairs, f"{name}_outlined"), lambda texts: {"outline": [outline(s) for s in sets(texts)]}, "outline binary")
+            pairs = written(undecided(pairs, written(outlines.dropDuplicates(["set_id"]), f"{name}_outlines")), f"{name}_undecided")
+            texts = written(fetched(pairs, name).select("set_id", "text").dropDuplicates(["set_id"]), f"{name}_texts")
             return written(verified(pairs, texts), f"{name}_links")
 
         # Every list has its own random order, so a set meets others in each; it is compared with those it meets most.
@@ -255,9 +287,10 @@ def grouped(documents: DataFrame) -> DataFrame:
         links = linked(near, "near")
         groups = materialize(components(links))
 
-        lists = rows.join(groups, rows.set_id == groups.id, "left").select("list", "set_id", "n", "place", F.coalesce("component_id", "set_id").alias("group"))
-        mixed = lists.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("list")
-        lists = lists.join(mixed, "list").distinct().join(first.select("set_id", "marks"), "set_id")
+        placed = first.join(groups, first.set_id == groups.id, "left").select("set_id", "marks", F.coalesce("component_id", "set_id").alias("group"))
+        whole = Window.partitionBy("list")
+        lists = rows.select("list", "set_id", "n", "place").join(placed, "set_id").withColumns({"low": F.min("group").over(whole), "high": F.max("group").over(whole)})
+        lists = lists.where("low != high").distinct()
         x, y = (lists.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "place", "group", "marks")]) for side in "xy")
         far = x.join(y, "list").where((F.col("x_set_id") < F.col("y_set_id")) & (F.col("x_group") != F.col("y_group")) & possible("x_n", "x_place", "y_n", "y_place") & alike("x_n", "x_marks", "y_n", "y_marks"))
         far = far.select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct()

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from paytrust.llm.ngram_join import distinct_documents, join
+from paytrust.llm.ngram_join import differences, distinct_documents, join, outline
 from tests.llm.odd_rows import documents, texts
 
 
@@ -81,3 +82,14 @@ def test_links_of_texts_without_an_id_of_their_own(spark):
     given += [(5, " ".join(w)) for w in words[1:]] + [(2 + i, " ".join(w[1:])) for i, w in enumerate(words[1:])]
     found = sorted((r["n_shingles"], r["doc_id"] or 0, r["component_id"]) for r in join(documents(spark, given)).collect())
     assert found == [(55, 1, 1), (55, 2, 2), (55, 3, 3), (56, 0, 1), (56, 5, 2), (56, 5, 3)]
+
+
+def test_outlines_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for n, m, shared in [(1, 1, 0), (1, 1, 1), (300, 240, 240), (3000, 2500, 2400), (40_000, 300, 100), (5000, 5000, 2500)]:
+        pool = np.unique(rng.integers(0, 2**64, n + m, dtype=np.uint64))
+        rng.shuffle(pool)
+        a, b = pool[:n], pool[n - shared : n - shared + m]
+        apart = differences(outline(a), outline(b))
+        assert apart == differences(outline(b), outline(a)) <= n + m - 2 * shared
+        assert apart >= (n + m - 2 * shared) / 3 or n > 8 * m
