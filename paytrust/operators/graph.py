@@ -36,9 +36,12 @@ def stored_graph(friend_store: DataFrame) -> DataFrame:
     """Stored friendships as a clean, symmetric edge table.
 
     Repeated rows collapse and a friendship stored in one direction only
-    gains the other.
+    gains the other.  The narrow store is read once for each direction: Spark
+    then expects two rows for each stored one, which it does not of a
+    generator, and does not take a large graph for one to broadcast.
     """
-    return undirected_edges(friend_store, "id1", "id2")
+    one_way = friend_store.select(F.col("id1").alias("src"), F.col("id2").alias("dst"))
+    return one_way.union(one_way.select("dst", "src")).distinct()
 
 
 def build_edges(payments: DataFrame) -> DataFrame:

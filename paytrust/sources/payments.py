@@ -83,7 +83,11 @@ def with_parsed_fields(df: DataFrame, text: Column) -> DataFrame:
     # the fields below are then evaluated on the parsed value, and the
     # optimizer cannot push them under the parse, which would repeat the
     # parse once per field.
-    docs = df.select("*", F.explode(F.array(F.try_parse_json(enclosed))).alias("_doc"))
+    # Spark takes a generator's rows to be as large as those it reads.  So the
+    # document is a column before that, or what is parsed would seem far
+    # smaller than it is and large tables would be broadcast in joins.
+    docs = df.select("*", F.try_parse_json(enclosed).alias("_parsed"))
+    docs = docs.select(*df.columns, F.explode(F.array("_parsed")).alias("_doc"))
     docs = docs.select(
         "*",
         F.coalesce(_get("_doc", "$[1]", "string") == own_hash, F.lit(False)).alias("_whole"),

@@ -3,6 +3,9 @@ parse per record, filters pushed to the scan, top-k limits before shuffles."""
 
 from __future__ import annotations
 
+import os
+import re
+
 import pytest
 
 from paytrust.operators import history as H
@@ -90,3 +93,23 @@ def test_only_used_columns_are_written(spark, tables, verified, written):
 def test_only_payments_of_the_window_are_verified(spark, tables, verified, job):
     job(spark, tables)
     assert 0 < verified[0].count() < LP.live_payments(spark, tables).count()
+
+
+@pytest.fixture
+def threshold(spark):
+    """Sets up to which size tables are broadcast, for one test."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    yield lambda size: spark.conf.set(name, size)
+    spark.conf.set(name, before)
+
+
+def test_forwarded_records_are_not_broadcast(spark, tables, threshold):
+    threshold(os.path.getsize(f"{tables}/live_feed.parquet") // 2)
+    assert re.search(r"\w+Join", plan_of(LP.route_by_verdict(spark, tables))).group() == "SortMergeJoin"
+
+
+def test_a_graph_counts_both_directions_of_the_stored_friendships(spark, tables, threshold):
+    threshold(os.path.getsize(f"{tables}/friend_store.parquet") * 3 // 2)
+    edges = LP.stored_edges(spark, tables)
+    assert "BroadcastHashJoin" not in plan_of(edges.join(edges, ["src", "dst"]))
