@@ -38,9 +38,10 @@ def read_history_files(spark: SparkSession, pattern: str | list[str], number_lin
         return lines.select(source_file, F.lit(None).cast("int").alias("line_no"), "value")
     splits = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_pos").alias("_first"))
     before = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_block")) - F.col("_lines")
-    splits = splits.select("_path", "_block", (before + 1 - F.col("_first")).alias("_shift"))
-    numbered = lines.join(splits, ["_path", "_block"])
-    return numbered.select(source_file, (F.col("_pos") + F.col("_shift")).cast("int").alias("line_no"), "value")
+    splits = splits.select("_path", "_block", source_file, (before + 1 - F.col("_first")).alias("_shift"))
+    # There is one row per split, while the lines of a file can be any number.
+    numbered = lines.join(F.broadcast(splits), ["_path", "_block"])
+    return numbered.select("source_file", (F.col("_pos") + F.col("_shift")).cast("int").alias("line_no"), "value")
 
 
 def publish_raw(lines: DataFrame, bootstrap_servers: str, topic: str = "transactions") -> None:

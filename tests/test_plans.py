@@ -16,6 +16,7 @@ from paytrust.plans import live as LP
 from paytrust.plans import views as VP
 from paytrust.sources import payments as P
 from paytrust.sources import tables as TB
+from paytrust.sources.files import read_history_files
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -113,3 +114,13 @@ def test_a_graph_counts_both_directions_of_the_stored_friendships(spark, tables,
     threshold(os.path.getsize(f"{tables}/friend_store.parquet") * 3 // 2)
     edges = LP.stored_edges(spark, tables)
     assert "BroadcastHashJoin" not in plan_of(edges.join(edges, ["src", "dst"]))
+
+
+def test_numbered_lines_are_not_shuffled(spark, scratch, threshold):
+    threshold(-1)
+    path = f"{scratch}/day.json"
+    with open(path, "w") as out:
+        out.write("a\n\nb\n")
+    lines = read_history_files(spark, path)
+    assert "SortMergeJoin" not in plan_of(lines)
+    assert sorted((r["line_no"], r["value"]) for r in lines.collect()) == [(1, "a"), (2, ""), (3, "b")]
