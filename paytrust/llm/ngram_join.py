@@ -34,6 +34,8 @@ LEAST = 4
 #: With how many others each set is compared in the first pass.
 MET = 4
 MARKS = 512
+#: Bits by which rows are told apart that a list may ask for; only affects speed.
+SLOTS = 1 << 25
 
 
 def overlap(n: int | np.ndarray, m: int | np.ndarray) -> int | np.ndarray:
@@ -198,6 +200,18 @@ def undecided(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "n", "m", "a_outline", "b_outline").mapInArrow(run, "a long, b long")
 
 
+def likely(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows whose `key`, a hash, may be among those of `asked`.
+
+    Each key sets one of SLOTS bits, which are short enough to broadcast for
+    any number of keys.  So before a join with a long list, few other rows are moved.
+    """
+    slot = F.col("key").bitwiseAND(F.lit(SLOTS - 1))
+    words = asked.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits"))
+    held = rows.withColumn("word", F.shiftright(slot, 6)).join(F.broadcast(words), "word")
+    return held.where("shiftright(bits, cast(key & 63 as int)) & 1 = 1").drop("word", "bits")
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that link, by comparing their whole texts."""
     a = texts.select(F.col("set_id").alias("a"), F.col("text").alias("a_text"))
@@ -266,7 +280,9 @@ def grouped(documents: DataFrame) -> DataFrame:
             """The texts (set_id, size, text) of the sets that are in a pair; repeated rows repeat."""
             asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
             asked = written(first.join(asked, "set_id").select("set_id", "size", "first_id", "first_key"), f"{name}_sets")
-            held = documents.select("doc_id", "text").join(asked, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key")))
+            held = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+            held = likely(held.withColumn("key", F.xxhash64("doc_id", "text_key")), asked.select(F.xxhash64("first_id", "first_key").alias("key")))
+            held = held.join(asked, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
             return held.select("set_id", "size", "text")
 
         def linked(pairs: DataFrame, name: str) -> DataFrame:

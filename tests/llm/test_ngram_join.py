@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from paytrust.llm.ngram_join import differences, distinct_documents, join, outline
+from paytrust.llm.ngram_join import differences, distinct_documents, join, likely, outline
 from tests.llm.odd_rows import documents, texts
 
 
@@ -93,3 +93,11 @@ def test_outlines_never_differ_more_than_their_sets():
         apart = differences(outline(a), outline(b))
         assert apart == differences(outline(b), outline(a)) <= n + m - 2 * shared
         assert apart >= (n + m - 2 * shared) / 3 or n > 8 * m
+
+
+def test_few_rows_pass_that_are_not_asked_for(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id", "xxhash64(id) as key")
+    asked = rows.where("id % 100 = 0")
+    found = {r["id"] for r in likely(rows, asked).collect()}
+    assert set(range(-5000, 5000, 100)) <= found and len(found) < 110
+    assert likely(rows, asked.limit(0)).count() == 0
