@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from paytrust.llm.texts import numbered
+from paytrust.llm.texts import numbered, taken as taken_rows
 from paytrust.session import materialize
 
 #: Weights by the sources' order, repeating.
@@ -84,6 +84,5 @@ def apply(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float
     rounded.  A document without words is dropped.
     """
     rows = numbered(documents)
-    taken = mix(rows.select("row", "given.doc_id", "given.text", "given.source"), weights, share, epochs, ("row",)).where("taken > 0")
-    counts = taken.select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
-    return rows.join(counts, "row").withColumn("epoch", F.explode(F.sequence(F.lit(1), "times"))).select("given.*")
+    words = mix(rows.select("row", "given.doc_id", "given.text", "given.source"), weights, share, epochs, ("row",)).where("taken > 0")
+    return taken_rows(rows, words.select("row", F.round(F.col("taken") / F.col("size")).alias("times")), epochs)

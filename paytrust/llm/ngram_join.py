@@ -21,9 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from paytrust.llm.texts import LOWER_CODES, STEP, Texts, free_shuffles, map_texts, mix, numbered, passing_workspace, pieces, windows
+from paytrust.llm.texts import LOWER_CODES, STEP, Texts, free_shuffles, map_texts, mix, numbered, passing_workspace, pieces, taken, windows
 from paytrust.operators.components import components
-from paytrust.session import materialize, new_workspace
+from paytrust.session import materialize
 
 WORDS = 5
 #: Two sets link when 100 * intersection >= SHARE * union.
@@ -276,18 +276,18 @@ def grouped(documents: DataFrame) -> DataFrame:
             free_shuffles(spark)
             return spark.read.parquet(f"{folder}/{name}")
 
-        def fetched(pairs: DataFrame, name: str) -> DataFrame:
-            """The texts (set_id, size, text) of the sets that are in a pair; repeated rows repeat."""
+        def fetched(pairs: DataFrame, name: str, made: Callable[[DataFrame], DataFrame] = lambda texts: texts) -> DataFrame:
+            """What `made` makes of the texts of the sets that are in a pair, with set_id and size; repeated rows repeat."""
             asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
             asked = written(first.join(asked, "set_id").select("set_id", "size", "first_id", "first_key"), f"{name}_sets")
             held = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
             held = likely(held.withColumn("key", F.xxhash64("doc_id", "text_key")), asked.select(F.xxhash64("first_id", "first_key").alias("key")))
-            held = held.join(asked, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
-            return held.select("set_id", "size", "text")
+            held = made(held).join(asked, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
+            return held.drop("doc_id", "text_key", "key", "first_id", "first_key")
 
         def linked(pairs: DataFrame, name: str) -> DataFrame:
             """The pairs that link.  Outlines are a small part of the texts and settle most other pairs, so few texts are moved."""
-            outlines = map_texts(fetched(pairs, f"{name}_outlined"), lambda texts: {"outline": [outline(s) for s in sets(texts)]}, "outline binary")
+            outlines = fetched(pairs, f"{name}_outlined", lambda rows: map_texts(rows, lambda texts: {"outline": [outline(s) for s in sets(texts)]}, "outline binary"))
             pairs = written(undecided(pairs, written(outlines.dropDuplicates(["set_id"]), f"{name}_outlines")), f"{name}_undecided")
             texts = written(fetched(pairs, name).select("set_id", "text").dropDuplicates(["set_id"]), f"{name}_texts")
             return written(verified(pairs, texts), f"{name}_links")
@@ -303,10 +303,11 @@ def grouped(documents: DataFrame) -> DataFrame:
         links = linked(near, "near")
         groups = materialize(components(links))
 
-        placed = first.join(groups, first.set_id == groups.id, "left").select("set_id", "marks", F.coalesce("component_id", "set_id").alias("group"))
+        placed = first.join(groups, first.set_id == groups.id, "left").select("set_id", F.coalesce("component_id", "set_id").alias("group"))
         whole = Window.partitionBy("list")
         lists = rows.select("list", "set_id", "n", "place").join(placed, "set_id").withColumns({"low": F.min("group").over(whole), "high": F.max("group").over(whole)})
-        lists = lists.where("low != high").distinct()
+        # Few lists are left, so marks are added only now.
+        lists = written(lists.where("low != high").drop("low", "high").distinct(), "divided").join(first.select("set_id", "marks"), "set_id")
         x, y = (lists.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "place", "group", "marks")]) for side in "xy")
         far = x.join(y, "list").where((F.col("x_set_id") < F.col("y_set_id")) & (F.col("x_group") != F.col("y_group")) & possible("x_n", "x_place", "y_n", "y_place") & alike("x_n", "x_marks", "y_n", "y_marks"))
         far = far.select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct()
@@ -329,7 +330,4 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     found = grouped(rows.select("row", "given.doc_id", "given.text"))
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("best")
     kept = found.groupBy("group", F.when(F.col("n_shingles") == 0, F.col("row")).alias("alone")).agg(best).select("best.row")
-    # Written out, the kept numbers have a known size, and while they are few no document is shuffled.
-    folder = new_workspace(documents.sparkSession, "kept")
-    kept.write.parquet(folder)
-    return rows.join(documents.sparkSession.read.parquet(folder), "row", "left_semi").select("given.*")
+    return taken(rows, kept.withColumn("times", F.lit(1)))

@@ -18,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paytrust.session import new_workspace
+from paytrust.session import materialize, new_workspace
 
 CHUNK_BYTES = 2 << 20
+#: The most bit words, each for 64 rows, that are sent to all tasks; with more, rows are shuffled to meet them.
+BIT_WORDS = 1 << 21
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Random but fixed 64-bit codes of the 256 byte values; the second table treats A-Z as a-z.
@@ -138,6 +140,20 @@ def numbered(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def taken(rows: DataFrame, counts: DataFrame, most: int = 1) -> DataFrame:
+    """The rows that `numbered` made, each as often as `counts` (row, times) says, with their own columns only.
+
+    No row is taken more than `most` times, and none that `counts` lacks.  The
+    counts travel as one bit per row and time, so the texts stay where they are.
+    """
+    bits = [F.expr(f"bit_or(if(times >= {t}, shiftleft(1L, cast(row & 63 as int)), 0L))").alias(f"bits_{t}") for t in range(1, most + 1)]
+    words = materialize(counts.groupBy(F.shiftright("row", 6).alias("word")).agg(*bits))
+    words = F.broadcast(words) if words.count() <= BIT_WORDS else words
+    times = [F.expr(f"shiftright(bits_{t}, cast(row & 63 as int)) & 1") for t in range(1, most + 1)]
+    held = rows.withColumn("word", F.shiftright("row", 6)).join(words, "word").withColumn("times", sum(times[1:], times[0])).where("times > 0")
+    return (held.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))) if most > 1 else held).select("given.*")
+
+
 @contextmanager
 def passing_workspace(spark: SparkSession, job: str) -> Iterator[str]:
     """A new folder for data that one step of a job needs; it is removed after that step."""
