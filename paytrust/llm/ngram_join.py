@@ -93,26 +93,32 @@ def differences(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
 
 
+def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+    """The n-grams that are in at least LEAST of the sets, and in how many; empties the list."""
+    grams = np.concatenate([np.zeros(0, np.uint64), *held])
+    held.clear()
+    grams.sort()
+    # Most n-grams are rare, so only the others are copied.
+    last = grams[LEAST - 1 :]
+    often = np.unique(last[last == grams[: len(last)]])
+    n = np.searchsorted(grams, often, "right") - np.searchsorted(grams, often)
+    return pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+
 def frequent(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams and about how many documents hold them, sorted by hash.
 
     Each task reports the n-grams that repeat among its own documents.
     """
 
-    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        gram, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-        often = n >= LEAST
-        yield pa.RecordBatch.from_arrays([pa.array(gram[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             for _, texts in pieces(batch, "text"):
                 held += sets(texts)
                 if sum(map(len, held)) > 4_000_000:
-                    yield from counted(held)
-                    held = []
-        yield from counted(held)
+                    yield repeated(held)
+        yield repeated(held)
 
     counts = documents.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "gram").limit(RANKED).toArrow()

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from paytrust.llm.texts import Texts, pieces
-from paytrust.llm.tokens import Known, stretches, tokenizer_path
+from paytrust.llm.tokens import TOKEN_BYTES, Known, stretches, tokenizer_path
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -170,7 +170,7 @@ def pack(documents: DataFrame, folder: str | None = None, vocabulary: str = "byt
         windows = Windows(size, open_windows, TaskContext.get().partitionId() << 33)
         kept: list[tuple] = []
         for batch in batches:
-            for rows, texts in pieces(batch, "text"):
+            for rows, texts in pieces(batch, "text", TOKEN_BYTES):
                 ids, first = encoder(path)(texts)
                 for doc, a, b in zip(rows.column("doc_id").to_pylist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
                     windows.add(doc, ids[a:b])

@@ -1,7 +1,7 @@
 """Whole texts as byte arrays: words, lines and hashes for many texts at once.
 
 Arrow hands each task its texts as one buffer with offsets.  The functions
-here find words and hash spans on that buffer, a few megabytes at a time, so
+here find words and hash spans on that buffer, half a megabyte at a time, so
 no Python object is made per word and memory does not depend on how many rows
 a batch has.  A word is a run of bytes other than ASCII white space.
 """
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paytrust.session import materialize, new_workspace
 
-CHUNK_BYTES = 2 << 20
+#: How much text is worked on at once; scoring takes about 40 times that in memory.
+CHUNK_BYTES = 1 << 19
 #: The most bit words, each for 64 rows, that are sent to all tasks; with more, rows are shuffled to meet them.
 BIT_WORDS = 1 << 21
 SPACE = np.zeros(256, bool)
@@ -175,10 +176,10 @@ def free_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-def map_texts(df: DataFrame, make: Callable[[Texts], dict], schema: str, text: str = "text") -> DataFrame:
+def map_texts(df: DataFrame, make: Callable[[Texts], dict], schema: str, text: str = "text", most: int = CHUNK_BYTES) -> DataFrame:
     """One output row per row of `df`: its columns other than the text, then those that `make` returns.
 
-    `make` gets some whole texts and returns an array of one value per text
+    `make` gets some whole texts, about `most` bytes, and returns an array of one value per text
     for each column of `schema` (DDL).
     """
     from pyspark.sql.types import StructType
@@ -188,7 +189,7 @@ def map_texts(df: DataFrame, make: Callable[[Texts], dict], schema: str, text: s
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in pieces(batch, text):
+            for rows, texts in pieces(batch, text, most):
                 made = make(texts)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(f.name) for f in kept] + [m if isinstance(m := made[f.name], pa.Array) else pa.array(m) for f in fields],

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from paytrust.llm.texts import Texts, map_texts
-from paytrust.llm.tokens import Known, stretches, tokenizer_path
+from paytrust.llm.tokens import TOKEN_BYTES, Known, stretches, tokenizer_path
 
 NONE = np.int64(1) << 40
 SPACE = 0x2581
@@ -129,5 +129,5 @@ def count_tokens(documents: DataFrame, folder: str | None = None, vocabulary: st
         return {"n_bytes": length, "n_tokens": (tokens[first[1:]] - tokens[first[:-1]]).astype(np.int64)}
 
     known: dict[str, Known] = {}
-    counted = map_texts(documents.select("doc_id", "text"), make, "n_bytes long, n_tokens long")
+    counted = map_texts(documents.select("doc_id", "text"), make, "n_bytes long, n_tokens long", most=TOKEN_BYTES)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

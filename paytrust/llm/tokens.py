@@ -17,6 +17,8 @@ import pyarrow as pa
 from paytrust.llm.texts import Texts
 
 KNOWN_STRETCHES = 300_000
+#: How much text is cut at once; the more it is, the fewer stretches are looked up again.
+TOKEN_BYTES = 2 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

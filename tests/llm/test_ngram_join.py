@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from paytrust.llm.ngram_join import differences, distinct_documents, join, likely, outline
+from paytrust.llm.ngram_join import differences, distinct_documents, identities, join, likely, outline, repeated
+from paytrust.llm.texts import pieces
 from tests.llm.odd_rows import documents, texts
 
 
@@ -101,3 +104,30 @@ def test_few_rows_pass_that_are_not_asked_for(spark):
     found = {r["id"] for r in likely(rows, asked).collect()}
     assert set(range(-5000, 5000, 100)) <= found and len(found) < 110
     assert likely(rows, asked.limit(0)).count() == 0
+
+
+def most_memory(work) -> int:
+    """The most bytes that a call holds at once."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_hashing_texts_takes_little_memory():
+    rng = random.Random(3)
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(str(rng.randrange(10**6)) for _ in range(300)) for _ in range(2000)]})
+    identities(next(pieces(batch, "text"))[1])  # the table of powers stays
+    assert most_memory(lambda: [identities(texts) for _, texts in pieces(batch, "text")]) < 24_000_000
+
+
+def test_repeated_ngrams_are_counted_in_little_memory():
+    rng = np.random.default_rng(4)
+    given = [np.unique(rng.integers(0, 2**63, 50_000, np.uint64)) for _ in range(20)]
+    given += [np.array([5, 2**64 - 1], np.uint64)] * 3 + [np.array([2**64 - 1], np.uint64)]
+    found = []
+    assert most_memory(lambda: found.append(repeated(given))) < 1.5 * 8_000_000
+    assert found[0].to_pydict() == {"gram": [-1], "n": [4]}
+    assert [repeated([np.arange(n, dtype=np.uint64)]).num_rows for n in range(6)] == [0] * 6
